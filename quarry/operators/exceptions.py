@@ -52,14 +52,18 @@ def names_from_record_lines(text_lines: DataFrame) -> DataFrame:
     return text_lines.select(F.substring_index(F.col("value"), "\t", 1).alias("exception"))
 
 
-def counts_with_total(names: DataFrame) -> DataFrame:
-    """Records per exception name plus a ``Total`` row (0 on empty input)."""
-    counts = names.groupBy("exception").agg(F.count("*").cast("bigint").alias("n"))
+def with_total(counts: DataFrame) -> DataFrame:
+    """``(exception, n)`` counts plus a ``Total`` row summing them (0 when there are none)."""
     total = counts.agg(F.lit(TOTAL).alias("exception"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
     return counts.unionByName(total)
 
 
+def counts_with_total(names: DataFrame) -> DataFrame:
+    """Records per exception name plus a ``Total`` row (0 on empty input)."""
+    return with_total(names.groupBy("exception").agg(F.count("*").cast("bigint").alias("n")))
+
+
 def sorted_report(counts: DataFrame) -> DataFrame:
     """Counts sorted by name with the Total row last."""
     is_total = (F.col("exception") == TOTAL).cast("int")

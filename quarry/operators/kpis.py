@@ -76,16 +76,20 @@ def exploratory_recover_lines(parsed: DataFrame) -> DataFrame:
 # RECOVER and ENROLL totals
 
 
-def _totals_per_user(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Two-step aggregation: per (keys, user, label), then per (keys, user)."""
+def user_label_stats(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per (keys, user, label): outcome flags and weight sums (mergeable partial state)."""
     ok = F.col("is_success")
     fail = ~F.col("is_success")
     pc = F.col("is_pc_failure")
     w = F.col("weight")
-    per_label = lines.groupBy(*keys, "user_id", "label").agg(
+    return lines.groupBy(*keys, "user_id", "label").agg(
         F.bool_or(ok).alias("ok"), F.bool_or(fail).alias("fail"), F.bool_or(pc).alias("pc"),
         F.sum(w).alias("w"), _sum_if(ok, w).alias("w_ok"), _sum_if(fail, w).alias("w_fail"),
         _sum_if(pc, w).alias("w_pc"))
+
+
+def user_stats(per_label: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per (keys, user) from (keys, user, label) stats, with counts of (label, user) pairs."""
     return per_label.groupBy(*keys, "user_id").agg(
         F.bool_or("ok").alias("ok"), F.bool_or("fail").alias("fail"), F.bool_or("pc").alias("pc"),
         F.sum("w").alias("w"), F.sum("w_ok").alias("w_ok"), F.sum("w_fail").alias("w_fail"),
@@ -94,6 +98,11 @@ def _totals_per_user(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         _count_if(F.col("fail")).alias("pairs_fail"))
 
 
+def _totals_per_user(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Two-step aggregation: per (keys, user, label), then per (keys, user)."""
+    return user_stats(user_label_stats(lines, keys), keys)
+
+
 def _recover_total_columns() -> list[Column]:
     return [
         F.count("*").alias("uu"),
@@ -131,6 +140,12 @@ def recover_totals(recover: DataFrame, prefix: str) -> DataFrame:
     return drop_zero(metrics_from_row(row, recover_metric_names(prefix)))
 
 
+def recover_totals_from_stats(per_label: DataFrame, prefix: str) -> DataFrame:
+    """The RECOVER totals from (user, label) stats, e.g. streaming state; zeros absent."""
+    row = user_stats(per_label).agg(*_recover_total_columns())
+    return drop_zero(metrics_from_row(row, recover_metric_names(prefix)))
+
+
 def recover_totals_by(recover: DataFrame, prefix: str, keys: Sequence[str]) -> DataFrame:
     """The RECOVER totals computed separately for each value of ``keys``; zeros absent."""
     per_key = _totals_per_user(recover, keys).groupBy(*keys).agg(*_recover_total_columns())
