@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.servicelog import strip_ws
 
-NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-PAIR = r"^[0-9]+:[^:]+$"
+# A plain decimal number, optionally signed, with an optional exponent.
+NUMBER_BODY = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER = f"^{NUMBER_BODY}$"
+# One index:value pair.
+PAIR = f"^[0-9]+:{NUMBER_BODY}$"
 
 
 def with_libsvm_parse(lines: DataFrame) -> DataFrame:
