@@ -104,9 +104,29 @@ def client_parts(client_info: Column) -> Column:
     split on ``>`` + optional whitespace + ``<``; exactly three parts parse.
     """
     c = strip_ws(client_info)
-    wrapped = F.coalesce((F.length(c) >= 2) & c.startswith("<") & c.endswith(">"), F.lit(False))
+    return _parts_struct(c, _client_split(c))
+
+
+def client_stages(client_info: Column) -> list[tuple[str, Column]]:
+    """The steps of :func:`client_parts` as named columns, for staged projection.
+
+    Staging keeps Spark from inlining the trimmed text and its split into every
+    consumer, so each is evaluated once per row.
+    """
+    return [
+        ("_ct", strip_ws(client_info)),
+        ("_cs", _client_split(F.col("_ct"))),
+        ("_cp", _parts_struct(F.col("_ct"), F.col("_cs"))),
+    ]
+
+
+def _client_split(c: Column) -> Column:
     inner = F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit("%20"), F.lit(" "))
-    parts = F.split(inner, r">\s*<")
+    return F.split(inner, r">\s*<")
+
+
+def _parts_struct(c: Column, parts: Column) -> Column:
+    wrapped = F.coalesce((F.length(c) >= 2) & c.startswith("<") & c.endswith(">"), F.lit(False))
     parsed = wrapped & (F.size(parts) == 3)
     return F.struct(
         parsed.alias("parsed"),
@@ -116,8 +136,6 @@ def client_parts(client_info: Column) -> Column:
     )
 
 
-
-
 def generation(platform: Column) -> Column:
     """Model up to its first comma (the device generation), trimmed."""
     return strip_ws(F.substring_index(platform, ",", 1))

@@ -61,12 +61,16 @@ def char_bigrams(text: Column) -> Column:
 
 
 def utf16_units(text: Column) -> Column:
-    """The UTF-16 code units of a text as integers."""
-    hexed = F.hex(F.encode(F.coalesce(text, F.lit("")), "UTF-16BE"))
-    n = (F.length(hexed) / 4).cast("int")
-    idx = F.sequence(F.lit(0), n - 1)
-    return F.when(n > 0, F.transform(idx, lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("int"))
-                  ).otherwise(F.array().cast("array<int>"))
+    """The UTF-16 code units of a text as integers (a supplementary character gives two).
+
+    One pass: the text is split into characters once, and each character's
+    code point is mapped to one unit, or to its surrogate pair above U+FFFF.
+    """
+    cps = F.transform(characters(F.coalesce(text, F.lit(""))), lambda ch: F.ascii(ch))
+    return F.flatten(F.transform(cps, lambda cp: F.when(
+        cp > 0xFFFF,
+        F.array(F.lit(0xD800) + F.shiftright(cp - 0x10000, 10), F.lit(0xDC00) + F.pmod(cp - 0x10000, F.lit(0x400))),
+    ).otherwise(F.array(cp))))
 
 
 def bigram_buckets(text: Column, num_features: int) -> Column:

@@ -23,14 +23,20 @@ def parse_service_log(lines: DataFrame) -> DataFrame:
     Trailing tabs are dropped before fields are counted; a field beyond the end
     is null; ``usable`` means at least ten fields; ``weight`` is field 11 when it
     is all ASCII digits, else 0.
+
+    The field array comes out of a one-element ``explode``: predicates on the
+    fields then stay above the generator instead of being pushed into the scan
+    filter with the split inlined once per field, so each line is split once.
     """
-    f = S.line_fields(F.col("value"))
+    split = lines.select("file_name", "line_no",
+                         F.explode(F.array(S.line_fields(F.col("value")))).alias("_f"))
+    f = F.col("_f")
     cols = [F.col("file_name"), F.col("line_no")]
     cols.append(F.size(f).cast("int").alias("n_fields"))
     cols.append((F.size(f) >= S.MIN_USABLE_FIELDS).alias("usable"))
     for name, pos in S.FIELD_POSITIONS.items():
         cols.append(S.field(f, pos).alias(name))
-    parsed = lines.select(*cols)
+    parsed = split.select(*cols)
     return parsed.withColumn("weight", S.whole_number_or_zero(F.col("weight_text")))
 
 
@@ -60,8 +66,16 @@ def with_flags(parsed: DataFrame, label_marker: str, error_code: str) -> DataFra
 
 
 def with_client_parts(df: DataFrame, col: str = "client_info") -> DataFrame:
-    """Add ``parsed``, ``platform``, ``os`` and ``app`` from the client string."""
-    return df.withColumn("_cp", S.client_parts(F.col(col))).select("*", "_cp.*").drop("_cp")
+    """Add ``parsed``, ``platform``, ``os`` and ``app`` from the client string.
+
+    The trimmed string and its parts are computed in their own projections so
+    each is evaluated once per row.
+    """
+    staged = S.client_stages(F.col(col))
+    out = df
+    for name, expr in staged:
+        out = out.withColumn(name, expr)
+    return out.select("*", "_cp.*").drop(*[n for n, _ in staged])
 
 
 def with_os_details(df: DataFrame) -> DataFrame:

@@ -81,6 +81,11 @@ def top_k(counts: DataFrame, k: int, value_col: str, key_col: str) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), key_col, value_col)
 
 
-def approx_distinct_tokens(lines: DataFrame, rsd: float = 0.01, text_col: str = "value") -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct tokens, no shuffle of tokens."""
-    return tokens(lines, text_col).agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_tokens"))
+def approx_distinct_tokens(lines: DataFrame, lg_k: int = 14, text_col: str = "value") -> DataFrame:
+    """HyperLogLog sketch estimate of the number of distinct tokens (about 0.8% error at ``lg_k=14``).
+
+    Tokens are folded into a fixed-size sketch per task and the sketches are
+    merged, so no tokens are shuffled.
+    """
+    return tokens(lines, text_col).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_k)).cast("double").alias("distinct_tokens"))

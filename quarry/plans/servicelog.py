@@ -263,14 +263,20 @@ def os_device_user_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 # Approximate distinct users
 
 
-def recover_unique_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimates of RECOVER users overall, succeeding and failing."""
+def recover_unique_users_approx(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog sketch estimates of RECOVER users overall, succeeding and failing.
+
+    Each estimate is a fixed-size mergeable sketch (``2^lg_k`` buckets, about
+    0.4% standard error at ``lg_k=16``) built with partial aggregation, so no
+    user ids are shuffled.
+    """
     recover, _ = _recover(spark, data_dir)
     ok = F.col("is_success")
+    uid = F.coalesce(F.col("user_id"), F.lit(""))
     return recover.agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users"),
-        F.approx_count_distinct(F.when(ok, F.col("user_id")), rsd).cast("double").alias("success_users"),
-        F.approx_count_distinct(F.when(~ok, F.col("user_id")), rsd).cast("double").alias("failure_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(uid, lg_k)).cast("double").alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(ok, uid), lg_k)).cast("double").alias("success_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(~ok, uid), lg_k)).cast("double").alias("failure_users"))
 
 
 def daily_recover_user_sketches(recover: DataFrame, lg_k: int = 14) -> DataFrame:
