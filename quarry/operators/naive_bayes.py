@@ -77,13 +77,24 @@ def seeded_split(items: DataFrame, key: str, fraction: float, seed: int, bins: i
     return binned.withColumn("part", F.when(train, F.lit("train")).otherwise(F.lit("test"))).drop("_bin")
 
 
-def fit(items: DataFrame, features: DataFrame, num_features: int) -> DataFrame:
+def class_bucket_counts(items: DataFrame, num_features: int, text_col: str = "text") -> DataFrame:
+    """``(label, bucket, tf_cb)``: bigram counts per class and bucket.
+
+    Bigrams are counted straight into (class, bucket) cells; partial
+    aggregation leaves at most classes x buckets rows per task before the
+    shuffle, however many messages there are.
+    """
+    exploded = items.select("label", F.explode(TX.bigram_buckets(F.col(text_col), num_features)).alias("bucket"))
+    return exploded.groupBy("label", "bucket").agg(F.count("*").alias("tf_cb"))
+
+
+def fit(items: DataFrame, num_features: int, text_col: str = "text") -> DataFrame:
     """The model table: one row per class and bucket ``0..num_features-1``."""
     classes = items.groupBy("label").agg(F.count("*").alias("n_c"))
     everything = Window.partitionBy()
     classes = classes.select("label", "n_c", F.sum("n_c").over(everything).alias("n"),
                              F.count("*").over(everything).alias("k"))
-    tf = features.groupBy("label", "bucket").agg(F.sum("count").alias("tf_cb"))
+    tf = class_bucket_counts(items, num_features, text_col)
     grid = classes.select("label", "n_c", "n", "k",
                           F.explode(F.sequence(F.lit(0), F.lit(num_features - 1))).alias("bucket"))
     cells = grid.join(tf, ["label", "bucket"], "left").fillna(0, subset=["tf_cb"])
@@ -121,6 +132,12 @@ class NaiveBayesModel:
         lls = tuple(tuple(by_label[c]["ll"].get(b, 0.0) for b in range(nf)) for c in labels)
         return NaiveBayesModel(labels, tuple(by_label[c]["prior"] for c in labels), lls, nf)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as a ``(label, bucket, log_prior, log_likelihood)`` table."""
+        rows = [(c, b, p, ll[b]) for c, p, ll in zip(self.labels, self.log_priors, self.log_likelihoods)
+                for b in range(self.num_features)]
+        return spark.createDataFrame(rows, MODEL_SCHEMA)
+
     def scores(self, buckets: Column) -> list[Column]:
         """Score of each class for an array of bucket ids."""
         out = []

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+MIN_COALESCED_PARTITION = "64k"
 
 
 def build_session(app_name: str = "quarry", master: str | None = None,
@@ -16,9 +17,12 @@ def build_session(app_name: str = "quarry", master: str | None = None,
     """Return a session configured for these jobs.
 
     AQE is switched on so shuffle partition counts, join strategies and skewed
-    partitions are re-planned from runtime statistics. The session time zone is
-    UTC so epoch milliseconds and ``timestamp_ntz`` values read the same on
-    every executor.
+    partitions are re-planned from runtime statistics. Coalesced shuffle
+    partitions may be as small as ``MIN_COALESCED_PARTITION``: text jobs spend
+    their time in per-row CPU work (tokens, bigrams, regular expressions), so a
+    few megabytes of messages should still spread over all cores. The session
+    time zone is UTC so epoch milliseconds and ``timestamp_ntz`` values read
+    the same on every executor.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +31,7 @@ def build_session(app_name: str = "quarry", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", MIN_COALESCED_PARTITION)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:

@@ -152,7 +152,7 @@ def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     s = load_settings(spark, data_dir)
     work = new_work_dir(spark, "stream_sentiment_scores")
     items = NB.usable_messages(read_table(spark, data_dir, "labelled_messages"))
-    NB.save_model(NB.fit(items, NB.bigram_features(items, s.num_features), s.num_features), f"{work}/model")
+    NB.save_model(NB.fit(items, s.num_features), f"{work}/model")
     model = NB.NaiveBayesModel.from_table(NB.load_model(spark, f"{work}/model"))
     q = start_sentiment_stream(C.read_stream(spark, data_dir, "message_stream"), model, s.track_keywords,
                                s.stream_lang, f"{work}/out", f"{work}/checkpoint")
