@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from quarry.sources.tables import read_table
+from quarry.sources.tables import SETTINGS_SCHEMA, read_table
 
 MAX_SETTING_ROWS = 1000
 
@@ -79,3 +79,32 @@ def read_raw_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
 def load_settings(spark: SparkSession, data_dir: str) -> JobSettings:
     """Typed settings read from the ``job_settings`` table of ``data_dir``."""
     return settings_from_dict(read_raw_settings(spark, data_dir))
+
+
+def parse_properties(text: str) -> dict[str, str]:
+    """``key=value`` (or ``key: value``) lines of a properties file; ``#`` and ``!`` start comments."""
+    out: dict[str, str] = {}
+    for line in text.splitlines():
+        line = line.strip()
+        if not line or line[0] in "#!":
+            continue
+        cut = min((i for i in (line.find("="), line.find(":")) if i >= 0), default=-1)
+        if cut < 0:
+            out[line] = ""
+        else:
+            out[line[:cut].strip()] = line[cut + 1:].strip()
+    return out
+
+
+def load_settings_from(spark: SparkSession, path: str) -> JobSettings:
+    """Settings from a ``setting, value`` parquet table or a properties file."""
+    if path.endswith(".properties") or path.endswith(".txt"):
+        rows = spark.read.text(path).limit(MAX_SETTING_ROWS + 1).collect()
+        if len(rows) > MAX_SETTING_ROWS:
+            raise ValueError("settings file holds more lines than a settings file can")
+        return settings_from_dict(parse_properties("\n".join(r["value"] for r in rows)))
+    df = spark.read.schema(SETTINGS_SCHEMA).parquet(path)
+    rows = df.limit(MAX_SETTING_ROWS + 1).collect()
+    if len(rows) > MAX_SETTING_ROWS:
+        raise ValueError("settings table holds more rows than a settings table can")
+    return settings_from_dict({r["setting"]: r["value"] for r in rows if r["setting"] is not None})
