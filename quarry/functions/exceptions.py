@@ -44,7 +44,7 @@ def sql_string(s: str) -> str:
 
 
 def _strip(x: str) -> str:
-    return f"regexp_replace({x}, '^\\\\s+|\\\\s+$', '')"
+    return f"trim(BOTH ' \\t\\n\\r\\f\\u000b' FROM {x})"
 
 
 def first_category_sql(line: str, categories: Sequence[str]) -> str:

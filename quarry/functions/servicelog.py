@@ -43,9 +43,13 @@ DEVICE_TYPE_RULES = [("IPAD", "IPAD"), ("IPOD", "IPOD"), ("IPHONE", "IPHONE"), (
 DEVICE_TYPE_DEFAULT = "UNKNOWN"
 
 
+# Whitespace removed by strip_ws: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def line_fields(value: Column) -> Column:
@@ -186,9 +190,14 @@ def device_model(platform: Column) -> Column:
 
 
 def device_dims(model: Column) -> Column:
-    """Struct ``(device_type, device_name, device_version, has_mac)`` of an upper-cased model."""
-    name = F.regexp_extract(model, r"^([^0-9]*)", 1)
-    version = F.regexp_extract(model, r"^[^0-9]*([0-9].*)$", 1)
+    """Struct ``(device_type, device_name, device_version, has_mac)`` of an upper-cased model.
+
+    The name is the model up to its first ASCII digit and the version the rest
+    from that digit on (null when there is no digit).
+    """
+    digit_at = F.regexp_instr(model, F.lit("[0-9]"))
+    name = F.when(digit_at > 0, F.substring(model, F.lit(1), digit_at - 1)).otherwise(model)
+    version = F.when(digit_at > 0, F.substring(model, digit_at, F.length(model)))
     dtype = F.lit(DEVICE_TYPE_DEFAULT)
     for prefix, label in reversed(DEVICE_TYPE_RULES):
         dtype = F.when(model.startswith(prefix), F.lit(label)).otherwise(dtype)
@@ -196,6 +205,6 @@ def device_dims(model: Column) -> Column:
     return F.struct(
         F.when(present, dtype).alias("device_type"),
         F.when(present, name).alias("device_name"),
-        F.when(present & (F.length(version) > 0), version).alias("device_version"),
+        F.when(present, version).alias("device_version"),
         F.when(present, model.contains("MAC")).alias("has_mac"),
     )

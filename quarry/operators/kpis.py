@@ -251,6 +251,36 @@ def filter_metric_threshold(metrics: DataFrame, threshold: int) -> DataFrame:
     return metrics.where(F.col("value") > F.lit(threshold))
 
 
+TOTALS_GROUP = "\u0000totals"
+
+
+def report_metrics(parsed: DataFrame, label_marker: str, error_code: str, prefix: str) -> DataFrame:
+    """RECOVER totals and OS and device rollups from a single pass over the valid lines.
+
+    Each valid line is exploded into the groups it counts in: the totals group
+    (RECOVER lines, keyed by user and label) and its dimension metric names
+    (successful lines, keyed by user). One two-step aggregation then serves
+    all groups: per (group, user, label), per (group, user), per group, with
+    map-side partial aggregation before each shuffle.
+    """
+    valid = SL.with_all_dimensions(flagged_valid_lines(parsed, label_marker, error_code))
+    dims = F.filter(F.concat(os_metric_names(prefix), device_metric_names(prefix)), lambda m: m.isNotNull())
+    groups = F.concat(
+        F.when(F.col("is_recover"), F.array(F.lit(TOTALS_GROUP))).otherwise(F.array().cast("array<string>")),
+        F.when(F.col("is_success"), dims).otherwise(F.array().cast("array<string>")))
+    facts = valid.select(F.explode(groups).alias("group"), "user_id", "label", "is_success", "is_pc_failure", "weight")
+    facts = facts.withColumn("label", F.when(F.col("group") == TOTALS_GROUP, F.col("label")))
+    stats = user_stats(user_label_stats(facts, ["group"]), ["group"]).groupBy("group").agg(*_recover_total_columns())
+    # One projection turns each group row into its metric rows, so the
+    # aggregation has a single consumer and the input is scanned once.
+    names = recover_metric_names(prefix)
+    total_rows = F.array(*[F.struct(F.lit(metric).alias("metric"), F.col(col).cast("bigint").alias("value"))
+                           for col, metric in names.items()])
+    dim_row = F.array(F.struct(F.col("group").alias("metric"), F.col("uu").cast("bigint").alias("value")))
+    rows = stats.select(F.inline(F.when(F.col("group") == TOTALS_GROUP, total_rows).otherwise(dim_row)))
+    return drop_zero(rows)
+
+
 def service_report(parsed: DataFrame, label_marker: str, error_code: str, prefix: str,
                    threshold: int) -> DataFrame:
     """The filtered service report: RECOVER totals and OS and device rollups.
@@ -258,9 +288,7 @@ def service_report(parsed: DataFrame, label_marker: str, error_code: str, prefix
     ENROLL totals and ENROLL-tagged rows are dropped by the name filter, like
     any name containing ``null``; then only values above ``threshold`` stay.
     """
-    totals = recover_totals(recover_lines(parsed, label_marker, error_code), prefix)
-    dims = dimension_rollup(dimension_lines(parsed, label_marker, error_code), prefix)
-    report = totals.unionByName(dims)
+    report = report_metrics(parsed, label_marker, error_code, prefix)
     return filter_metric_threshold(filter_metric_names(report), threshold)
 
 
