@@ -82,6 +82,12 @@ def log_hour(value: F.Column) -> F.Column:
                   F.to_timestamp_ntz(head, F.lit("yyyy-MM-dd HH")))
 
 
+def log_date(value: F.Column) -> F.Column:
+    """The line's leading ``YYYY-MM-DD`` as a date."""
+    head = F.substring(value, 1, 10)
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+
+
 def register_summary_function(spark: SparkSession, category: str | None,
                               name: str = "exception_summary") -> str:
     """Register ``name(line STRING)`` as a temporary SQL function returning the line's summary."""

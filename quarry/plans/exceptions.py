@@ -80,6 +80,15 @@ def exception_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.counts_by(recs, ["log_hour", "exception"])
 
 
+def exception_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per (day of the line's own time stamp, exception), the daily trend of each failure."""
+    lines, categories = _lines_and_categories(spark, data_dir)
+    lines = lines.withColumn("log_date", E.log_date(F.col("value")))
+    recs = E.with_record(lines.where(F.col("value").contains("SEVERE")), categories)
+    recs = recs.where(F.col("record").isNotNull()).select("log_date", F.col("record.exception").alias("exception"))
+    return E.counts_by(recs, ["log_date", "exception"])
+
+
 def exception_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per (exception, type)."""
     lines, categories = _lines_and_categories(spark, data_dir)

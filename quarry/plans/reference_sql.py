@@ -326,6 +326,15 @@ FROM {src} GROUP BY {key}"""
 RECOVER_OUTCOMES_BY_OS_TYPE_SQL = _outcomes_by("os_type")
 RECOVER_OUTCOMES_BY_DEVICE_TYPE_SQL = _outcomes_by("device_type")
 
+RECOVER_OUTCOMES_BY_OS_VERSION_SQL = _with(*BASE, RECOVER) + f"""
+SELECT os_type, os_major, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+  CAST(count(DISTINCT user_id) FILTER (WHERE ok) AS BIGINT) AS success_users,
+  CAST(count(DISTINCT user_id) FILTER (WHERE NOT ok) AS BIGINT) AS failure_users,
+  CAST(sum(weight) AS BIGINT) AS requests,
+  CAST(coalesce(sum(weight) FILTER (WHERE NOT ok), 0) AS BIGINT) AS failed_requests,
+  CASE WHEN sum(weight) > 0 THEN coalesce(sum(weight) FILTER (WHERE NOT ok), 0) / sum(weight) END AS failure_rate
+FROM (SELECT r.*, {CLIENT_COLUMNS} FROM rec r) GROUP BY os_type, os_major"""
+
 RECOVER_FAILURES_BY_ERROR_CODE_SQL = _with(*BASE, RECOVER) + """
 SELECT error_code, CAST(count(*) AS BIGINT) AS lines, CAST(sum(weight) AS BIGINT) AS requests,
   CAST(count(DISTINCT user_id) AS BIGINT) AS users
@@ -401,6 +410,10 @@ EXCEPTION_COUNTS_BY_HOUR_SQL = _with(SETTINGS, RECORDS) + """
 SELECT CAST(strptime(substr(value, 1, 13), '%Y-%m-%d %H') AS TIMESTAMP) AS log_hour, exception, CAST(count(*) AS BIGINT) AS n
 FROM records WHERE has_record GROUP BY 1, 2"""
 
+EXCEPTION_COUNTS_BY_DAY_SQL = _with(SETTINGS, RECORDS) + """
+SELECT CAST(strptime(substr(value, 1, 10), '%Y-%m-%d') AS DATE) AS log_date, exception, CAST(count(*) AS BIGINT) AS n
+FROM records WHERE has_record GROUP BY 1, 2"""
+
 EXCEPTION_TYPE_COUNTS_SQL = _with(SETTINGS, RECORDS) + """
 SELECT exception, type, CAST(count(*) AS BIGINT) AS n FROM records WHERE has_record GROUP BY exception, type"""
 
@@ -619,6 +632,7 @@ def reference_sql() -> dict[str, str]:
         "recover_outcomes_by_os_type": RECOVER_OUTCOMES_BY_OS_TYPE_SQL,
         "recover_outcomes_by_device_type": RECOVER_OUTCOMES_BY_DEVICE_TYPE_SQL,
         "recover_failures_by_error_code": RECOVER_FAILURES_BY_ERROR_CODE_SQL,
+        "recover_outcomes_by_os_version": RECOVER_OUTCOMES_BY_OS_VERSION_SQL,
         "recover_users_by_label": RECOVER_USERS_BY_LABEL_SQL,
         "exception_records": EXCEPTION_RECORDS_SQL,
         "exception_count_report": EXCEPTION_COUNT_REPORT_SQL,
@@ -626,6 +640,7 @@ def reference_sql() -> dict[str, str]:
         "exception_counts_by_server": EXCEPTION_COUNTS_BY_SERVER_SQL,
         "exception_counts_by_hour": EXCEPTION_COUNTS_BY_HOUR_SQL,
         "exception_type_counts": EXCEPTION_TYPE_COUNTS_SQL,
+        "exception_counts_by_day": EXCEPTION_COUNTS_BY_DAY_SQL,
         "severe_lines_without_record": SEVERE_LINES_WITHOUT_RECORD_SQL,
         "exception_summaries": EXCEPTION_SUMMARIES_SQL,
         "word_counts": WORD_COUNTS_SQL,

@@ -237,6 +237,20 @@ def recover_outcomes_by_device_type(spark: SparkSession, data_dir: str) -> DataF
     return K.outcome_breakdown(lines, ["device_type"]).drop("lines")
 
 
+def recover_outcomes_by_os_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RECOVER users, requests and failure rate per OS type and major version, to spot failing releases.
+
+    ``failure_rate`` is failed requests over all requests (weighted), null when
+    there are no requests; unparsable client strings form the null group.
+    """
+    recover, _ = _recover(spark, data_dir)
+    lines = SL.with_os_dimensions(SL.with_os_details(SL.with_client_parts(recover)))
+    b = K.outcome_breakdown(lines, ["os_type", "os_major"])
+    rate = F.when(F.col("requests") > 0, F.col("failed_requests") / F.col("requests")).cast("double")
+    return b.select("os_type", "os_major", "users", "success_users", "failure_users", "requests",
+                    "failed_requests", rate.alias("failure_rate"))
+
+
 def recover_failures_by_error_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """RECOVER failures per exact error code."""
     recover, _ = _recover(spark, data_dir)

@@ -47,6 +47,7 @@ QUERIES = {
     "recover_outcomes_by_os_type": svc.recover_outcomes_by_os_type,
     "recover_outcomes_by_device_type": svc.recover_outcomes_by_device_type,
     "recover_failures_by_error_code": svc.recover_failures_by_error_code,
+    "recover_outcomes_by_os_version": svc.recover_outcomes_by_os_version,
     "recover_users_by_label": svc.recover_users_by_label,
     "exception_records": exc.exception_records,
     "exception_count_report": exc.exception_count_report,
@@ -54,6 +55,7 @@ QUERIES = {
     "exception_counts_by_server": exc.exception_counts_by_server,
     "exception_counts_by_hour": exc.exception_counts_by_hour,
     "exception_type_counts": exc.exception_type_counts,
+    "exception_counts_by_day": exc.exception_counts_by_day,
     "severe_lines_without_record": exc.severe_lines_without_record,
     "exception_summaries": exc.exception_summaries,
     "word_counts": txt.word_counts,
