@@ -68,20 +68,57 @@ def read_stream_table(spark: SparkSession, data_dir: str, table: str,
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Plain text files as ``(file_name, line_no, value)``.
-
-    Line numbers come from the position within each file. They are computed
-    with a window per file, which is one shuffle keyed by file, so one huge
-    file ends up in one task; for very large inputs load lines into a table
-    that already carries ``line_no``.
+    """Plain text files as ``(file_name, line_no, value)``, line numbers 1-based per file.
+
+    Line numbers are computed without gathering a file into one task: each
+    input split holds a contiguous run of lines of one or more files, so a
+    line's number is the count of that file's lines in earlier splits plus its
+    position inside its own split. The per (file, split) counts have one row
+    per input split, far fewer than lines; AQE broadcasts them when small and
+    shuffle-joins them otherwise.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     if isinstance(paths, str):
         paths = [paths]
-    raw = (spark.read.text(paths)
-           .select(F.input_file_name().alias("file_name"),
-                   F.monotonically_increasing_id().alias("_pos"), "value"))
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "value")
+    raw = spark.read.text(paths).select(
+        F.input_file_name().alias("file_name"), F.spark_partition_id().alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"), "value")
+    runs = raw.groupBy("file_name", "_split").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("file_name", "_split", "_first",
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = raw.join(runs, ["file_name", "_split"])
+    line_no = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
+    return numbered.select("file_name", line_no.alias("line_no"), "value")
+
+
+def read_labelled_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Labelled messages from CSV files with a header row, honouring CSV quoting.
+
+    Columns are ``item_id, sentiment, sentiment_source, sentiment_text``; leading
+    spaces of the text are kept, and malformed numbers read as null.
+    """
+    return (spark.read.schema(LABELLED_SCHEMA)
+            .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "PERMISSIVE")
+            .csv(paths))
+
+
+def read_libsvm_files(spark: SparkSession, paths: str | list[str], num_features: int | None = None) -> DataFrame:
+    """LIBSVM text files as ``label, features`` (1-based indices in the files, 0-based in the vectors).
+
+    ``num_features`` fixes the vector width; without it Spark scans the data once to find it.
+    """
+    reader = spark.read.format("libsvm")
+    if num_features:
+        reader = reader.option("numFeatures", num_features)
+    return reader.load(paths)
+
+
+def read_word_list(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """A word-per-line text file (such as a stop-word list) as a ``term`` column."""
+    return spark.read.text(paths).withColumnRenamed("value", "term")
