@@ -121,7 +121,7 @@ def test_logistic_regression_on_separable_points(spark):
     assert [r["prediction"] for r in V.logistic_scores(model, probe).collect()] == [0.0, 0.0]
 
 
-def test_logistic_contract_points(spark, small_dir):
+def test_logistic_predicts_short_and_tall_points(spark, small_dir):
     from quarry.plans.vectors import train_logistic
 
     model, _, width = train_logistic(spark, small_dir)
