@@ -54,7 +54,7 @@ def strip_ws(c: Column) -> Column:
 
 def line_fields(value: Column) -> Column:
     """Fields of a line: trailing tabs removed, then split on tab, text kept exactly."""
-    return F.split(F.regexp_replace(value, "\t+$", ""), "\t")
+    return F.split(F.rtrim(value, F.lit("\t")), "\t")
 
 
 def field(fields: Column, pos: int) -> Column:
