@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import naive_bayes as NB
-from quarry.session import new_work_dir
+from quarry.session import checkpoint_root, new_work_dir
 from quarry.sources.settings import JobSettings, load_settings
 from quarry.sources.tables import read_table
 
@@ -63,6 +63,7 @@ def run_sentiment_training(spark: SparkSession, labelled: DataFrame, settings: J
     predictions. Reloading the saved model must give identical predictions,
     which the job checks before returning.
     """
+    checkpoint_root(spark)
     items = NB.usable_messages(labelled)
     parts = NB.seeded_split(items, "item_id", settings.train_fraction, settings.split_seed)
     parts = parts.checkpoint()

@@ -35,4 +35,8 @@ def exception_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_exception_counts_stream(C.read_stream(spark, data_dir, "server_log"), categories,
                                       f"{work}/out", f"{work}/checkpoint")
     C.run_to_completion(q)
-    return C.read_latest_snapshot(spark, f"{work}/out", COUNT_SCHEMA)
+    latest = C.read_latest_snapshot(spark, f"{work}/out", COUNT_SCHEMA)
+    if C.latest_snapshot_path(spark, f"{work}/out") is None:
+        # Nothing was processed yet: the report is the Total row alone.
+        return E.with_total(latest)
+    return latest

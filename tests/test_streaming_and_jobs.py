@@ -175,3 +175,10 @@ def test_sentiment_training_job(spark, tmp_dir):
     assert summary["accuracy"] >= 0.85
     saved = json.loads(spark.read.text(f"{tmp_dir}/summary.json").first()["value"])
     assert saved["train_rows"] == summary["train_rows"] and saved["train_seconds"] >= 0
+
+
+def test_empty_server_log_stream_reports_total_zero(spark, small_dir, tmp_dir):
+    read_table(spark, small_dir, "server_log").limit(0).write.parquet(f"{tmp_dir}/server_log.parquet")
+    read_table(spark, small_dir, "job_settings").write.parquet(f"{tmp_dir}/job_settings.parquet")
+    rows = [(r["exception"], r["n"]) for r in SE.exception_counts_stream(spark, tmp_dir).collect()]
+    assert rows == [("Total", 0)]
