@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.sources.tables import SCHEMAS
@@ -44,6 +45,21 @@ def read_stream(spark: SparkSession, data_dir: str, table: str,
     return reader.parquet(stream_source_path(spark, table_path(data_dir, table)))
 
 
+def drop_duplicate_keys(stream: DataFrame, keys: list[str], spread: int = 64) -> DataFrame:
+    """Streaming de-duplication on ``keys`` that stays balanced when one key has a huge share of rows.
+
+    Streaming de-duplication has no map-side combine, so every copy of a key
+    travels to the one task owning it. A first pass de-duplicates on the key
+    plus the input split the row came from (modulo ``spread``), which spreads a
+    hot key's copies over many tasks; the second pass then sees at most
+    ``spread`` rows per key over the whole life of the stream. Both passes keep
+    their seen keys in the checkpointed state, so nothing is emitted twice
+    across restarts.
+    """
+    salted = stream.withColumn("_spread", F.pmod(F.spark_partition_id(), F.lit(spread)))
+    return salted.dropDuplicates([*keys, "_spread"]).drop("_spread").dropDuplicates(keys)
+
+
 def apply_trigger(writer, trigger: dict | None):
     """``trigger`` is passed to ``DataStreamWriter.trigger``; default processes what is available."""
     return writer.trigger(**(trigger or {"availableNow": True}))

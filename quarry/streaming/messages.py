@@ -3,7 +3,8 @@ per-minute counts and live sentiment scoring.
 
 The filter is stateless. De-duplication keeps every seen message id in
 checkpointed state with no watermark, because a copy may arrive at any time
-and must never be emitted twice. Per-minute counts de-duplicate first, then
+and must never be emitted twice; it runs in two passes so that a message
+redelivered very many times is not funnelled into a single task. Per-minute counts de-duplicate first, then
 count per (minute, author) in state, so late messages still land in their own
 minute.
 """
@@ -96,7 +97,7 @@ def stream_message_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_dedup_stream(messages: DataFrame, out_dir: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Emit each message id once, across restarts; seen ids live in checkpointed state."""
-    once = messages.dropDuplicates(["msg_id"])
+    once = C.drop_duplicate_keys(messages, ["msg_id"])
     writer = (once.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", out_dir))
     return C.apply_trigger(writer, trigger).start()
@@ -113,7 +114,7 @@ def deduplicated_message_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def start_minute_counts_stream(messages: DataFrame, keywords: Sequence[str], lang: str, out_dir: str,
                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Distinct matching messages and authors per posting minute, no lateness cut-off."""
-    matching = M.english_keyword_messages(messages, keywords, lang).dropDuplicates(["msg_id"])
+    matching = C.drop_duplicate_keys(M.english_keyword_messages(messages, keywords, lang), ["msg_id"])
     per_author = matching.groupBy(F.date_trunc("minute", F.col("created_at")).cast("timestamp_ntz").alias("minute"),
                                   "author_id").agg(F.count("*").alias("n"))
     sink = C.snapshot_writer(out_dir, lambda b: b.groupBy("minute").agg(
@@ -136,7 +137,7 @@ def keyword_messages_per_minute(spark: SparkSession, data_dir: str) -> DataFrame
 def start_sentiment_stream(messages: DataFrame, model: NB.NaiveBayesModel, keywords: Sequence[str], lang: str,
                            out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Score each distinct matching message with a loaded Naive Bayes model (loaded once, inlined)."""
-    matching = M.english_keyword_messages(messages, keywords, lang).dropDuplicates(["msg_id"])
+    matching = C.drop_duplicate_keys(M.english_keyword_messages(messages, keywords, lang), ["msg_id"])
     pred = model.predict(F.col("text"))
     scored = matching.select("msg_id", pred.alias("prediction"),
                              NB.sentiment_word(pred).alias("sentiment"))
