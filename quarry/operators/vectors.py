@@ -163,8 +163,8 @@ def to_training_frame(points: DataFrame, width: int) -> DataFrame:
     return points.select("*", array_to_vector(dense(F.col("indices"), F.col("values"), width)).alias("features"))
 
 
-def fit_logistic(train: DataFrame, max_iter: int = 200, tol: float = 1e-9) -> LogisticRegressionModel:
-    """Binary logistic regression with intercept and no regularisation."""
+def fit_logistic(train: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> LogisticRegressionModel:
+    """Binary logistic regression with intercept and no regularisation, L-BFGS to its convergence tolerance."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0,
                             elasticNetParam=0.0, fitIntercept=True, maxIter=max_iter, tol=tol)
     return lr.fit(train)
