@@ -226,12 +226,6 @@ def device_rollup(dim_lines: DataFrame, prefix: str) -> DataFrame:
     return distinct_users_per_metric(dim_lines, device_metric_names(prefix))
 
 
-def dimension_rollup(dim_lines: DataFrame, prefix: str) -> DataFrame:
-    """OS and device rollups from one pass over the dimension lines."""
-    names = F.concat(os_metric_names(prefix), device_metric_names(prefix))
-    return distinct_users_per_metric(dim_lines, names)
-
-
 # ----------------------------------------------------------------------------------------
 # Report filters
 

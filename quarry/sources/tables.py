@@ -58,15 +58,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_stream_table(spark: SparkSession, data_dir: str, table: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder (or file) as a stream of new files, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, table))
-
-
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Plain text files as ``(file_name, line_no, value)``, line numbers 1-based per file.
 

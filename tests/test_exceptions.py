@@ -85,3 +85,17 @@ def test_summary_sql_function_matches_dataframe(spark):
     assert via_df[1] == "AppException, 7, Mon Jan 01 00:00:00 PST 2024, app.Main, run, step failed, host1"
     assert via_df[2].startswith("Db ExceptionE-1, E-77, ")
     assert via_df[3] is None
+
+
+def test_complete_records_and_sorted_report(spark, tmp_dir):
+    from quarry.plans.exceptions import run_count_report
+
+    recs = E.extract_records(lines(spark, [KEYED, PREFIX + "app.AppException - Type: 3", POSITIONAL]), CATS)
+    assert E.complete_records(recs).count() == 2
+    E.record_lines(recs).write.text(f"{tmp_dir}/records")
+    run_count_report(spark, f"{tmp_dir}/records", f"{tmp_dir}/report")
+    import glob
+
+    (part,) = [p for p in glob.glob(f"{tmp_dir}/report/part-*") if not p.endswith(".crc")]
+    with open(part) as f:
+        assert f.read().splitlines() == ["AppException\t2", "Db ExceptionE-1\t1", "Total\t3"]
