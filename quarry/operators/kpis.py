@@ -140,12 +140,6 @@ def recover_totals(recover: DataFrame, prefix: str) -> DataFrame:
     return drop_zero(metrics_from_row(row, recover_metric_names(prefix)))
 
 
-def recover_totals_from_stats(per_label: DataFrame, prefix: str) -> DataFrame:
-    """The RECOVER totals from (user, label) stats, e.g. streaming state; zeros absent."""
-    row = user_stats(per_label).agg(*_recover_total_columns())
-    return drop_zero(metrics_from_row(row, recover_metric_names(prefix)))
-
-
 def recover_totals_by(recover: DataFrame, prefix: str, keys: Sequence[str]) -> DataFrame:
     """The RECOVER totals computed separately for each value of ``keys``; zeros absent."""
     per_key = _totals_per_user(recover, keys).groupBy(*keys).agg(*_recover_total_columns())
