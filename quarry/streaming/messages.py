@@ -4,9 +4,9 @@ per-minute counts and live sentiment scoring.
 The filter is stateless. De-duplication keeps every seen message id in
 checkpointed state with no watermark, because a copy may arrive at any time
 and must never be emitted twice; it runs in two passes so that a message
-redelivered very many times is not funnelled into a single task. Per-minute counts de-duplicate first, then
-count per (minute, author) in state, so late messages still land in their own
-minute.
+redelivered very many times is not funnelled into a single task. Per-minute
+counts add first-seen messages and first-seen (minute, author) pairs to
+running sums per minute, so late messages still land in their own minute.
 """
 
 from __future__ import annotations
@@ -113,14 +113,23 @@ def deduplicated_message_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def start_minute_counts_stream(messages: DataFrame, keywords: Sequence[str], lang: str, out_dir: str,
                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Distinct matching messages and authors per posting minute, no lateness cut-off."""
+    """Distinct matching messages and authors per posting minute, no lateness cut-off.
+
+    Each message id counts once (first seen) towards its minute, and each
+    (minute, author) pair counts once towards that minute's authors; the
+    state is those seen keys plus one running pair of sums per minute.
+    """
     matching = C.drop_duplicate_keys(M.english_keyword_messages(messages, keywords, lang), ["msg_id"])
-    per_author = matching.groupBy(F.date_trunc("minute", F.col("created_at")).cast("timestamp_ntz").alias("minute"),
-                                  "author_id").agg(F.count("*").alias("n"))
-    sink = C.snapshot_writer(out_dir, lambda b: b.groupBy("minute").agg(
-        F.sum("n").cast("bigint").alias("messages"), F.count("*").cast("bigint").alias("authors")))
-    writer = (per_author.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(sink))
+    minute = F.date_trunc("minute", F.col("created_at")).cast("timestamp_ntz")
+    per_message = matching.select(minute.alias("minute"), "author_id")
+    new_messages = per_message.select("minute", F.lit(1).cast("bigint").alias("messages"),
+                                      F.lit(0).cast("bigint").alias("authors"))
+    new_authors = C.drop_duplicate_keys(per_message, ["minute", "author_id"]).select(
+        "minute", F.lit(0).cast("bigint").alias("messages"), F.lit(1).cast("bigint").alias("authors"))
+    counts = new_messages.unionByName(new_authors).groupBy("minute").agg(
+        F.sum("messages").cast("bigint").alias("messages"), F.sum("authors").cast("bigint").alias("authors"))
+    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(C.snapshot_writer(out_dir)))
     return C.apply_trigger(writer, trigger).start()
 
 
