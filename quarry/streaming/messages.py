@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.functions.timestamps import minute_of
 from quarry.operators import messages as M
 from quarry.operators import naive_bayes as NB
 from quarry.session import new_work_dir
@@ -120,7 +121,7 @@ def start_minute_counts_stream(messages: DataFrame, keywords: Sequence[str], lan
     state is those seen keys plus one running pair of sums per minute.
     """
     matching = C.drop_duplicate_keys(M.english_keyword_messages(messages, keywords, lang), ["msg_id"])
-    minute = F.date_trunc("minute", F.col("created_at")).cast("timestamp_ntz")
+    minute = minute_of(F.col("created_at"))
     per_message = matching.select(minute.alias("minute"), "author_id")
     new_messages = per_message.select("minute", F.lit(1).cast("bigint").alias("messages"),
                                       F.lit(0).cast("bigint").alias("authors"))

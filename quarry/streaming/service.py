@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions import servicelog as S
+from quarry.functions.timestamps import utc_hour_of_millis
 from quarry.operators import kpis as K
 from quarry.operators import servicelog as SL
 from quarry.session import new_work_dir
@@ -108,18 +109,12 @@ def recover_kpi_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.read_latest_snapshot(spark, f"{work}/out", METRIC_SCHEMA)
 
 
-def utc_hour(millis):
-    """Epoch milliseconds as the UTC wall-clock hour, a ``timestamp_ntz`` (independent of session zone)."""
-    return F.timestamp_add("HOUR", F.floor(millis / F.lit(3_600_000)),
-                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
-
 def start_hourly_recover_stream(lines: DataFrame, settings: JobSettings, out_dir: str,
                                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start hourly RECOVER line, request and outcome counts by event time, no lateness cut-off."""
     recover = K.recover_lines(SL.parse_service_log(lines), settings.label_marker, settings.error_code)
     millis = S.millis_or_null(F.col("event_millis"))
-    hour = utc_hour(millis)
+    hour = utc_hour_of_millis(millis)
     ok = F.col("is_success")
     hourly = (recover.where(millis.isNotNull()).groupBy(hour.alias("event_hour")).agg(
         F.count("*").cast("bigint").alias("lines"), F.sum("weight").cast("bigint").alias("requests"),
