@@ -469,6 +469,26 @@ def users_with_both_outcomes(recover: DataFrame) -> DataFrame:
     return per_user.where(F.col("ok") & F.col("fail")).select("user_id", "first_millis", "last_millis")
 
 
+def top_users_by(recover: DataFrame, key: str, k: int = 10) -> DataFrame:
+    """Per value of ``key``, the ``k`` users with the most lines, ties by user id, with their share.
+
+    Lines are counted per (key, user) with map-side partial counts; the
+    ``row_number() <= k`` filter lets Spark keep only a per-task top-k for each
+    key before the shuffle, so a key with millions of users never reaches a
+    single task whole.
+    """
+    from pyspark.sql import Window
+
+    per_user = recover.groupBy(key, "user_id").agg(F.count("*").cast("bigint").alias("lines"))
+    ranked = per_user.withColumn(
+        "rank", F.row_number().over(Window.partitionBy(key).orderBy(F.col("lines").desc(), F.col("user_id"))))
+    top = ranked.where(F.col("rank") <= k)
+    totals = recover.groupBy(key).agg(F.count("*").cast("bigint").alias("key_lines"))
+    return top.join(totals, key).select(
+        key, F.col("rank").cast("int").alias("rank"), "user_id", "lines",
+        (F.col("lines") / F.col("key_lines")).alias("share"))
+
+
 def user_recovery_summary(recover: DataFrame) -> DataFrame:
     """Per user: lines, requests, successes, failures, distinct labels, first and last date."""
     ok = F.col("is_success")

@@ -300,6 +300,13 @@ SELECT CAST(TIMESTAMP '1970-01-01 00:00:00' + to_hours(CAST(floor(CAST(event_mil
   CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS successes, CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS failures
 FROM rec WHERE regexp_full_match(event_millis, '[0-9]+') GROUP BY 1"""
 
+RECOVER_TOP_USERS_BY_DAY_SQL = _with(*BASE, RECOVER) + """
+SELECT event_date, CAST(rank AS INTEGER) AS rank, user_id, lines, lines / day_lines AS share FROM (
+  SELECT event_date, user_id, lines, sum(lines) OVER (PARTITION BY event_date) AS day_lines,
+    row_number() OVER (PARTITION BY event_date ORDER BY lines DESC, user_id) AS rank
+  FROM (SELECT event_date, user_id, CAST(count(*) AS BIGINT) AS lines FROM rec GROUP BY event_date, user_id))
+WHERE rank <= 10"""
+
 USER_RECOVERY_SUMMARY_SQL = _with(*BASE, RECOVER) + """
 SELECT user_id, CAST(count(*) AS BIGINT) AS lines, CAST(sum(weight) AS BIGINT) AS requests,
   CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS successes, CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS failures,
@@ -628,6 +635,7 @@ def reference_sql() -> dict[str, str]:
         "service_log_dedup_upsert": SERVICE_LOG_DEDUP_UPSERT_SQL,
         "hourly_recover_requests_stream": HOURLY_RECOVER_REQUESTS_STREAM_SQL,
         "user_recovery_summary": USER_RECOVERY_SUMMARY_SQL,
+        "recover_top_users_by_day": RECOVER_TOP_USERS_BY_DAY_SQL,
         "os_device_user_matrix": OS_DEVICE_USER_MATRIX_SQL,
         "recover_outcomes_by_os_type": RECOVER_OUTCOMES_BY_OS_TYPE_SQL,
         "recover_outcomes_by_device_type": RECOVER_OUTCOMES_BY_DEVICE_TYPE_SQL,

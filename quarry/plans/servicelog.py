@@ -217,6 +217,12 @@ def users_with_both_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.users_with_both_outcomes(recover)
 
 
+def recover_top_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date, the ten users with the most RECOVER lines and their share of the day's lines."""
+    recover, _ = _recover(spark, data_dir)
+    return K.top_users_by(recover, "event_date", 10)
+
+
 def user_recovery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user RECOVER activity."""
     recover, _ = _recover(spark, data_dir)

@@ -52,3 +52,10 @@ def test_naive_bayes_scoring_is_a_narrow_projection(spark, small_dir):
     plan = plan_of(NB.predictions(items, model))
     assert "Join" not in plan
     assert_native(plan)
+
+
+def test_top_users_per_day_limits_before_the_shuffle(spark, small_dir):
+    recover = K.recover_lines(SL.parse_service_log(read_table(spark, small_dir, "request_log")), "svc.record", "-6015")
+    plan = plan_of(K.top_users_by(recover, "event_date", 10))
+    assert plan.count("WindowGroupLimit") == 2
+    assert_native(plan)

@@ -43,6 +43,7 @@ QUERIES = {
     "service_log_dedup_upsert": svc.service_log_dedup_upsert,
     "hourly_recover_requests_stream": ssvc.hourly_recover_requests_stream,
     "user_recovery_summary": svc.user_recovery_summary,
+    "recover_top_users_by_day": svc.recover_top_users_by_day,
     "os_device_user_matrix": svc.os_device_user_matrix,
     "recover_outcomes_by_os_type": svc.recover_outcomes_by_os_type,
     "recover_outcomes_by_device_type": svc.recover_outcomes_by_device_type,
