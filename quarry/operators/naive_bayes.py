@@ -142,7 +142,7 @@ class NaiveBayesModel:
         """Score of each class for an array of bucket ids."""
         out = []
         for prior, ll in zip(self.log_priors, self.log_likelihoods):
-            table = F.array(*[F.lit(float(x)) for x in ll])
+            table = F.lit([float(x) for x in ll])
             out.append(F.aggregate(buckets, F.lit(float(prior)),
                                    lambda acc, b: acc + F.element_at(table, b + 1)))
         return out

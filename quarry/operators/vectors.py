@@ -139,7 +139,7 @@ def with_row_ids(points: DataFrame, order: list[str]) -> DataFrame:
     if not offsets:
         return tagged.withColumn("row_id", F.lit(None).cast("bigint")).drop("_pid", "_mid")
     n_parts = max(offsets) + 1
-    table = F.array(*[F.lit(offsets.get(p, 0)) for p in range(n_parts)])
+    table = F.lit([int(offsets.get(p, 0)) for p in range(n_parts)]).cast("array<bigint>")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     row_id = (F.element_at(table, F.col("_pid") + 1) + local).cast("bigint")
     return tagged.withColumn("row_id", row_id).drop("_pid", "_mid")
