@@ -339,7 +339,7 @@ def alt_weight(c: Column) -> Column:
 
 
 def exploratory_totals(parsed: DataFrame, prefix: str, error_code: str) -> DataFrame:
-    """The thirteen exploratory RECOVER totals, zeros included, none on empty input.
+    """The exploratory RECOVER totals (the twelve metric names), zeros included, none on empty input.
 
     Any-case ``recover`` commands, no validity checks, success only for a
     response of exactly 200, the alternative weight field, exact error code,
@@ -364,14 +364,9 @@ def exploratory_totals(parsed: DataFrame, prefix: str, error_code: str) -> DataF
         _count_if(F.col("pc")).alias("pc_uu"), F.sum("w_pc").alias("pc_cnt"),
         F.sum("w_rec").alias("rec_cnt"), _count_if(F.col("rec_ok")).alias("rec_s_uu"),
         _count_if(F.col("rec_fail")).alias("rec_f_uu"))
-    names = recover_metric_names(prefix)
-    names = {"uu": names["uu"], "cnt": names["cnt"], "s_uu": names["s_uu"], "s_cnt": names["s_cnt"],
-             "f_uu": names["f_uu"], "f_cnt": names["f_cnt"], "fs_uu": names["fs_uu"],
-             "pc_uu": names["pc_uu"], "pc_cnt": names["pc_cnt"], "rec_cnt": names["rec_cnt"],
-             "rec_s_uu": names["rec_s_uu"], "rec_f_uu": names["rec_f_uu"]}
-    # One row per metric only when at least one line exists (uu > 0).
+    # Every metric appears, zeros included, as long as there is at least one line.
     row = row.where(F.col("uu") > 0)
-    return metrics_from_row(row, names).select(
+    return metrics_from_row(row, recover_metric_names(prefix)).select(
         "metric", F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value"))
 
 
