@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import servicelog as S
@@ -472,8 +472,6 @@ def top_users_by(recover: DataFrame, key: str, k: int = 10) -> DataFrame:
     key before the shuffle, so a key with millions of users never reaches a
     single task whole.
     """
-    from pyspark.sql import Window
-
     per_user = recover.groupBy(key, "user_id").agg(F.count("*").cast("bigint").alias("lines"))
     ranked = per_user.withColumn(
         "rank", F.row_number().over(Window.partitionBy(key).orderBy(F.col("lines").desc(), F.col("user_id"))))

@@ -8,7 +8,7 @@ top-k followed by one small merge, never a global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as TX
@@ -74,8 +74,6 @@ def content_word_counts(lines: DataFrame, stop_words: list[str], text_col: str =
 
 def top_k(counts: DataFrame, k: int, value_col: str, key_col: str) -> DataFrame:
     """The ``k`` rows with the highest ``value_col``, ties by ascending ``key_col``, ranked 1..k."""
-    from pyspark.sql import Window
-
     top = counts.orderBy(F.col(value_col).desc(), F.col(key_col).asc()).limit(k)
     w = Window.orderBy(F.col(value_col).desc(), F.col(key_col).asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), key_col, value_col)

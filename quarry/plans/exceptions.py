@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import exceptions as E
 from quarry.operators import sinks
-from quarry.session import new_work_dir
+from quarry.session import new_work_dir, table_path
 from quarry.sources.settings import load_settings
 from quarry.sources.tables import LINE_SCHEMA, read_table
 
@@ -38,8 +38,6 @@ def run_count_report(spark: SparkSession, records_path: str, out_path: str) -> D
 
 def exception_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structured exception records of SEVERE lines, also written as the records file."""
-    from quarry.session import table_path
-
     categories = load_settings(spark, data_dir).categories
     return run_extraction(spark, table_path(data_dir, "server_log"), categories,
                           new_work_dir(spark, "exception_records"))
@@ -47,8 +45,6 @@ def exception_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exception_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per exception name plus Total, counted from the written records file."""
-    from quarry.session import table_path
-
     categories = load_settings(spark, data_dir).categories
     out = new_work_dir(spark, "exception_count_report")
     run_extraction(spark, table_path(data_dir, "server_log"), categories, out)

@@ -15,9 +15,9 @@ from quarry.operators import kpis as K
 from quarry.operators import servicelog as SL
 from quarry.operators import sinks
 from quarry.operators.upsert import read_target, upsert_new_keys
-from quarry.session import new_work_dir
+from quarry.session import new_work_dir, table_path
 from quarry.sources.settings import JobSettings, load_settings
-from quarry.sources.tables import read_table
+from quarry.sources.tables import LINE_SCHEMA, read_table
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +119,6 @@ def run_service_report(spark: SparkSession, request_log_path: str, settings: Job
     sorted by metric to ``out_dir/report`` and returns the report rows.
     An invalid threshold fails the run before anything is read.
     """
-    from quarry.sources.tables import LINE_SCHEMA
-
     threshold = settings.least_dim_fact
     if isinstance(threshold, bool) or not isinstance(threshold, int):
         raise ValueError(f"LEAST_DIM_FACT must be a whole number, got {threshold!r}")
@@ -137,8 +135,6 @@ def run_service_report(spark: SparkSession, request_log_path: str, settings: Job
 
 def service_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole filtered service report, written as a sorted TSV file."""
-    from quarry.session import table_path
-
     s = load_settings(spark, data_dir)
     return run_service_report(spark, table_path(data_dir, "request_log"), s,
                               new_work_dir(spark, "service_kpi_report"))

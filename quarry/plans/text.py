@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import text as TX
 from quarry.operators import sinks
 from quarry.operators import text as T
-from quarry.session import new_work_dir
+from quarry.session import new_work_dir, table_path
 from quarry.sources.settings import load_settings
 from quarry.sources.tables import LINE_SCHEMA, read_table
 
@@ -23,8 +23,6 @@ def run_word_search(spark: SparkSession, lines_path: str, word: str, out_dir: st
 
 def word_occurrence_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the configured search word occurs as a whole token in all prose lines."""
-    from quarry.session import table_path
-
     word = load_settings(spark, data_dir).search_word
     return run_word_search(spark, table_path(data_dir, "prose_lines"), word,
                            new_work_dir(spark, "word_occurrence_count"))

@@ -7,7 +7,8 @@ time, so the parsers downstream see exactly what the collectors delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.session import table_path
@@ -68,9 +69,6 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     per input split, far fewer than lines; AQE broadcasts them when small and
     shuffle-joins them otherwise.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     if isinstance(paths, str):
         paths = [paths]
     raw = spark.read.text(paths).select(

@@ -23,7 +23,7 @@ from quarry.operators import messages as M
 from quarry.operators import naive_bayes as NB
 from quarry.session import new_work_dir
 from quarry.sources.settings import load_settings
-from quarry.sources.tables import MESSAGE_SCHEMA
+from quarry.sources.tables import MESSAGE_SCHEMA, read_table
 from quarry.streaming import common as C
 
 LIVE_TRIGGER = {"processingTime": "1 second"}
@@ -158,8 +158,6 @@ def start_sentiment_stream(messages: DataFrame, model: NB.NaiveBayesModel, keywo
 
 def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the model on labelled messages, load it once, score the message stream."""
-    from quarry.sources.tables import read_table
-
     s = load_settings(spark, data_dir)
     work = new_work_dir(spark, "stream_sentiment_scores")
     items = NB.usable_messages(read_table(spark, data_dir, "labelled_messages"))
