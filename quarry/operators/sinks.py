@@ -32,6 +32,12 @@ def write_metrics_tsv(metrics: DataFrame, path: str) -> None:
     write_single_sorted_text(lines, path, ["metric"])
 
 
+def read_metrics_tsv(spark, path: str) -> DataFrame:
+    """Read a ``metric<TAB>value`` report back as ``(metric, value)`` rows."""
+    parts = F.split(F.col("value"), "\t")
+    return spark.read.text(path).select(F.get(parts, 0).alias("metric"), F.get(parts, 1).cast("bigint").alias("value"))
+
+
 def write_metric_tuples(metrics: DataFrame, path: str) -> None:
     """``(metric,value)`` lines in one file sorted by metric."""
     lines = metrics.select("metric", F.format_string("(%s,%d)", F.col("metric"), F.col("value")).alias("value"))

@@ -127,10 +127,8 @@ def run_service_report(spark: SparkSession, request_log_path: str, settings: Job
     sinks.write_table(SL.quarantined_lines(parsed), f"{out_dir}/quarantine")
     report = K.service_report(parsed, settings.label_marker, settings.error_code,
                               settings.metric_prefix, threshold)
-    sinks.write_table(report, f"{out_dir}/report_table")
-    written = spark.read.parquet(f"{out_dir}/report_table")
-    sinks.write_metrics_tsv(written, f"{out_dir}/report")
-    return written
+    sinks.write_metrics_tsv(report, f"{out_dir}/report")
+    return sinks.read_metrics_tsv(spark, f"{out_dir}/report")
 
 
 def service_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
