@@ -22,6 +22,28 @@ def _service_report(spark, a) -> dict:
     return {"metrics": report.count(), "report": f"{a.output}/report"}
 
 
+def _daily_report(spark, a) -> dict:
+    from quarry.operators.servicelog import parse_service_log
+    from quarry.plans.servicelog import run_daily_report
+    from quarry.sources.tables import LINE_SCHEMA
+
+    parsed = parse_service_log(spark.read.schema(LINE_SCHEMA).parquet(a.request_log))
+    daily = run_daily_report(parsed, load_settings_from(spark, a.settings), a.output)
+    return {"dates": daily.select("event_date").distinct().count(), "output": a.output}
+
+
+def _recover_only_report(spark, a) -> dict:
+    from quarry.operators.kpis import rdd_style_report
+    from quarry.operators.servicelog import parse_service_log
+    from quarry.operators.sinks import write_metric_tuples
+    from quarry.sources.tables import LINE_SCHEMA
+
+    s = load_settings_from(spark, a.settings)
+    parsed = parse_service_log(spark.read.schema(LINE_SCHEMA).parquet(a.request_log))
+    write_metric_tuples(rdd_style_report(parsed, s.label_marker, s.error_code, s.metric_prefix), a.output)
+    return {"report": a.output}
+
+
 def _exception_records(spark, a) -> dict:
     from quarry.plans.exceptions import run_count_report, run_extraction
 
@@ -84,6 +106,9 @@ def _keyword_stream(spark, a) -> dict:
 
 JOBS = {
     "service-report": (_service_report, [("--request-log", True), ("--settings", True), ("--output", True)]),
+    "daily-report": (_daily_report, [("--request-log", True), ("--settings", True), ("--output", True)]),
+    "recover-only-report": (_recover_only_report, [("--request-log", True), ("--settings", True),
+                                                   ("--output", True)]),
     "exception-records": (_exception_records, [("--server-log", True), ("--settings", True), ("--output", True),
                                                ("--categories", False), ("--count-report", False)]),
     "exception-counts": (_exception_counts, [("--records", True), ("--output", True)]),

@@ -63,3 +63,12 @@ def test_properties_file_settings(spark, small_dir, tmp_dir, capsys):
                  "--settings", f"{tmp_dir}/job.properties", "--output", f"{tmp_dir}/k",
                  "--checkpoint", f"{tmp_dir}/kc", "--available-now"]) == 0
     assert spark.read.parquet(f"{tmp_dir}/k").count() > 0
+
+
+def test_daily_and_recover_only_report_jobs(spark, small_dir, tmp_dir, capsys):
+    args = ["--request-log", f"{small_dir}/request_log.parquet", "--settings", f"{small_dir}/job_settings.parquet"]
+    assert main(["daily-report", *args, "--output", f"{tmp_dir}/daily"]) == 0
+    assert _last_json(capsys)["dates"] == len(glob.glob(f"{tmp_dir}/daily/event_date=*"))
+    assert main(["recover-only-report", *args, "--output", f"{tmp_dir}/rdd"]) == 0
+    lines = _text_lines(f"{tmp_dir}/rdd")
+    assert lines == sorted(lines) and all(x.startswith("(SVC.RECOVER.") and x.endswith(")") for x in lines)
