@@ -76,9 +76,34 @@ def read_raw_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return {r["setting"]: r["value"] for r in rows if r["setting"] is not None}
 
 
+_MEMO: dict[tuple, JobSettings] = {}
+
+
+def _version(spark: SparkSession, path: str) -> tuple:
+    """Modification times and sizes of the files under ``path``: changes whenever the table is rewritten."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return ()
+    return tuple(sorted((st.getPath().getName(), st.getModificationTime(), st.getLen())
+                        for st in fs.listStatus(p)))
+
+
 def load_settings(spark: SparkSession, data_dir: str) -> JobSettings:
-    """Typed settings read from the ``job_settings`` table of ``data_dir``."""
-    return settings_from_dict(read_raw_settings(spark, data_dir))
+    """Typed settings read from the ``job_settings`` table of ``data_dir``.
+
+    Parsed settings are remembered per session and table version, so queries
+    run one after another do not each start a Spark job for the same few rows;
+    a rewritten table is read again.
+    """
+    from quarry.session import table_path
+
+    path = table_path(data_dir, "job_settings")
+    key = (spark.sparkContext.applicationId, path, _version(spark, path))
+    if key not in _MEMO:
+        _MEMO[key] = settings_from_dict(read_raw_settings(spark, data_dir))
+    return _MEMO[key]
 
 
 def parse_properties(text: str) -> dict[str, str]:

@@ -62,3 +62,16 @@ def test_word_list_file_to_stop_words(spark, tmp_dir):
         f.write("the\nshall may\nupon \nthe\n")
     words = sorted(r["word"] for r in T.stop_word_set(S.read_word_list(spark, f"{tmp_dir}/stop.txt")).collect())
     assert words == ["may", "shall", "the", "upon"]
+
+
+def test_settings_are_reread_when_the_table_changes(spark, tmp_dir):
+    from quarry.sources.settings import load_settings
+
+    rows = [("metric_prefix", "SVC"), ("LEAST_DIM_FACT", "0")]
+    spark.createDataFrame(rows, "setting string, value string").write.parquet(f"{tmp_dir}/job_settings.parquet")
+    assert load_settings(spark, tmp_dir).metric_prefix == "SVC"
+    assert load_settings(spark, tmp_dir).metric_prefix == "SVC"
+    rows[0] = ("metric_prefix", "ALT")
+    spark.createDataFrame(rows, "setting string, value string").write.mode("overwrite").parquet(
+        f"{tmp_dir}/job_settings.parquet")
+    assert load_settings(spark, tmp_dir).metric_prefix == "ALT"
