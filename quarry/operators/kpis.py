@@ -396,30 +396,35 @@ def family_total(by_family: DataFrame, needle: str = "mac") -> DataFrame:
 def exploratory_report(parsed: DataFrame, prefix: str, error_code: str) -> DataFrame:
     """The exploratory report's printed result sets as one ``(section, key, value)`` table.
 
-    Sections: ``totals`` (the thirteen totals), ``generation``, ``family``,
+    Sections: ``totals`` (the exploratory totals), ``generation``, ``family``,
     ``mac_total``, ``os_name`` and ``os_version`` (distinct users over recover
-    lines of any outcome).
+    lines of any outcome). The per-key distinct counts come from one
+    aggregation over one scan: each line is exploded into its (section, key)
+    pairs; family and Mac figures are sums over the generation rows.
     """
     totals = exploratory_totals(parsed, prefix, error_code).select(
         F.lit("totals").alias("section"), F.col("metric").alias("key"), "value")
     lines = exploratory_client_lines(parsed)
-    gen = users_by(lines, ["generation"])
-    fam = users_by_family(gen)
-    parts = [
-        totals,
-        gen.select(F.lit("generation").alias("section"), F.col("generation").alias("key"), F.col("users").alias("value")),
-        fam.select(F.lit("family").alias("section"), F.col("family").alias("key"), F.col("users").alias("value")),
-        family_total(fam).select(F.lit("mac_total").alias("section"), F.lit("mac").alias("key"), F.col("users").alias("value")),
-        users_by(lines, ["os_name"]).select(F.lit("os_name").alias("section"), F.col("os_name").alias("key"), F.col("users").alias("value")),
-        users_by(lines, ["os_name", "os_version"]).select(
-            F.lit("os_version").alias("section"),
-            F.concat_ws(";", F.col("os_name"), F.coalesce(F.col("os_version"), F.lit("null"))).alias("key"),
-            F.col("users").alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    version_key = F.concat_ws(";", F.col("os_name"), F.coalesce(F.col("os_version"), F.lit("null")))
+    keyed = lines.select(F.inline(F.array(
+        F.struct(F.lit("generation").alias("section"), F.col("generation").alias("key")),
+        F.struct(F.lit("os_name").alias("section"), F.col("os_name").alias("key")),
+        F.struct(F.lit("os_version").alias("section"), version_key.alias("key")),
+    )), "user_id")
+    counts = keyed.groupBy("section", "key").agg(F.count_distinct("user_id").cast("bigint").alias("value"))
+    # Each generation row also adds its count to its family and, for Mac families, to the Mac total.
+    family = F.nullif(F.regexp_extract(F.col("key"), "[A-Za-z]+", 0), F.lit(""))
+    is_mac = F.coalesce(F.lower(family).contains("mac"), F.lit(False))
+    row = F.struct(F.col("section"), F.col("key"), F.col("value"))
+    derived = F.when(F.col("section") == "generation", F.array(
+        row,
+        F.struct(F.lit("family").alias("section"), family.alias("key"), F.col("value")),
+        F.struct(F.lit("mac_total").alias("section"), F.lit("mac").alias("key"),
+                 F.when(is_mac, F.col("value")).otherwise(F.lit(0)).cast("bigint").alias("value")),
+    )).otherwise(F.array(row))
+    sections = (counts.select(F.inline(derived)).groupBy("section", "key")
+                .agg(F.sum("value").cast("bigint").alias("value")))
+    return totals.unionByName(sections)
 
 
 # ----------------------------------------------------------------------------------------
@@ -476,7 +481,7 @@ def top_users_by(recover: DataFrame, key: str, k: int = 10) -> DataFrame:
     ranked = per_user.withColumn(
         "rank", F.row_number().over(Window.partitionBy(key).orderBy(F.col("lines").desc(), F.col("user_id"))))
     top = ranked.where(F.col("rank") <= k)
-    totals = recover.groupBy(key).agg(F.count("*").cast("bigint").alias("key_lines"))
+    totals = per_user.groupBy(key).agg(F.sum("lines").cast("bigint").alias("key_lines"))
     return top.join(totals, key).select(
         key, F.col("rank").cast("int").alias("rank"), "user_id", "lines",
         (F.col("lines") / F.col("key_lines")).alias("share"))

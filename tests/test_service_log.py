@@ -197,3 +197,23 @@ def test_quality_reasons_all_present(spark):
     got = {r["reason"]: r["lines"] for r in K.quality_counts(SL.parse_service_log(df), MARKER).collect()}
     assert got == {"too_few_fields": 1, "no_label_marker": 1, "empty_response": 1, "other_command": 1,
                    "unparsable_client": 1, "bad_weight": 1, "late_line": 1, "repeated_line": 1}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_exploratory_report_agrees_with_its_parts(spark, dataset):
+    import os
+
+    from conftest import data_root
+    from quarry.plans import servicelog as P
+
+    d = os.path.join(data_root(), dataset)
+    rep = {(r["section"], r["key"]): r["value"] for r in P.service_kpi_report_exploratory(spark, d).collect()}
+    assert {k: v for (s, k), v in rep.items() if s == "generation"} == \
+        {r["generation"]: r["users"] for r in P.users_by_generation(spark, d).collect()}
+    assert {k: v for (s, k), v in rep.items() if s == "family"} == \
+        {r["family"]: r["users"] for r in P.users_by_family(spark, d).collect()}
+    assert rep.get(("mac_total", "mac"), 0) == P.mac_family_total(spark, d).first()["users"]
+    assert {k: v for (s, k), v in rep.items() if s == "os_name"} == \
+        {r["os_name"]: r["users"] for r in P.users_by_os_name(spark, d).collect()}
+    assert {k: v for (s, k), v in rep.items() if s == "totals"} == \
+        {r["metric"]: r["value"] for r in P.recover_kpi_totals_exploratory(spark, d).collect()}
