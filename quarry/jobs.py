@@ -44,6 +44,25 @@ def _recover_only_report(spark, a) -> dict:
     return {"report": a.output}
 
 
+def _exploratory_report(spark, a) -> dict:
+    from pyspark.sql import functions as F
+
+    from quarry.operators.kpis import exploratory_report
+    from quarry.operators.servicelog import parse_service_log
+    from quarry.sources.tables import LINE_SCHEMA
+
+    s = load_settings_from(spark, a.settings)
+    parsed = parse_service_log(spark.read.schema(LINE_SCHEMA).parquet(a.request_log))
+    report = exploratory_report(parsed, s.metric_prefix, s.error_code)
+    report.write.mode("overwrite").parquet(a.output)
+    written = spark.read.parquet(a.output)
+    sections = ["totals", "generation", "family", "mac_total", "os_name", "os_version"]
+    for section in sections:
+        print(f"== {section}")
+        written.where(F.col("section") == section).orderBy("key").select("key", "value").show(1000, truncate=False)
+    return {"rows": written.count(), "output": a.output}
+
+
 def _exception_records(spark, a) -> dict:
     from quarry.plans.exceptions import run_count_report, run_extraction
 
@@ -109,6 +128,8 @@ JOBS = {
     "daily-report": (_daily_report, [("--request-log", True), ("--settings", True), ("--output", True)]),
     "recover-only-report": (_recover_only_report, [("--request-log", True), ("--settings", True),
                                                    ("--output", True)]),
+    "exploratory-report": (_exploratory_report, [("--request-log", True), ("--settings", True),
+                                                 ("--output", True)]),
     "exception-records": (_exception_records, [("--server-log", True), ("--settings", True), ("--output", True),
                                                ("--categories", False), ("--count-report", False)]),
     "exception-counts": (_exception_counts, [("--records", True), ("--output", True)]),

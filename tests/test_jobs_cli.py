@@ -72,3 +72,12 @@ def test_daily_and_recover_only_report_jobs(spark, small_dir, tmp_dir, capsys):
     assert main(["recover-only-report", *args, "--output", f"{tmp_dir}/rdd"]) == 0
     lines = _text_lines(f"{tmp_dir}/rdd")
     assert lines == sorted(lines) and all(x.startswith("(SVC.RECOVER.") and x.endswith(")") for x in lines)
+
+
+def test_exploratory_report_job_prints_sections(spark, small_dir, tmp_dir, capsys):
+    assert main(["exploratory-report", "--request-log", f"{small_dir}/request_log.parquet",
+                 "--settings", f"{small_dir}/job_settings.parquet", "--output", f"{tmp_dir}/x"]) == 0
+    out = capsys.readouterr().out
+    for section in ["totals", "generation", "family", "mac_total", "os_name", "os_version"]:
+        assert f"== {section}" in out
+    assert json.loads(out.strip().splitlines()[-1])["rows"] > 0
