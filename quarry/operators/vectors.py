@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.servicelog import strip_ws
@@ -89,21 +89,38 @@ def entries(points: DataFrame) -> DataFrame:
     return points.select("*", F.inline(z)).drop("indices", "values")
 
 
+def _empty_column(j: Column) -> Column:
+    """Statistics of a column with no listed entries (all of its values are implicit zeros)."""
+    return F.struct(j.alias("j"), F.lit(0).cast("bigint").alias("c"), F.lit(0.0).alias("s"),
+                    F.lit(None).cast("double").alias("mx"), F.lit(0.0).alias("m2"))
+
+
 def column_stats(points: DataFrame) -> DataFrame:
     """Per column ``j``: count of vectors, max, mean and sample variance; omitted entries are 0.0.
 
-    One pass over listed entries: per column the listed count, sum, max and
-    central second moment (``var_samp`` is computed stably by Spark); the
-    implicit zeros are merged in with the pairwise variance formula, so the
-    data are never densified.
+    One scan: every vector contributes its listed entries plus one marker row
+    (``j = -1``) that counts vectors. Per column Spark aggregates the listed
+    count, sum, max and central second moment (``var_samp``, computed stably);
+    the implicit zeros are then merged in with the pairwise variance formula,
+    so the data are never densified. Columns no vector lists come from the
+    marker row, and the result has one row per column, bounded by the width.
     """
-    totals = points.agg(F.count("*").alias("n_vec"),
-                        F.coalesce(F.max(F.array_max("indices")) + 1, F.lit(0)).alias("width"))
-    per_col = entries(points.select("indices", "values")).groupBy("j").agg(
+    marker = F.array(F.struct(F.lit(-1).alias("j"), F.lit(None).cast("double").alias("v")))
+    listed = F.arrays_zip(F.col("indices").alias("j"), F.col("values").alias("v"))
+    e = points.select(F.inline(F.concat(marker, listed)))
+    per_col = e.groupBy("j").agg(
         F.count("*").alias("c"), F.sum("v").alias("s"), F.max("v").alias("mx"),
-        F.coalesce(F.var_samp("v") * (F.count("*") - 1), F.lit(0.0)).alias("m2"))
-    grid = totals.select("n_vec", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("j"))
-    g = grid.join(per_col, "j", "left").fillna({"c": 0, "s": 0.0, "m2": 0.0})
+        F.coalesce(F.var_samp("v") * (F.count("v") - 1), F.lit(0.0)).alias("m2"))
+    everything = Window.partitionBy()
+    per_col = per_col.select(
+        "*", F.max(F.when(F.col("j") == -1, F.col("c"))).over(everything).alias("n_vec"),
+        (F.max("j").over(everything) + 1).alias("width"))
+    real = F.struct(F.col("j"), F.col("c"), F.col("s"), F.col("mx"), F.col("m2"))
+    rows = F.when(F.col("j") == -1, F.transform(F.sequence(F.lit(0), F.col("width") - 1), _empty_column)) \
+        .otherwise(F.array(real))
+    g = (per_col.where(F.col("width") > 0).select("n_vec", F.inline(rows))
+         .groupBy("j", "n_vec").agg(F.sum("c").alias("c"), F.sum("s").alias("s"), F.max("mx").alias("mx"),
+                                    F.sum("m2").alias("m2")))
     n = F.col("n_vec").cast("double")
     c = F.col("c").cast("double")
     mean_listed = F.when(c > 0, F.col("s") / c).otherwise(F.lit(0.0))
