@@ -65,9 +65,9 @@ def counts_with_total(names: DataFrame) -> DataFrame:
 
 
 def sorted_report(counts: DataFrame) -> DataFrame:
-    """Counts sorted by name with the Total row last."""
+    """Counts sorted by name with the Total row last, within each partition (use on one partition)."""
     is_total = (F.col("exception") == TOTAL).cast("int")
-    return counts.orderBy(is_total, "exception")
+    return counts.sortWithinPartitions(is_total, "exception")
 
 
 def counts_by(records: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,10 +19,11 @@ def null_spelled(c: str) -> F.Column:
 def write_single_sorted_text(lines: DataFrame, path: str, sort_cols: list) -> None:
     """Write a small report as one text file, sorted by ``sort_cols``.
 
-    The report is range-sorted and then merged into one partition, which keeps
-    the order; only use this for outputs bounded by a number of names.
+    The report is moved into one partition and sorted there: no range
+    sampling pass over the upstream plan, and the work before the final
+    exchange stays parallel. Only for outputs bounded by a number of names.
     """
-    (lines.orderBy(*sort_cols).coalesce(1).select("value")
+    (lines.repartition(1).sortWithinPartitions(*sort_cols).select("value")
      .write.mode("overwrite").text(path))
 
 

@@ -30,9 +30,9 @@ def run_count_report(spark: SparkSession, records_path: str, out_path: str) -> D
     """The count job: read the records text file, count per name plus Total, write one sorted file."""
     names = E.names_from_record_lines(spark.read.text(records_path))
     counts = E.counts_with_total(names)
-    lines = E.sorted_report(counts).select(
+    lines = E.sorted_report(counts.repartition(1)).select(
         F.concat_ws("\t", "exception", F.col("n").cast("string")).alias("value"))
-    lines.coalesce(1).write.mode("overwrite").text(out_path)
+    lines.write.mode("overwrite").text(out_path)
     return counts
 
 
