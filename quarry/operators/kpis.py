@@ -251,7 +251,11 @@ def report_metrics(parsed: DataFrame, label_marker: str, error_code: str, prefix
     all groups: per (group, user, label), per (group, user), per group, with
     map-side partial aggregation before each shuffle.
     """
-    valid = SL.with_all_dimensions(flagged_valid_lines(parsed, label_marker, error_code))
+    flagged = flagged_valid_lines(parsed, label_marker, error_code)
+    # Only successful lines feed the dimensions; a null client string makes every
+    # parsing expression short-circuit on the others.
+    flagged = flagged.withColumn("client_info", F.when(F.col("is_success"), F.col("client_info")))
+    valid = SL.with_all_dimensions(flagged)
     dims = F.filter(F.concat(os_metric_names(prefix), device_metric_names(prefix)), lambda m: m.isNotNull())
     groups = F.concat(
         F.when(F.col("is_recover"), F.array(F.lit(TOTALS_GROUP))).otherwise(F.array().cast("array<string>")),
