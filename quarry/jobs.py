@@ -13,21 +13,22 @@ import sys
 
 from quarry.session import build_session
 from quarry.sources.settings import load_settings_from
+from quarry.sources.tables import read_lines
 
 
 def _service_report(spark, a) -> dict:
     from quarry.plans.servicelog import run_service_report
 
-    report = run_service_report(spark, a.request_log, load_settings_from(spark, a.settings), a.output)
+    report = run_service_report(spark, a.request_log, load_settings_from(spark, a.settings), a.output,
+                                a.input_format)
     return {"metrics": report.count(), "report": f"{a.output}/report"}
 
 
 def _daily_report(spark, a) -> dict:
     from quarry.operators.servicelog import parse_service_log
     from quarry.plans.servicelog import run_daily_report
-    from quarry.sources.tables import LINE_SCHEMA
 
-    parsed = parse_service_log(spark.read.schema(LINE_SCHEMA).parquet(a.request_log))
+    parsed = parse_service_log(read_lines(spark, a.request_log, a.input_format))
     daily = run_daily_report(parsed, load_settings_from(spark, a.settings), a.output)
     return {"dates": daily.select("event_date").distinct().count(), "output": a.output}
 
@@ -36,10 +37,9 @@ def _recover_only_report(spark, a) -> dict:
     from quarry.operators.kpis import rdd_style_report
     from quarry.operators.servicelog import parse_service_log
     from quarry.operators.sinks import write_metric_tuples
-    from quarry.sources.tables import LINE_SCHEMA
 
     s = load_settings_from(spark, a.settings)
-    parsed = parse_service_log(spark.read.schema(LINE_SCHEMA).parquet(a.request_log))
+    parsed = parse_service_log(read_lines(spark, a.request_log, a.input_format))
     write_metric_tuples(rdd_style_report(parsed, s.label_marker, s.error_code, s.metric_prefix), a.output)
     return {"report": a.output}
 
@@ -49,10 +49,9 @@ def _exploratory_report(spark, a) -> dict:
 
     from quarry.operators.kpis import exploratory_report
     from quarry.operators.servicelog import parse_service_log
-    from quarry.sources.tables import LINE_SCHEMA
 
     s = load_settings_from(spark, a.settings)
-    parsed = parse_service_log(spark.read.schema(LINE_SCHEMA).parquet(a.request_log))
+    parsed = parse_service_log(read_lines(spark, a.request_log, a.input_format))
     report = exploratory_report(parsed, s.metric_prefix, s.error_code)
     report.write.mode("overwrite").parquet(a.output)
     written = spark.read.parquet(a.output)
@@ -69,7 +68,7 @@ def _exception_records(spark, a) -> dict:
     categories = load_settings_from(spark, a.settings).categories
     if a.categories:
         categories = tuple(c.strip() for c in a.categories.split(",") if c.strip())
-    records = run_extraction(spark, a.server_log, categories, a.output)
+    records = run_extraction(spark, a.server_log, categories, a.output, a.input_format)
     out = {"records": records.count(), "records_file": f"{a.output}/records"}
     if a.count_report:
         run_count_report(spark, f"{a.output}/records", a.count_report)
@@ -88,23 +87,25 @@ def _word_search(spark, a) -> dict:
     from quarry.plans.text import run_word_search
 
     word = a.word or load_settings_from(spark, a.settings).search_word
-    row = run_word_search(spark, a.lines, word, a.output).first()
+    row = run_word_search(spark, a.lines, word, a.output, a.input_format).first()
     return {"word": row["word"], "occurrences": row["occurrences"]}
 
 
 def _sentiment_training(spark, a) -> dict:
     from quarry.plans.sentiment import run_sentiment_training
-    from quarry.sources.tables import LABELLED_SCHEMA
+    from quarry.sources.tables import LABELLED_SCHEMA, read_labelled_csv
 
-    labelled = spark.read.schema(LABELLED_SCHEMA).parquet(a.labelled)
+    if a.input_format == "csv":
+        labelled = read_labelled_csv(spark, a.labelled)
+    else:
+        labelled = spark.read.schema(LABELLED_SCHEMA).parquet(a.labelled)
     return run_sentiment_training(spark, labelled, load_settings_from(spark, a.settings), a.output)
 
 
 def _service_log_upsert(spark, a) -> dict:
     from quarry.operators.upsert import upsert_new_keys
-    from quarry.sources.tables import LINE_SCHEMA
 
-    source = spark.read.schema(LINE_SCHEMA).parquet(a.request_log)
+    source = read_lines(spark, a.request_log, a.input_format)
     return {"inserted": upsert_new_keys(source, a.target, ["file_name", "line_no"])}
 
 
@@ -141,6 +142,15 @@ JOBS = {
 }
 
 
+# Input formats each job accepts; the first is the default.
+FORMATS = {
+    "service-report": ["parquet", "text"], "daily-report": ["parquet", "text"],
+    "recover-only-report": ["parquet", "text"], "exploratory-report": ["parquet", "text"],
+    "exception-records": ["parquet", "text"], "word-search": ["parquet", "text"],
+    "service-log-upsert": ["parquet", "text"], "sentiment-training": ["parquet", "csv"],
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m quarry.jobs")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
@@ -149,6 +159,9 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         for flag, required in args:
             p.add_argument(flag, required=required)
+        if name in FORMATS:
+            p.add_argument("--input-format", choices=FORMATS[name], default=FORMATS[name][0],
+                           help="format of the input lines")
         if name == "keyword-stream":
             p.add_argument("--seconds", type=float, default=None, help="stop after this many seconds")
             p.add_argument("--available-now", action="store_true", help="process what is there, then stop")

@@ -9,16 +9,17 @@ from quarry.operators import exceptions as E
 from quarry.operators import sinks
 from quarry.session import new_work_dir, table_path
 from quarry.sources.settings import load_settings
-from quarry.sources.tables import LINE_SCHEMA, read_table
+from quarry.sources.tables import read_lines, read_table
 
 
 def _lines_and_categories(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "server_log"), load_settings(spark, data_dir).categories
 
 
-def run_extraction(spark: SparkSession, server_log_path: str, categories, out_dir: str) -> DataFrame:
+def run_extraction(spark: SparkSession, server_log_path: str, categories, out_dir: str,
+                   input_format: str = "parquet") -> DataFrame:
     """The extraction job: write the records file (text) and the records table; return the records."""
-    lines = spark.read.schema(LINE_SCHEMA).parquet(server_log_path)
+    lines = read_lines(spark, server_log_path, input_format)
     records = E.extract_records(lines, categories)
     sinks.write_table(records, f"{out_dir}/records_table")
     written = spark.read.parquet(f"{out_dir}/records_table")

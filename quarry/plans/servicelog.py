@@ -17,7 +17,7 @@ from quarry.operators import sinks
 from quarry.operators.upsert import read_target, upsert_new_keys
 from quarry.session import new_work_dir, table_path
 from quarry.sources.settings import JobSettings, load_settings
-from quarry.sources.tables import LINE_SCHEMA, read_table
+from quarry.sources.tables import read_lines, read_table
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +111,11 @@ def enroll_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_service_report(spark: SparkSession, request_log_path: str, settings: JobSettings,
-                       out_dir: str) -> DataFrame:
+                       out_dir: str, input_format: str = "parquet") -> DataFrame:
     """The scheduled batch report job.
 
-    Reads the request log with an explicit schema, writes short lines to
+    Reads the request log (a parquet line table, or raw text files with
+    ``input_format="text"``) with an explicit schema, writes short lines to
     ``out_dir/quarantine``, the report as one ``metric<TAB>value`` text file
     sorted by metric to ``out_dir/report`` and returns the report rows.
     An invalid threshold fails the run before anything is read.
@@ -122,7 +123,7 @@ def run_service_report(spark: SparkSession, request_log_path: str, settings: Job
     threshold = settings.least_dim_fact
     if isinstance(threshold, bool) or not isinstance(threshold, int):
         raise ValueError(f"LEAST_DIM_FACT must be a whole number, got {threshold!r}")
-    lines = spark.read.schema(LINE_SCHEMA).parquet(request_log_path)
+    lines = read_lines(spark, request_log_path, input_format)
     parsed = SL.parse_service_log(lines)
     sinks.write_table(SL.quarantined_lines(parsed), f"{out_dir}/quarantine")
     report = K.service_report(parsed, settings.label_marker, settings.error_code,

@@ -10,12 +10,13 @@ from quarry.operators import sinks
 from quarry.operators import text as T
 from quarry.session import new_work_dir, table_path
 from quarry.sources.settings import load_settings
-from quarry.sources.tables import LINE_SCHEMA, read_table
+from quarry.sources.tables import read_lines, read_table
 
 
-def run_word_search(spark: SparkSession, lines_path: str, word: str, out_dir: str) -> DataFrame:
+def run_word_search(spark: SparkSession, lines_path: str, word: str, out_dir: str,
+                    input_format: str = "parquet") -> DataFrame:
     """The word search job: write each matching token as a text line; return the count row."""
-    lines = spark.read.schema(LINE_SCHEMA).parquet(lines_path)
+    lines = read_lines(spark, lines_path, input_format)
     sinks.write_text_lines(T.matching_tokens(lines, word), "token", f"{out_dir}/matches")
     matches = spark.read.text(f"{out_dir}/matches")
     return matches.agg(F.lit(word).alias("word"), F.count("*").cast("bigint").alias("occurrences"))

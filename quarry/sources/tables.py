@@ -111,3 +111,12 @@ def read_libsvm_files(spark: SparkSession, paths: str | list[str], num_features:
 def read_word_list(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """A word-per-line text file (such as a stop-word list) as a ``term`` column."""
     return spark.read.text(paths).withColumnRenamed("value", "term")
+
+
+def read_lines(spark: SparkSession, paths: str | list[str], input_format: str = "parquet") -> DataFrame:
+    """Line records ``(file_name, line_no, value)`` from a parquet line table or raw text files."""
+    if input_format == "text":
+        return read_text_lines(spark, paths)
+    if input_format == "parquet":
+        return spark.read.schema(LINE_SCHEMA).parquet(*([paths] if isinstance(paths, str) else paths))
+    raise ValueError(f"unknown line input format {input_format!r}")

@@ -81,3 +81,16 @@ def test_exploratory_report_job_prints_sections(spark, small_dir, tmp_dir, capsy
     for section in ["totals", "generation", "family", "mac_total", "os_name", "os_version"]:
         assert f"== {section}" in out
     assert json.loads(out.strip().splitlines()[-1])["rows"] > 0
+
+
+def test_jobs_read_raw_text_files(spark, small_dir, tmp_dir, capsys):
+    from quarry.sources.tables import read_table
+
+    lines = read_table(spark, small_dir, "request_log").orderBy("file_name", "line_no").select("value")
+    lines.coalesce(1).write.text(f"{tmp_dir}/raw")
+    common = ["--settings", f"{small_dir}/job_settings.parquet"]
+    assert main(["service-report", "--request-log", f"{tmp_dir}/raw", "--input-format", "text", *common,
+                 "--output", f"{tmp_dir}/from_text"]) == 0
+    assert main(["service-report", "--request-log", f"{small_dir}/request_log.parquet", *common,
+                 "--output", f"{tmp_dir}/from_table"]) == 0
+    assert _text_lines(f"{tmp_dir}/from_text/report") == _text_lines(f"{tmp_dir}/from_table/report")
