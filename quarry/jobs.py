@@ -102,6 +102,33 @@ def _sentiment_training(spark, a) -> dict:
     return run_sentiment_training(spark, labelled, load_settings_from(spark, a.settings), a.output)
 
 
+def _vector_stats(spark, a) -> dict:
+    from quarry.operators import sinks
+    from quarry.operators import vectors as V
+
+    lines = read_lines(spark, a.points, a.input_format)
+    sinks.write_table(V.invalid_libsvm(lines), f"{a.output}/quarantine")
+    sinks.write_table(V.parse_libsvm(lines), f"{a.output}/points")
+    points = spark.read.parquet(f"{a.output}/points")
+    sinks.write_table(V.column_stats(points), f"{a.output}/column_stats")
+    shape = V.shape(points).first()
+    return {"n_rows": shape["n_rows"], "n_cols": shape["n_cols"], "output": a.output}
+
+
+def _logistic_training(spark, a) -> dict:
+    from pyspark.sql import functions as F
+
+    from quarry.operators import vectors as V
+
+    points = V.parse_libsvm(read_lines(spark, a.points, a.input_format))
+    frame = V.to_training_frame(points, V.width_of(points)).cache()
+    model = V.fit_logistic(frame)
+    model.write().overwrite().save(a.model_output)
+    acc = V.logistic_scores(model, frame).agg(
+        F.count("*").alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+    return {"n_train": acc["n"], "training_accuracy": acc["acc"], "model": a.model_output}
+
+
 def _service_log_upsert(spark, a) -> dict:
     from quarry.operators.upsert import upsert_new_keys
 
@@ -136,6 +163,8 @@ JOBS = {
     "exception-counts": (_exception_counts, [("--records", True), ("--output", True)]),
     "word-search": (_word_search, [("--lines", True), ("--output", True), ("--word", False), ("--settings", False)]),
     "sentiment-training": (_sentiment_training, [("--labelled", True), ("--settings", True), ("--output", True)]),
+    "vector-stats": (_vector_stats, [("--points", True), ("--output", True)]),
+    "logistic-training": (_logistic_training, [("--points", True), ("--model-output", True)]),
     "service-log-upsert": (_service_log_upsert, [("--request-log", True), ("--target", True)]),
     "keyword-stream": (_keyword_stream, [("--messages", True), ("--settings", True), ("--output", True),
                                          ("--checkpoint", True)]),
@@ -148,6 +177,7 @@ FORMATS = {
     "recover-only-report": ["parquet", "text"], "exploratory-report": ["parquet", "text"],
     "exception-records": ["parquet", "text"], "word-search": ["parquet", "text"],
     "service-log-upsert": ["parquet", "text"], "sentiment-training": ["parquet", "csv"],
+    "vector-stats": ["parquet", "text"], "logistic-training": ["parquet", "text"],
 }
 
 

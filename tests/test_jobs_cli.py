@@ -94,3 +94,18 @@ def test_jobs_read_raw_text_files(spark, small_dir, tmp_dir, capsys):
     assert main(["service-report", "--request-log", f"{small_dir}/request_log.parquet", *common,
                  "--output", f"{tmp_dir}/from_table"]) == 0
     assert _text_lines(f"{tmp_dir}/from_text/report") == _text_lines(f"{tmp_dir}/from_table/report")
+
+
+def test_vector_jobs_on_libsvm_text(spark, tmp_dir, capsys):
+    # Made-up body measurements in LIBSVM form: height, weight, age.
+    rows = ["0 1:150 2:60 3:25", "1 1:300 2:80 3:40", "# a comment", "0 1:160 2:55", "1 1:290 2:85 3:35"]
+    with open(f"{tmp_dir}/people.libsvm", "w") as f:
+        f.write("\n".join(rows) + "\n")
+    assert main(["vector-stats", "--points", f"{tmp_dir}/people.libsvm", "--input-format", "text",
+                 "--output", f"{tmp_dir}/v"]) == 0
+    out = _last_json(capsys)
+    assert (out["n_rows"], out["n_cols"]) == (4, 3)
+    assert spark.read.parquet(f"{tmp_dir}/v/quarantine").count() == 1
+    assert main(["logistic-training", "--points", f"{tmp_dir}/people.libsvm", "--input-format", "text",
+                 "--model-output", f"{tmp_dir}/lr"]) == 0
+    assert _last_json(capsys)["training_accuracy"] == 1.0
