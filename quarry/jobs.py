@@ -151,6 +151,56 @@ def _keyword_stream(spark, a) -> dict:
     return {"output": a.output, "checkpoint": a.checkpoint}
 
 
+def _stream_job(starter, table: str):
+    """A streaming job reading ``--source`` (a folder of parquet files) as ``table``."""
+    def run(spark, a) -> dict:
+        from quarry.sources.tables import SCHEMAS
+        from quarry.streaming.common import stream_source_path
+
+        settings = load_settings_from(spark, a.settings) if a.settings else None
+        source = spark.readStream.schema(SCHEMAS[table]).parquet(stream_source_path(spark, a.source))
+        trigger = {"availableNow": True} if a.available_now else {"processingTime": a.trigger}
+        q = starter(source, settings, a.output, a.checkpoint, trigger)
+        q.awaitTermination(a.seconds) if a.seconds else q.awaitTermination()
+        if q.isActive:
+            q.stop()
+        return {"output": a.output, "checkpoint": a.checkpoint}
+    return run
+
+
+def _recover_totals_starter(source, s, out, cp, trigger):
+    from quarry.streaming.service import start_recover_totals_stream
+    return start_recover_totals_stream(source, s, out, cp, trigger)
+
+
+def _hourly_starter(source, s, out, cp, trigger):
+    from quarry.streaming.service import start_hourly_recover_stream
+    return start_hourly_recover_stream(source, s, out, cp, trigger)
+
+
+def _exception_counts_starter(source, s, out, cp, trigger):
+    from quarry.streaming.exceptions import start_exception_counts_stream
+    return start_exception_counts_stream(source, s.categories, out, cp, trigger)
+
+
+def _dedup_starter(source, s, out, cp, trigger):
+    from quarry.streaming.messages import start_dedup_stream
+    return start_dedup_stream(source, out, cp, trigger)
+
+
+def _minute_starter(source, s, out, cp, trigger):
+    from quarry.streaming.messages import start_minute_counts_stream
+    return start_minute_counts_stream(source, s.track_keywords, s.stream_lang, out, cp, trigger)
+
+
+STREAM_JOBS = {
+    "recover-totals-stream": (_recover_totals_starter, "request_log"),
+    "hourly-recover-stream": (_hourly_starter, "request_log"),
+    "exception-counts-stream": (_exception_counts_starter, "server_log"),
+    "message-dedup-stream": (_dedup_starter, "message_stream"),
+    "keyword-minute-stream": (_minute_starter, "message_stream"),
+}
+
 JOBS = {
     "service-report": (_service_report, [("--request-log", True), ("--settings", True), ("--output", True)]),
     "daily-report": (_daily_report, [("--request-log", True), ("--settings", True), ("--output", True)]),
@@ -166,6 +216,9 @@ JOBS = {
     "vector-stats": (_vector_stats, [("--points", True), ("--output", True)]),
     "logistic-training": (_logistic_training, [("--points", True), ("--model-output", True)]),
     "service-log-upsert": (_service_log_upsert, [("--request-log", True), ("--target", True)]),
+    **{name: (_stream_job(starter, table), [("--source", True), ("--settings", False), ("--output", True),
+                                            ("--checkpoint", True)])
+       for name, (starter, table) in STREAM_JOBS.items()},
     "keyword-stream": (_keyword_stream, [("--messages", True), ("--settings", True), ("--output", True),
                                          ("--checkpoint", True)]),
 }
@@ -192,9 +245,11 @@ def main(argv: list[str] | None = None) -> int:
         if name in FORMATS:
             p.add_argument("--input-format", choices=FORMATS[name], default=FORMATS[name][0],
                            help="format of the input lines")
-        if name == "keyword-stream":
+        if name == "keyword-stream" or name in STREAM_JOBS:
             p.add_argument("--seconds", type=float, default=None, help="stop after this many seconds")
             p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+        if name in STREAM_JOBS:
+            p.add_argument("--trigger", default="1 minute", help="micro-batch interval of the live stream")
     a = parser.parse_args(argv)
     spark = build_session(f"quarry-{a.job}", a.master)
     result = JOBS[a.job][0](spark, a)

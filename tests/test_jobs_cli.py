@@ -109,3 +109,27 @@ def test_vector_jobs_on_libsvm_text(spark, tmp_dir, capsys):
     assert main(["logistic-training", "--points", f"{tmp_dir}/people.libsvm", "--input-format", "text",
                  "--model-output", f"{tmp_dir}/lr"]) == 0
     assert _last_json(capsys)["training_accuracy"] == 1.0
+
+
+def test_stream_jobs_resume_from_their_checkpoints(spark, small_dir, tmp_dir, capsys):
+    from quarry.sources.tables import read_table
+    from quarry.streaming import common as C
+    from quarry.streaming.service import METRIC_SCHEMA
+
+    src = f"{tmp_dir}/src"
+    lines = read_table(spark, small_dir, "request_log")
+    files = [r["file_name"] for r in lines.select("file_name").distinct().collect()]
+    half = set(files[: len(files) // 2])
+    args = ["recover-totals-stream", "--source", src, "--settings", f"{small_dir}/job_settings.parquet",
+            "--output", f"{tmp_dir}/out", "--checkpoint", f"{tmp_dir}/cp", "--available-now"]
+    lines.where(lines.file_name.isin(half)).write.mode("append").parquet(src)
+    assert main(args) == 0
+    lines.where(~lines.file_name.isin(half)).write.mode("append").parquet(src)
+    assert main(args) == 0
+    got = {r["metric"]: r["value"] for r in C.read_latest_snapshot(spark, f"{tmp_dir}/out", METRIC_SCHEMA).collect()}
+    from quarry.plans.servicelog import recover_kpi_totals
+
+    assert got == {r["metric"]: r["value"] for r in recover_kpi_totals(spark, small_dir).collect()}
+    assert main(["exception-counts-stream", "--source", f"{small_dir}/server_log.parquet",
+                 "--settings", f"{small_dir}/job_settings.parquet", "--output", f"{tmp_dir}/ex",
+                 "--checkpoint", f"{tmp_dir}/excp", "--available-now"]) == 0
