@@ -127,3 +127,36 @@ def test_logistic_predicts_short_and_tall_points(spark, small_dir):
     model, _, width = train_logistic(spark, small_dir)
     probe = V.to_training_frame(V.parse_libsvm(_libsvm(spark, ["0 1:150 2:50 3:30", "1 1:205 2:105 3:30"])), width)
     assert [r["prediction"] for r in V.logistic_scores(model, probe).orderBy("line_no").collect()] == [0.0, 1.0]
+
+
+def test_logistic_regression_matches_a_newton_fit(spark):
+    import os
+
+    import numpy as np
+
+    from conftest import data_root
+    from quarry.plans.vectors import train_logistic
+
+    d = os.path.join(data_root(), "sf0.01")
+    model, frame, width = train_logistic(spark, d)
+    rows = frame.orderBy("file_name", "line_no").select("label", "features").collect()
+    x = np.array([r["features"].toArray() for r in rows])
+    y = np.array([r["label"] for r in rows])
+    # Unregularised maximum likelihood by Newton's method on standardised features.
+    mu, sd = x.mean(axis=0), x.std(axis=0)
+    z = np.hstack([np.ones((len(x), 1)), (x - mu) / sd])
+    beta = np.zeros(z.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-z @ beta))
+        step = np.linalg.solve(z.T @ (z * (p * (1 - p))[:, None]), z.T @ (y - p))
+        beta += step
+        if np.abs(step).max() < 1e-12:
+            break
+    coef = beta[1:] / sd
+    intercept = beta[0] - (beta[1:] * mu / sd).sum()
+    assert np.allclose(model.coefficients.toArray(), coef, rtol=1e-3, atol=1e-6)
+    assert abs(model.intercept - intercept) <= 1e-3 * max(1.0, abs(intercept))
+    scored = V.logistic_scores(model, frame).orderBy("file_name", "line_no").collect()
+    spark_pred = np.array([r["prediction"] for r in scored])
+    numpy_pred = (1 / (1 + np.exp(-(x @ coef + intercept))) > 0.5).astype(float)
+    assert (spark_pred == numpy_pred).mean() >= 0.999

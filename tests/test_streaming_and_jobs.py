@@ -182,3 +182,16 @@ def test_empty_server_log_stream_reports_total_zero(spark, small_dir, tmp_dir):
     read_table(spark, small_dir, "job_settings").write.parquet(f"{tmp_dir}/job_settings.parquet")
     rows = [(r["exception"], r["n"]) for r in SE.exception_counts_stream(spark, tmp_dir).collect()]
     assert rows == [("Total", 0)]
+
+
+def test_stream_preview_prints_at_most_ten_matching_messages(spark, small_dir, capsys):
+    s = load_settings(spark, small_dir)
+    out = SM.stream_message_preview(spark, small_dir).collect()
+    matching = {r["msg_id"] for r in SM.M.english_keyword_messages(
+        read_table(spark, small_dir, "message_stream"), s.track_keywords, s.stream_lang).collect()}
+    per_batch = {}
+    for r in out:
+        per_batch.setdefault(r["batch_id"], []).append(json.loads(r["rendered"]))
+    assert per_batch and all(len(v) <= 10 for v in per_batch.values())
+    assert all(m["msg_id"] in matching for v in per_batch.values() for m in v)
+    assert "-- batch 0" in capsys.readouterr().out
