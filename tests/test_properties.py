@@ -50,3 +50,54 @@ def test_exception_and_libsvm_parsing_accept_any_line(spark, values):
     assert len(points) + bad == len(values)
     for p in points:
         assert p["indices"] == sorted(set(p["indices"])) and all(i >= 0 for i in p["indices"])
+
+
+CLIENT_PIECES = st.sampled_from(["<", ">", " ", "  ", "%20", ";", ",", ".", "iPhone", "iPad", "iPod", "Mac", "iMac",
+                                 "Apple", "Watch", "OS", "X", "TVOS", "PC", "8", "1", "10", "9", "é", "null", "\t"])
+CLIENT = st.lists(CLIENT_PIECES, max_size=14).map("".join)
+
+
+def _python_dims(client):
+    """The client-string rules written directly in Python, for comparison."""
+    ws = " \t\n\r\f\v"
+    c = client.strip(ws)
+    if len(c) < 2 or not (c.startswith("<") and c.endswith(">")):
+        return None
+    import re
+
+    parts = re.split(r">[ \t\n\r\f\v]*<", c[1:-1].replace("%20", " "))
+    if len(parts) != 3:
+        return None
+    platform, os_field, _ = parts
+    p = os_field.split(";")
+    name = p[0].strip(ws)
+    version = p[1].strip(ws) if len(p) > 1 else None
+    os_type = next((t for k, t in [("Mac", "OSX"), ("iPhone", "IOS"), ("Apple", "TVOS"), ("Watch", "WATCHOS")]
+                    if k in name), "UNKNOWN")
+    if version is None:
+        major = full = None
+    else:
+        v = version.replace(".", "_").replace(" ", "_")
+        vp = v.split("_")
+        if "Mac" in name:
+            major, full = "_".join(vp[:2]), (v + "_0" if len(vp) == 2 else v)
+        else:
+            major, full = vp[0], (v + "_0" if len(vp) == 1 else v)
+    model = platform.upper().replace(",", "_")
+    m = re.search(r"[0-9]", model)
+    dname, dver = (model[:m.start()], model[m.start():]) if m else (model, None)
+    dtype = next((t for k, t in [("IPAD", "IPAD"), ("IPOD", "IPOD"), ("IPHONE", "IPHONE"), ("MAC", "MAC"),
+                                 ("IMAC", "MAC")] if model.startswith(k)), "UNKNOWN")
+    return (os_type, major, full, dtype, dname, dver)
+
+
+@SETTINGS
+@given(st.lists(CLIENT, min_size=1, max_size=25))
+def test_client_dimensions_match_direct_rules(spark, clients):
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(clients)], "i int, client_info string")
+    rows = SL.with_all_dimensions(df).orderBy("i").collect()
+    for c, r in zip(clients, rows):
+        want = _python_dims(c)
+        got = None if not r["parsed"] else (r["os_type"], r["os_major"], r["os_full"], r["device_type"],
+                                            r["device_name"], r["device_version"])
+        assert got == want, c
