@@ -101,3 +101,71 @@ def test_client_dimensions_match_direct_rules(spark, clients):
         got = None if not r["parsed"] else (r["os_type"], r["os_major"], r["os_full"], r["device_type"],
                                             r["device_name"], r["device_version"])
         assert got == want, c
+
+
+EXC_PIECES = st.sampled_from(["SEVERE ", "INFO ", "app.AppException", "app.DbException", "Exception", "exception",
+                              " - ", "Type: 7", "ClassName: c", "MethodName: m", "Description: d", "SeverName: s",
+                              "ErrorDateTime: t", ", ", ",", "))", "(", "%%", "%%x", "[srv]", "[", "]", ": ",
+                              "Type-E-1", "Type-", " text ", "é"])
+EXC_LINE = st.lists(EXC_PIECES, max_size=30).map("".join)
+CATEGORIES = ["AppException", "DbException"]
+
+
+def _python_record(line):
+    """The exception record rules written directly in Python, for comparison."""
+    ws = " \t\n\r\f\v"
+    if "SEVERE" not in line:
+        return None
+    cat = next((c for c in CATEGORIES if c in line), None)
+    if cat is not None:
+        pieces = line[line.index(cat):].split(",")
+        out = {"exception": cat}
+        for col, key in [("type", "Type"), ("error_time", "ErrorDateTime"), ("class_name", "ClassName"),
+                         ("method_name", "MethodName"), ("description", "Description"), ("server_name", "SeverName")]:
+            hit = next((p for p in pieces if key + ":" in p), None) if len(pieces) > 1 else None
+            out[col] = None if hit is None else hit[hit.index(key + ":") + len(key) + 1:].strip(ws)
+        return out
+    if "exception" not in line and "Exception" not in line or "))" not in line:
+        return None
+    fields = line[line.index("))") + 2:].split("%%")
+    if len(fields) < 14:
+        return None
+    import re
+
+    m = re.match(r"^[ \t\n\r\f\v]*\[([^\]]*)\](.*)$", fields[13])
+    if not m:
+        return None
+    rest = m.group(2)
+    after = rest[rest.index(":") + 1:] if ":" in rest else None
+    at = after.find("Type-") if after is not None else -1
+    return {
+        "exception": rest.split(":", 1)[0].strip(ws),
+        "type": after[at + 5:].split(":", 1)[0].strip(ws) if at >= 0 else None,
+        "error_time": fields[7].strip(ws), "class_name": fields[8].strip(ws), "method_name": fields[9].strip(ws),
+        "description": None if after is None else (after[:at] if at >= 0 else after).strip(ws),
+        "server_name": m.group(1).strip(ws),
+    }
+
+
+FIELD = st.lists(st.sampled_from(["x", " ", "[", "]", ":", "Type-", "E-1", "srv", "Exception", "é", ","]),
+                 max_size=8).map("".join)
+FIELD_13 = st.one_of(FIELD, st.builds(lambda pad, srv, rest: f"{pad}[{srv}]{rest}",
+                                      st.sampled_from(["", " ", "\t"]), FIELD.map(lambda x: x.replace("]", "")),
+                                      FIELD))
+POSITIONAL_LINE = st.builds(
+    lambda head, first, f13, more, tail: head + " SEVERE (T (p)) " + "%%".join([*first, f13, *more]) + tail,
+    st.sampled_from(["2024-01-01 00:00:00,000", "x", ""]),
+    st.lists(FIELD, min_size=12, max_size=13),
+    FIELD_13,
+    st.lists(FIELD, max_size=2),
+    st.sampled_from(["", " Exception", " ]", "%%"]))
+
+
+@SETTINGS
+@given(st.lists(st.one_of(EXC_LINE, POSITIONAL_LINE), min_size=1, max_size=25))
+def test_exception_records_match_direct_rules(spark, values):
+    got = {r["line_no"]: {k: r[k] for k in ["exception", "type", "error_time", "class_name", "method_name",
+                                            "description", "server_name"]}
+           for r in E.extract_records(frame(spark, values), CATEGORIES).collect()}
+    want = {i + 1: rec for i, v in enumerate(values) if (rec := _python_record(v)) is not None}
+    assert got == want
