@@ -169,3 +169,34 @@ def test_exception_records_match_direct_rules(spark, values):
            for r in E.extract_records(frame(spark, values), CATEGORIES).collect()}
     want = {i + 1: rec for i, v in enumerate(values) if (rec := _python_record(v)) is not None}
     assert got == want
+
+
+NUM = st.sampled_from(["0", "1", "1.0", ".0", "-2", "3e2", "150.5", "n/a", "x", "1.", ""])
+PAIR = st.builds(lambda i, v: f"{i}:{v}", st.sampled_from(["0", "1", "2", "3", "10", "a"]), NUM)
+LIBSVM_LINE = st.builds(lambda pad, label, pairs, sep, tail: pad + label + "".join(sep + p for p in pairs) + tail,
+                        st.sampled_from(["", " ", "  "]), NUM, st.lists(PAIR, max_size=4),
+                        st.sampled_from([" ", "  "]), st.sampled_from(["", " ", "#"]))
+
+
+def _python_libsvm(line):
+    """The LIBSVM validity and parsing rules written directly in Python, for comparison."""
+    import re
+
+    number = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    tok = re.split(" +", line.strip(" \t\n\r\f\v"))
+    if len(tok) < 2 or not re.fullmatch(number, tok[0]):
+        return None
+    if not all(re.fullmatch(f"[0-9]+:{number}", p) for p in tok[1:]):
+        return None
+    idx = [int(p.split(":")[0]) for p in tok[1:]]
+    if any(i <= 0 for i in idx) or idx != sorted(set(idx)):
+        return None
+    return float(tok[0]), [i - 1 for i in idx], [float(p.split(":")[1]) for p in tok[1:]]
+
+
+@SETTINGS
+@given(st.lists(LIBSVM_LINE, min_size=1, max_size=30))
+def test_libsvm_parsing_matches_direct_rules(spark, values):
+    got = {r["line_no"]: (r["label"], r["indices"], r["values"]) for r in V.parse_libsvm(frame(spark, values)).collect()}
+    want = {i + 1: p for i, v in enumerate(values) if (p := _python_libsvm(v)) is not None}
+    assert got == want
