@@ -44,7 +44,7 @@ def sql_string(s: str) -> str:
 
 
 def _strip(x: str) -> str:
-    return f"trim(BOTH ' \\t\\n\\r\\f\\u000b' FROM {x})"
+    return f"trim(BOTH ' \\t\\n\\r\\u000c\\u000b' FROM {x})"
 
 
 def first_category_sql(line: str, categories: Sequence[str]) -> str:
@@ -55,38 +55,44 @@ def first_category_sql(line: str, categories: Sequence[str]) -> str:
     return f"get(filter(array({arr}), c_ -> instr({line}, c_) > 0), 0)"
 
 
-def keyed_fields_sql(line: str, category: str) -> dict[str, str]:
-    """SQL for the six keyed fields of ``line`` read from the first occurrence of ``category``."""
-    pieces = f"split(substr({line}, instr({line}, {category})), ',', -1)"
-    out = {}
+def _once(value: str, name: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once per line."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _struct(fields: dict[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields.items()) + ")"
+
+
+def keyed_record_sql(line: str, category: str) -> str:
+    """The record of ``line`` read from the first occurrence of ``category``; details null if nothing follows a comma."""
+    fields = {"exception": category}
     for col, key in KEYED_FIELDS:
         tag = sql_string(key + ":")
-        piece = f"get(filter({pieces}, p_ -> instr(p_, {tag}) > 0), 0)"
-        value = _strip(f"substr({piece}, instr({piece}, {tag}) + {len(key) + 1})")
-        out[col] = f"CASE WHEN size({pieces}) > 1 THEN {value} END"
-    return out
+        piece = f"get(filter(pieces_, p_ -> instr(p_, {tag}) > 0), 0)"
+        value = _strip(_once(piece, "k_", f"substr(k_, instr(k_, {tag}) + {len(key) + 1})"))
+        fields[col] = f"CASE WHEN size(pieces_) > 1 THEN {value} END"
+    ordered = {k: fields[k] for k in RECORD_FIELDS}
+    return _once(f"split(substr({line}, instr({line}, {category})), ',', -1)", "pieces_", _struct(ordered))
 
 
-def positional_sql(line: str) -> tuple[str, dict[str, str]]:
-    """(validity condition, field SQL) of the positional layout."""
-    after = f"substr({line}, instr({line}, '))') + 2)"
-    fields = f"split({after}, '%%', -1)"
-    f13 = f"get({fields}, 13)"
+def positional_record_sql(line: str) -> str:
+    """The record of ``line`` in the positional layout, or null when it does not have that shape."""
     bracket = "'^\\\\s*\\\\[([^\\\\]]*)\\\\](.*)$'"
-    valid = f"(instr({line}, '))') > 0 AND coalesce({f13} RLIKE {bracket}, false))"
-    rest = f"regexp_extract({f13}, {bracket}, 2)"
-    after_colon = f"CASE WHEN instr({rest}, ':') > 0 THEN substr({rest}, instr({rest}, ':') + 1) END"
-    type_at = f"instr({after_colon}, 'Type-')"
-    type_text = _strip(f"substring_index(substr({after_colon}, {type_at} + 5), ':', 1)")
-    return valid, {
-        "exception": _strip(f"substring_index({rest}, ':', 1)"),
-        "type": f"CASE WHEN {type_at} > 0 THEN {type_text} END",
-        "error_time": _strip(f"get({fields}, 7)"),
-        "class_name": _strip(f"get({fields}, 8)"),
-        "method_name": _strip(f"get({fields}, 9)"),
-        "description": _strip(f"CASE WHEN {type_at} > 0 THEN substr({after_colon}, 1, {type_at} - 1) ELSE {after_colon} END"),
-        "server_name": _strip(f"regexp_extract({f13}, {bracket}, 1)"),
-    }
+    type_text = _strip("substring_index(substr(tail_, instr(tail_, 'Type-') + 5), ':', 1)")
+    record = _struct({
+        "exception": _strip("substring_index(rest_, ':', 1)"),
+        "type": f"CASE WHEN instr(tail_, 'Type-') > 0 THEN {type_text} END",
+        "error_time": _strip("get(cells_, 7)"),
+        "class_name": _strip("get(cells_, 8)"),
+        "method_name": _strip("get(cells_, 9)"),
+        "description": _strip("CASE WHEN instr(tail_, 'Type-') > 0 THEN substr(tail_, 1, instr(tail_, 'Type-') - 1) ELSE tail_ END"),
+        "server_name": _strip(f"regexp_extract(get(cells_, 13), {bracket}, 1)"),
+    })
+    tail = "CASE WHEN instr(rest_, ':') > 0 THEN substr(rest_, instr(rest_, ':') + 1) END"
+    found = _once(f"regexp_extract(get(cells_, 13), {bracket}, 2)", "rest_", _once(tail, "tail_", record))
+    return _once(f"split(substr({line}, instr({line}, '))') + 2), '%%', -1)", "cells_",
+                 f"CASE WHEN instr({line}, '))') > 0 AND get(cells_, 13) RLIKE {bracket} THEN {found} END")
 
 
 def exception_word_sql(line: str) -> str:
@@ -101,15 +107,10 @@ def record_sql(line: str, categories: Sequence[str]) -> str:
     list order), else the positional reading when the line mentions an
     exception and has the positional shape.
     """
-    cat = first_category_sql(line, categories)
-    keyed = keyed_fields_sql(line, cat)
-    valid, pos = positional_sql(line)
-    keyed_struct = "named_struct('exception', {c}, {f})".format(
-        c=cat, f=", ".join(f"'{k}', {keyed[k]}" for k in DETAIL_FIELDS))
-    pos_struct = "named_struct({f})".format(f=", ".join(f"'{k}', {pos[k]}" for k in RECORD_FIELDS))
-    return (f"CASE WHEN instr({line}, '{SEVERE}') = 0 THEN NULL "
-            f"WHEN {cat} IS NOT NULL THEN {keyed_struct} "
-            f"WHEN {exception_word_sql(line)} AND {valid} THEN {pos_struct} END")
+    reading = _once(first_category_sql(line, categories), "category_",
+                    f"CASE WHEN category_ IS NOT NULL THEN {keyed_record_sql(line, 'category_')} "
+                    f"WHEN {exception_word_sql(line)} THEN {positional_record_sql(line)} END")
+    return f"CASE WHEN instr({line}, '{SEVERE}') > 0 THEN {reading} END"
 
 
 def summary_sql(line: str, category: str | None) -> str:

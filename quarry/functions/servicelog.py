@@ -64,7 +64,7 @@ def field(fields: Column, pos: int) -> Column:
 
 def all_digits(c: Column) -> Column:
     """True when the text is one or more ASCII digits."""
-    return F.coalesce(c.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def whole_number_or_zero(c: Column) -> Column:
@@ -195,9 +195,8 @@ def device_dims(model: Column) -> Column:
     The name is the model up to its first ASCII digit and the version the rest
     from that digit on (null when there is no digit).
     """
-    digit_at = F.regexp_instr(model, F.lit("[0-9]"))
-    name = F.when(digit_at > 0, F.substring(model, F.lit(1), digit_at - 1)).otherwise(model)
-    version = F.when(digit_at > 0, F.substring(model, digit_at, F.length(model)))
+    name = F.regexp_extract(model, "^[^0-9]*", 0)
+    version = F.when(model.rlike("[0-9]"), F.regexp_extract(model, "(?s)[0-9].*", 0))
     dtype = F.lit(DEVICE_TYPE_DEFAULT)
     for prefix, label in reversed(DEVICE_TYPE_RULES):
         dtype = F.when(model.startswith(prefix), F.lit(label)).otherwise(dtype)

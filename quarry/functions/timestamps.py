@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LAST_MILLIS = 253_402_300_799_999
+
 
 def minute_of(ts: Column) -> Column:
     """A ``timestamp_ntz`` truncated to the minute, independent of the session zone."""
@@ -18,6 +20,6 @@ def minute_of(ts: Column) -> Column:
 
 
 def utc_hour_of_millis(millis: Column) -> Column:
-    """Epoch milliseconds as the UTC wall-clock hour, a ``timestamp_ntz``."""
-    return F.timestamp_add("HOUR", F.floor(millis / F.lit(3_600_000)),
+    """Epoch milliseconds as the UTC wall-clock hour, a ``timestamp_ntz``; null beyond the year 9999."""
+    return F.timestamp_add("HOUR", F.when(millis <= LAST_MILLIS, F.floor(millis / F.lit(3_600_000))),
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -58,7 +58,8 @@ def _exploratory_report(spark, a) -> dict:
     sections = ["totals", "generation", "family", "mac_total", "os_name", "os_version"]
     for section in sections:
         print(f"== {section}")
-        written.where(F.col("section") == section).orderBy("key").select("key", "value").show(1000, truncate=False)
+        for row in written.where(F.col("section") == section).orderBy("key").select("key", "value").toLocalIterator():
+            print(row["key"], row["value"], sep="\t")
     return {"rows": written.count(), "output": a.output}
 
 

@@ -25,8 +25,8 @@ def with_record(lines: DataFrame, categories: Sequence[str]) -> DataFrame:
 def extract_records(lines: DataFrame, categories: Sequence[str]) -> DataFrame:
     """One record per SEVERE line that yields one, identified by file and line."""
     severe = lines.where(F.col("value").contains(X.SEVERE))
-    recs = with_record(severe, categories).where(F.col("record").isNotNull())
-    return recs.select("file_name", "line_no", *[F.col(f"record.{k}").alias(k) for k in X.RECORD_FIELDS])
+    found = F.array_compact(F.array(F.expr(X.record_sql("value", categories))))
+    return severe.select("file_name", "line_no", F.inline(found))
 
 
 def severe_without_record(lines: DataFrame, categories: Sequence[str]) -> DataFrame:
@@ -76,10 +76,11 @@ def counts_by(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def log_hour(value: F.Column) -> F.Column:
-    """The line's leading ``YYYY-MM-DD HH`` as a timestamp without zone."""
+    """The line's leading ``YYYY-MM-DD HH`` as a timestamp without zone; null if there is no such hour."""
     head = F.substring(value, 1, 13)
+    hour = F.substring(value, 12, 2).try_cast("int")
     return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}$"),
-                  F.to_timestamp_ntz(head, F.lit("yyyy-MM-dd HH")))
+                  F.timestamp_add("HOUR", F.when(hour < 24, hour), F.try_to_date(F.substring(value, 1, 10), "yyyy-MM-dd").cast("timestamp_ntz")))
 
 
 def log_date(value: F.Column) -> F.Column:

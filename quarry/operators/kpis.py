@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import servicelog as S
+from quarry.functions.exceptions import sql_string
 from quarry.operators import servicelog as SL
 
 METRIC_EXCLUDE = ("null", "NULL", "ENROLL")
@@ -33,7 +34,7 @@ def _sum_if(c: Column, w: Column) -> Column:
 
 def metrics_from_row(row: DataFrame, names: dict[str, str]) -> DataFrame:
     """Unpivot a one-row frame into ``(metric, value)`` rows; ``names`` maps column to metric name."""
-    parts = ", ".join(f"'{metric}', CAST(`{col}` AS BIGINT)" for col, metric in names.items())
+    parts = ", ".join(f"{sql_string(metric)}, CAST(`{col}` AS BIGINT)" for col, metric in names.items())
     return row.selectExpr(f"stack({len(names)}, {parts}) AS (metric, value)")
 
 
@@ -144,7 +145,7 @@ def recover_totals_by(recover: DataFrame, prefix: str, keys: Sequence[str]) -> D
     """The RECOVER totals computed separately for each value of ``keys``; zeros absent."""
     per_key = _totals_per_user(recover, keys).groupBy(*keys).agg(*_recover_total_columns())
     names = recover_metric_names(prefix)
-    parts = ", ".join(f"'{metric}', CAST(`{col}` AS BIGINT)" for col, metric in names.items())
+    parts = ", ".join(f"{sql_string(metric)}, CAST(`{col}` AS BIGINT)" for col, metric in names.items())
     key_sql = ", ".join(f"`{k}`" for k in keys)
     out = per_key.selectExpr(key_sql, f"stack({len(names)}, {parts}) AS (metric, value)")
     return drop_zero(out)

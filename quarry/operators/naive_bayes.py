@@ -153,12 +153,9 @@ class NaiveBayesModel:
             return F.lit(None).cast("double")
         buckets = TX.bigram_buckets(F.coalesce(text, F.lit("")), self.num_features)
         scores = self.scores(buckets)
-        best_label, best_score = F.lit(self.labels[0]), scores[0]
-        for label, score in zip(self.labels[1:], scores[1:]):
-            better = score > best_score
-            best_label = F.when(better, F.lit(label)).otherwise(best_label)
-            best_score = F.when(better, score).otherwise(best_score)
-        return best_label.cast("double")
+        ranked = F.array(*[F.struct(score.alias("score"), F.lit(-float(label)).alias("order"))
+                           for label, score in zip(self.labels, scores)])
+        return F.abs(F.array_max(ranked)["order"]) if min(self.labels) >= 0 else -F.array_max(ranked)["order"]
 
 
 def save_model(model: DataFrame, path: str) -> None:

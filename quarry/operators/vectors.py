@@ -179,11 +179,17 @@ def to_training_frame(points: DataFrame, width: int) -> DataFrame:
     return points.select("*", array_to_vector(dense(F.col("indices"), F.col("values"), width)).alias("features"))
 
 
-def fit_logistic(train: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> LogisticRegressionModel:
-    """Binary logistic regression with intercept and no regularisation, L-BFGS to its convergence tolerance."""
+def fit_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-6) -> LogisticRegressionModel:
+    """Binary logistic regression with intercept and no regularisation, L-BFGS to its convergence tolerance.
+
+    A fit that has not converged after ``max_iter`` steps is an error.
+    """
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0,
                             elasticNetParam=0.0, fitIntercept=True, maxIter=max_iter, tol=tol)
-    return lr.fit(train)
+    model = lr.fit(train)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"logistic regression did not converge in {max_iter} steps")
+    return model
 
 
 def logistic_scores(model: LogisticRegressionModel, frame: DataFrame) -> DataFrame:

@@ -287,7 +287,7 @@ def recover_unique_users_approx(spark: SparkSession, data_dir: str, lg_k: int =
     """
     recover, _ = _recover(spark, data_dir)
     ok = F.col("is_success")
-    uid = F.coalesce(F.col("user_id"), F.lit(""))
+    uid = F.concat(F.lit("u"), F.coalesce(F.col("user_id"), F.lit("")))  # sketches pass over empty strings
     return recover.agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(uid, lg_k)).cast("double").alias("users"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.when(ok, uid), lg_k)).cast("double").alias("success_users"),
@@ -297,7 +297,7 @@ def recover_unique_users_approx(spark: SparkSession, data_dir: str, lg_k: int =
 def daily_recover_user_sketches(recover: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per event date, a mergeable HLL sketch of RECOVER users (union with ``hll_union_agg``)."""
     return recover.groupBy(F.coalesce(F.col("event_date"), F.lit("")).alias("event_date")).agg(
-        F.hll_sketch_agg(F.coalesce(F.col("user_id"), F.lit("")), lg_k).alias("users_sketch"))
+        F.hll_sketch_agg(F.concat(F.lit("u"), F.coalesce(F.col("user_id"), F.lit(""))), lg_k).alias("users_sketch"))
 
 
 def daily_recover_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def train_logistic(spark: SparkSession, data_dir: str, model_path: str | None =
     """Fit the logistic model on all valid points; save it when ``model_path`` is given."""
     points = _points(spark, data_dir)
     width = V.width_of(points)
-    frame = V.to_training_frame(points, width).cache()
+    frame = V.to_training_frame(points, width)
     model = V.fit_logistic(frame)
     if model_path:
         model.write().overwrite().save(model_path)

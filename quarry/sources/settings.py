@@ -1,8 +1,8 @@
 """Job settings: a small properties table read into a Python dict.
 
 The settings table is configuration (a handful of ``setting, value`` rows),
-not data, so it is read to the driver once to build the plan. Its size is
-checked so a wrong path can never pull a data table into the driver.
+not data, so it is read to the driver once to build the plan. Only the known
+settings are read, so a wrong path can never pull a data table into the driver.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import table_path
 from quarry.sources.tables import SETTINGS_SCHEMA, read_table
 
-MAX_SETTING_ROWS = 1000
+SETTING_NAMES = ("ExceptionNames", "label_marker", "metric_prefix", "LEAST_DIM_FACT", "error_code", "search_word",
+                 "track_keywords", "stream_lang", "num_features", "train_fraction", "split_seed")
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class JobSettings:
     categories: tuple[str, ...] = ()
     label_marker: str = "svc.record"
     metric_prefix: str = "SVC"
-    least_dim_fact: int = 0
+    least_dim_fact_text: str = "0"
     error_code: str = "-6015"
     search_word: str = ""
     track_keywords: tuple[str, ...] = ()
@@ -33,6 +35,11 @@ class JobSettings:
     train_fraction: float = 0.4
     split_seed: int = 11
 
+    @property
+    def least_dim_fact(self) -> int:
+        """The smallest value a report row may have; only jobs that ask for it fail on a bad setting."""
+        return parse_whole_number("LEAST_DIM_FACT", self.least_dim_fact_text)
+
 
 def parse_category_list(text: str | None) -> tuple[str, ...]:
     """Comma list, each name trimmed, empty names dropped, order kept."""
@@ -57,7 +64,7 @@ def settings_from_dict(raw: dict[str, str]) -> JobSettings:
         categories=parse_category_list(raw.get("ExceptionNames")),
         label_marker=raw.get("label_marker", d.label_marker),
         metric_prefix=raw.get("metric_prefix", d.metric_prefix).strip(),
-        least_dim_fact=parse_whole_number("LEAST_DIM_FACT", raw.get("LEAST_DIM_FACT", "0")),
+        least_dim_fact_text=raw.get("LEAST_DIM_FACT", "0"),
         error_code=raw.get("error_code", d.error_code).strip(),
         search_word=raw.get("search_word", d.search_word).strip(),
         track_keywords=tuple(k.lower() for k in parse_category_list(raw.get("track_keywords"))),
@@ -71,10 +78,7 @@ def settings_from_dict(raw: dict[str, str]) -> JobSettings:
 def read_raw_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The ``job_settings`` table of ``data_dir`` as a dict of raw strings."""
     df = read_table(spark, data_dir, "job_settings")
-    rows = df.limit(MAX_SETTING_ROWS + 1).collect()
-    if len(rows) > MAX_SETTING_ROWS:
-        raise ValueError("job_settings holds more rows than a settings table can")
-    return {r["setting"]: r["value"] for r in rows if r["setting"] is not None}
+    return {r["setting"]: r["value"] for r in df.where(F.col("setting").isin(*SETTING_NAMES)).collect()}
 
 
 _MEMO: dict[tuple, JobSettings] = {}
@@ -123,12 +127,8 @@ def parse_properties(text: str) -> dict[str, str]:
 def load_settings_from(spark: SparkSession, path: str) -> JobSettings:
     """Settings from a ``setting, value`` parquet table or a properties file."""
     if path.endswith(".properties") or path.endswith(".txt"):
-        rows = spark.read.text(path).limit(MAX_SETTING_ROWS + 1).collect()
-        if len(rows) > MAX_SETTING_ROWS:
-            raise ValueError("settings file holds more lines than a settings file can")
+        named = r"^\s*(" + "|".join(SETTING_NAMES) + r")\s*[=:]"
+        rows = spark.read.text(path).where(F.col("value").rlike(named)).collect()
         return settings_from_dict(parse_properties("\n".join(r["value"] for r in rows)))
     df = spark.read.schema(SETTINGS_SCHEMA).parquet(path)
-    rows = df.limit(MAX_SETTING_ROWS + 1).collect()
-    if len(rows) > MAX_SETTING_ROWS:
-        raise ValueError("settings table holds more rows than a settings table can")
-    return settings_from_dict({r["setting"]: r["value"] for r in rows if r["setting"] is not None})
+    return settings_from_dict({r["setting"]: r["value"] for r in df.where(F.col("setting").isin(*SETTING_NAMES)).collect()})

@@ -91,6 +91,7 @@ def read_labelled_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     return (spark.read.schema(LABELLED_SCHEMA)
             .option("header", True)
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")

@@ -71,15 +71,18 @@ def preview_writer(out_dir: str | None, rows: int = PREVIEW_ROWS):
 
 
 def run_preview(messages: DataFrame, keywords: Sequence[str], lang: str, checkpoint: str,
-                out_dir: str | None = None, seconds: float = PREVIEW_SECONDS,
+                out_dir: str | None = None, seconds: float | None = PREVIEW_SECONDS,
                 trigger: dict | None = LIVE_TRIGGER) -> StreamingQuery:
-    """Print ten rendered matching messages per micro-batch, stopping after ``seconds``."""
+    """Print ten rendered matching messages per micro-batch, stopping after ``seconds`` or, if that is None, at the end of the input."""
     matching = M.english_keyword_messages(messages, keywords, lang)
     writer = (matching.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(preview_writer(out_dir)))
     q = writer.trigger(**trigger).start()
-    q.awaitTermination(seconds)
-    q.stop()
+    if seconds is None:
+        q.awaitTermination()
+    else:
+        q.awaitTermination(seconds)
+        q.stop()
     return q
 
 
@@ -89,7 +92,7 @@ def stream_message_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_message_preview")
     source = C.read_stream(spark, data_dir, "message_stream", max_files_per_trigger=1)
     q = run_preview(source, s.track_keywords, s.stream_lang, f"{work}/checkpoint", f"{work}/out",
-                    seconds=600, trigger={"availableNow": True})
+                    seconds=None, trigger={"availableNow": True})
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return spark.read.parquet(f"{work}/out").select("batch_id", "rendered")
