@@ -43,9 +43,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, once or twice."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    taken = mix_sources(docs).where("copies > 0").select(
+        F.col("doc_id").alias("taken"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken"])).select([docs[c] for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -118,7 +118,8 @@ def packing_plan(histogram: dict[int, int], room: int = SEQUENCE) -> tuple[pd.Da
     ``sequence`` on, the first at ``offset``; ``each`` 0 marks rests that are laid end to end from there.
     """
     left = np.zeros(room, np.int64)
-    left[list(histogram)] = list(histogram.values())
+    for length, rests in histogram.items():
+        left[length] = rests
     given, rows, sequence = np.zeros_like(left), [], 0
     size = np.maximum(1, (2 * np.arange(room) * CLASSES + room) // (2 * room))
     members = [np.flatnonzero((size == k) & (np.arange(room) > 0)) for k in range(CLASSES + 1)]
