@@ -17,10 +17,10 @@ CHUNK = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
 UNEVEN = f" [{WHITE}]| $|\\x00"
 #: A plain word, then what stands after it; every supported tokenizer ends a token between the two.
 WORD = "(?s)^(?P<word> ?[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>|[!-&(-/:-@\\[-`{-~\\n].*)$"
-CACHED = 700_000
+CACHED = 600_000
 LONGEST_CACHED = 64
 WORDS_A_CALL = 500
-BYTES_A_CALL = 8 << 20
+BYTES_A_CALL = 4 << 20
 
 
 class Packed:
