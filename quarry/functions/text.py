@@ -37,12 +37,9 @@ def letter_runs(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit(LETTER_RUN), 0), F.array().cast("array<string>"))
 
 
-def content_words(text: Column, stop_words: Sequence[str]) -> Column:
-    """Letter runs longer than two characters, not stop words (case-sensitive), then lower-cased."""
-    stop = F.array(*[F.lit(w) for w in stop_words]).cast("array<string>")
-    kept = F.filter(letter_runs(text),
-                    lambda t: (F.length(t) >= MIN_CONTENT_WORD_LENGTH) & ~F.array_contains(stop, t))
-    return F.transform(kept, lambda t: F.lower(t))
+def long_words(text: Column) -> Column:
+    """Letter runs longer than two characters, case kept."""
+    return F.filter(letter_runs(text), lambda t: F.length(t) >= MIN_CONTENT_WORD_LENGTH)
 
 
 def characters(text: Column) -> Column:

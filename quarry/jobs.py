@@ -103,6 +103,20 @@ def _sentiment_training(spark, a) -> dict:
     return run_sentiment_training(spark, labelled, load_settings_from(spark, a.settings), a.output)
 
 
+def _sentiment_scoring(spark, a) -> dict:
+    """Score messages (msg_id, text) with a saved model."""
+    from pyspark.sql import functions as F
+
+    from quarry.operators import naive_bayes as NB
+    from quarry.sources.tables import MESSAGE_SCHEMA
+
+    model = NB.NaiveBayesModel.from_table(NB.load_model(spark, a.model))
+    scored = spark.read.schema(MESSAGE_SCHEMA).parquet(a.messages).select(
+        "msg_id", model.predict(F.col("text")).alias("prediction"))
+    scored.withColumn("sentiment", NB.sentiment_word(F.col("prediction"))).write.mode("overwrite").parquet(a.output)
+    return {"scored": spark.read.parquet(a.output).count(), "output": a.output}
+
+
 def _vector_stats(spark, a) -> dict:
     from quarry.operators import sinks
     from quarry.operators import vectors as V
@@ -130,6 +144,22 @@ def _logistic_training(spark, a) -> dict:
     return {"n_train": acc["n"], "training_accuracy": acc["acc"], "model": a.model_output}
 
 
+def _vector_scoring(spark, a) -> dict:
+    """Score vectors with a saved logistic model; columns that it does not know have no weight."""
+    from pyspark.ml.classification import LogisticRegressionModel
+    from pyspark.sql import functions as F
+
+    from quarry.operators import vectors as V
+
+    model = LogisticRegressionModel.load(a.model)
+    known = F.filter(F.arrays_zip("indices", "values"), lambda e: e["indices"] < model.numFeatures)
+    points = V.parse_libsvm(read_lines(spark, a.points, a.input_format)).withColumn("known", known)
+    points = points.withColumn("indices", F.col("known.indices")).withColumn("values", F.col("known.values"))
+    V.logistic_scores(model, V.to_training_frame(points, model.numFeatures)).select(
+        "file_name", "line_no", "prediction", "probability").write.mode("overwrite").parquet(a.output)
+    return {"scored": spark.read.parquet(a.output).count(), "output": a.output}
+
+
 def _service_log_upsert(spark, a) -> dict:
     from quarry.operators.upsert import upsert_new_keys
 
@@ -137,13 +167,32 @@ def _service_log_upsert(spark, a) -> dict:
     return {"inserted": upsert_new_keys(source, a.target, ["file_name", "line_no"])}
 
 
-def _keyword_stream(spark, a) -> dict:
-    from quarry.sources.tables import MESSAGE_SCHEMA
+def _live_source(spark, path: str, table: str, max_files: int | None):
+    """A stream of the files of ``path``, at most ``max_files`` a batch."""
+    from quarry.sources.tables import SCHEMAS
     from quarry.streaming.common import stream_source_path
+
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(stream_source_path(spark, path))
+
+
+def _message_preview(spark, a) -> dict:
+    from quarry.streaming.messages import LIVE_TRIGGER, PREVIEW_SECONDS, run_preview
+
+    s = load_settings_from(spark, a.settings)
+    seconds = None if a.available_now else a.seconds or PREVIEW_SECONDS
+    run_preview(_live_source(spark, a.messages, "message_stream", a.max_files), s.track_keywords, s.stream_lang,
+                a.checkpoint, seconds=seconds, trigger={"availableNow": True} if a.available_now else LIVE_TRIGGER)
+    return {"checkpoint": a.checkpoint}
+
+
+def _keyword_stream(spark, a) -> dict:
     from quarry.streaming.messages import LIVE_TRIGGER, start_keyword_stream
 
     s = load_settings_from(spark, a.settings)
-    messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(stream_source_path(spark, a.messages))
+    messages = _live_source(spark, a.messages, "message_stream", a.max_files)
     trigger = {"availableNow": True} if a.available_now else LIVE_TRIGGER
     q = start_keyword_stream(messages, s.track_keywords, s.stream_lang, a.output, a.checkpoint, trigger)
     q.awaitTermination(a.seconds) if a.seconds else q.awaitTermination()
@@ -155,11 +204,8 @@ def _keyword_stream(spark, a) -> dict:
 def _stream_job(starter, table: str):
     """A streaming job reading ``--source`` (a folder of parquet files) as ``table``."""
     def run(spark, a) -> dict:
-        from quarry.sources.tables import SCHEMAS
-        from quarry.streaming.common import stream_source_path
-
         settings = load_settings_from(spark, a.settings) if a.settings else None
-        source = spark.readStream.schema(SCHEMAS[table]).parquet(stream_source_path(spark, a.source))
+        source = _live_source(spark, a.source, table, a.max_files)
         trigger = {"availableNow": True} if a.available_now else {"processingTime": a.trigger}
         q = starter(source, settings, a.output, a.checkpoint, trigger)
         q.awaitTermination(a.seconds) if a.seconds else q.awaitTermination()
@@ -194,6 +240,18 @@ def _minute_starter(source, s, out, cp, trigger):
     return start_minute_counts_stream(source, s.track_keywords, s.stream_lang, out, cp, trigger)
 
 
+def _sentiment_stream(spark, a) -> dict:
+    """Score matching messages as they arrive, with a saved model."""
+    from quarry.operators import naive_bayes as NB
+    from quarry.streaming.messages import start_sentiment_stream
+
+    model = NB.NaiveBayesModel.from_table(NB.load_model(spark, a.model))
+
+    def starter(source, s, out, cp, trigger):
+        return start_sentiment_stream(source, model, s.track_keywords, s.stream_lang, out, cp, trigger)
+    return _stream_job(starter, "message_stream")(spark, a)
+
+
 STREAM_JOBS = {
     "recover-totals-stream": (_recover_totals_starter, "request_log"),
     "hourly-recover-stream": (_hourly_starter, "request_log"),
@@ -214,14 +272,19 @@ JOBS = {
     "exception-counts": (_exception_counts, [("--records", True), ("--output", True)]),
     "word-search": (_word_search, [("--lines", True), ("--output", True), ("--word", False), ("--settings", False)]),
     "sentiment-training": (_sentiment_training, [("--labelled", True), ("--settings", True), ("--output", True)]),
+    "sentiment-scoring": (_sentiment_scoring, [("--messages", True), ("--model", True), ("--output", True)]),
     "vector-stats": (_vector_stats, [("--points", True), ("--output", True)]),
     "logistic-training": (_logistic_training, [("--points", True), ("--model-output", True)]),
+    "vector-scoring": (_vector_scoring, [("--points", True), ("--model", True), ("--output", True)]),
     "service-log-upsert": (_service_log_upsert, [("--request-log", True), ("--target", True)]),
     **{name: (_stream_job(starter, table), [("--source", True), ("--settings", False), ("--output", True),
                                             ("--checkpoint", True)])
        for name, (starter, table) in STREAM_JOBS.items()},
+    "sentiment-stream": (_sentiment_stream, [("--source", True), ("--settings", True), ("--model", True),
+                                             ("--output", True), ("--checkpoint", True)]),
     "keyword-stream": (_keyword_stream, [("--messages", True), ("--settings", True), ("--output", True),
                                          ("--checkpoint", True)]),
+    "message-preview": (_message_preview, [("--messages", True), ("--settings", True), ("--checkpoint", True)]),
 }
 
 
@@ -232,6 +295,7 @@ FORMATS = {
     "exception-records": ["parquet", "text"], "word-search": ["parquet", "text"],
     "service-log-upsert": ["parquet", "text"], "sentiment-training": ["parquet", "csv"],
     "vector-stats": ["parquet", "text"], "logistic-training": ["parquet", "text"],
+    "vector-scoring": ["parquet", "text"],
 }
 
 
@@ -246,10 +310,11 @@ def main(argv: list[str] | None = None) -> int:
         if name in FORMATS:
             p.add_argument("--input-format", choices=FORMATS[name], default=FORMATS[name][0],
                            help="format of the input lines")
-        if name == "keyword-stream" or name in STREAM_JOBS:
+        if ("--checkpoint", True) in args:
+            p.add_argument("--max-files", type=int, default=None, help="most new files in one micro-batch")
             p.add_argument("--seconds", type=float, default=None, help="stop after this many seconds")
             p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
-        if name in STREAM_JOBS:
+        if ("--source", True) in args:
             p.add_argument("--trigger", default="1 minute", help="micro-batch interval of the live stream")
     a = parser.parse_args(argv)
     spark = build_session(f"quarry-{a.job}", a.master)

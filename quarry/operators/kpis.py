@@ -89,6 +89,12 @@ def user_label_stats(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         _sum_if(pc, w).alias("w_pc"))
 
 
+def merged_user_label_stats(parts: DataFrame) -> DataFrame:
+    """One row per (user, label) from several sets of ``user_label_stats``."""
+    return parts.groupBy("user_id", "label").agg(
+        *[F.bool_or(c).alias(c) for c in ("ok", "fail", "pc")], *[F.sum(c).alias(c) for c in ("w", "w_ok", "w_fail", "w_pc")])
+
+
 def user_stats(per_label: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per (keys, user) from (keys, user, label) stats, with counts of (label, user) pairs."""
     return per_label.groupBy(*keys, "user_id").agg(
@@ -137,7 +143,12 @@ def recover_totals(recover: DataFrame, prefix: str) -> DataFrame:
     UU are distinct users, CNT sums of weight, FAILSUCCESS users with both
     outcomes in any order, RECORD distinct (label, user) pairs.
     """
-    row = _totals_per_user(recover).agg(*_recover_total_columns())
+    return recover_totals_of_users(user_label_stats(recover), prefix)
+
+
+def recover_totals_of_users(per_label: DataFrame, prefix: str) -> DataFrame:
+    """The same totals from ``user_label_stats`` of all RECOVER lines."""
+    row = user_stats(per_label).agg(*_recover_total_columns())
     return drop_zero(metrics_from_row(row, recover_metric_names(prefix)))
 
 

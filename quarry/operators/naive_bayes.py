@@ -1,8 +1,8 @@
 """Multinomial Naive Bayes over hashed character-bigram counts, as DataFrame aggregations.
 
-Training is two small aggregations (rows per class, bigram counts per class
-and bucket), each with map-side partial sums, so it scales with the data and
-never groups raw rows. The fitted model is a ``(label, bucket, log_prior,
+Training is one aggregation (messages per class, and bigrams per class and
+bucket) with map-side partial sums, so it scales with the data and never groups
+raw rows. The fitted model is a ``(label, bucket, log_prior,
 log_likelihood)`` table whose size is ``classes x num_features``, a bound set
 by configuration, not by the data. Scoring inlines that bounded model as
 constant arrays, so it is a narrow projection with no join and no shuffle, and
@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 from quarry.functions import text as TX
 
-# Largest model (classes x buckets) inlined into scoring expressions.
-MAX_MODEL_CELLS = 5_000_000
+# Stands for the message itself among its bigram buckets.
+MESSAGE = -1
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("label", T.DoubleType()),
@@ -78,32 +78,38 @@ def seeded_split(items: DataFrame, key: str, fraction: float, seed: int, bins: i
 
 
 def class_bucket_counts(items: DataFrame, num_features: int, text_col: str = "text") -> DataFrame:
-    """``(label, bucket, tf_cb)``: bigram counts per class and bucket.
+    """``(label, bucket, n)``: bigrams per class and bucket, and messages per class as bucket ``MESSAGE``.
 
-    Bigrams are counted straight into (class, bucket) cells; partial
-    aggregation leaves at most classes x buckets rows per task before the
-    shuffle, however many messages there are.
+    Partial aggregation leaves at most classes x buckets rows per task before
+    the shuffle, however many messages there are.
     """
-    exploded = items.select("label", F.explode(TX.bigram_buckets(F.col(text_col), num_features)).alias("bucket"))
-    return exploded.groupBy("label", "bucket").agg(F.count("*").alias("tf_cb"))
+    buckets = F.array_append(TX.bigram_buckets(F.col(text_col), num_features), F.lit(MESSAGE))
+    return items.select("label", F.explode(buckets).alias("bucket")).groupBy("label", "bucket").agg(F.count("*").alias("n"))
 
 
 def fit(items: DataFrame, num_features: int, text_col: str = "text") -> DataFrame:
-    """The model table: one row per class and bucket ``0..num_features-1``."""
-    classes = items.groupBy("label").agg(F.count("*").alias("n_c"))
-    everything = Window.partitionBy()
-    classes = classes.select("label", "n_c", F.sum("n_c").over(everything).alias("n"),
-                             F.count("*").over(everything).alias("k"))
-    tf = class_bucket_counts(items, num_features, text_col)
-    grid = classes.select("label", "n_c", "n", "k",
-                          F.explode(F.sequence(F.lit(0), F.lit(num_features - 1))).alias("bucket"))
-    cells = grid.join(tf, ["label", "bucket"], "left").fillna(0, subset=["tf_cb"])
-    per_class = Window.partitionBy("label")
-    cells = cells.withColumn("tf_c", F.sum("tf_cb").over(per_class))
+    """The model table: one row per class and bucket ``0..num_features-1``.
+
+    The windows see counts per class and bucket, never messages.
+    """
+    is_class = F.col("bucket") == MESSAGE
+    per_class, everything = Window.partitionBy("label"), Window.partitionBy()
+    counts = class_bucket_counts(items, num_features, text_col).select(
+        "label", "bucket", "n",
+        F.sum(F.when(is_class, F.col("n"))).over(per_class).alias("n_c"),
+        F.coalesce(F.sum(F.when(~is_class, F.col("n"))).over(per_class), F.lit(0)).alias("tf_c"),
+        F.sum(F.when(is_class, F.col("n"))).over(everything).alias("total"),
+        F.count_if(is_class).over(everything).alias("classes"))
+    # Each class adds a zero to every bucket, so buckets that it never uses are there too.
+    zeros = F.transform(F.sequence(F.lit(0), F.lit(num_features - 1)),
+                        lambda b: F.struct(b.alias("bucket"), F.lit(0).cast("bigint").alias("n")))
+    cells = counts.select("label", "n_c", "tf_c", "total", "classes",
+                          F.inline(F.when(is_class, zeros).otherwise(F.array(F.struct("bucket", "n")))))
+    cells = cells.groupBy("label", "bucket", "n_c", "tf_c", "total", "classes").agg(F.sum("n").alias("tf_cb"))
     return cells.select(
         F.col("label").cast("double").alias("label"),
         F.col("bucket").cast("int").alias("bucket"),
-        F.log((F.col("n_c") + 1) / (F.col("n") + F.col("k"))).alias("log_prior"),
+        F.log((F.col("n_c") + 1) / (F.col("total") + F.col("classes"))).alias("log_prior"),
         F.log((F.col("tf_cb") + 1) / (F.col("tf_c") + F.lit(num_features))).alias("log_likelihood"),
     )
 
@@ -120,17 +126,12 @@ class NaiveBayesModel:
     @staticmethod
     def from_table(model: DataFrame) -> NaiveBayesModel:
         """Read a model table (bounded by classes x buckets) into a scoring model."""
-        rows = model.limit(MAX_MODEL_CELLS + 1).collect()
-        if len(rows) > MAX_MODEL_CELLS:
-            raise ValueError("model table is larger than a Naive Bayes model can be")
-        by_label: dict[float, dict] = {}
-        for r in rows:
-            d = by_label.setdefault(r["label"], {"prior": r["log_prior"], "ll": {}})
-            d["ll"][r["bucket"]] = r["log_likelihood"]
-        labels = tuple(sorted(by_label))
-        nf = 1 + max((b for d in by_label.values() for b in d["ll"]), default=-1)
-        lls = tuple(tuple(by_label[c]["ll"].get(b, 0.0) for b in range(nf)) for c in labels)
-        return NaiveBayesModel(labels, tuple(by_label[c]["prior"] for c in labels), lls, nf)
+        cells = F.array_sort(F.collect_list(F.struct("bucket", "log_likelihood")))
+        classes = sorted(model.groupBy("label").agg(
+            F.min("log_prior").alias("prior"), cells["log_likelihood"].alias("likelihoods")).collect())
+        likelihoods = tuple(tuple(r["likelihoods"]) for r in classes)
+        return NaiveBayesModel(tuple(r["label"] for r in classes), tuple(r["prior"] for r in classes), likelihoods,
+                               max(map(len, likelihoods), default=0))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as a ``(label, bucket, log_prior, log_likelihood)`` table."""

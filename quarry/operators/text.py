@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions import text as TX
 
-# Largest stop-word list that is inlined into expressions.
-MAX_STOP_WORDS = 100_000
-
 
 def stop_word_set(stop_lines: DataFrame) -> DataFrame:
     """Distinct stop words: each line split on whitespace, non-empty pieces, case kept."""
@@ -23,19 +20,6 @@ def stop_word_set(stop_lines: DataFrame) -> DataFrame:
     return words.where(F.length("word") > 0).distinct()
 
 
-def stop_word_list(stop_lines: DataFrame, limit: int = MAX_STOP_WORDS) -> list[str]:
-    """The stop-word set as a Python list, for inlining into column expressions.
-
-    A stop list is a small lookup list; its size is checked so a wrong input
-    cannot pull a large table into the driver.
-    """
-    words = stop_word_set(stop_lines)
-    rows = words.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"stop-word list has more than {limit} words")
-    return sorted(r["word"] for r in rows)
-
-
 def tokens(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """One row per word-search token of every line."""
     return lines.select(F.explode(TX.ascii_tokens(F.col(text_col))).alias("token"))
@@ -66,10 +50,26 @@ def word_by_file(lines: DataFrame, word: str) -> DataFrame:
         F.count("*").cast("bigint").alias("lines_with_word"))
 
 
-def content_word_counts(lines: DataFrame, stop_words: list[str], text_col: str = "value") -> DataFrame:
-    """Occurrences of each content word over all lines."""
-    words = lines.select(F.explode(TX.content_words(F.col(text_col), stop_words)).alias("word"))
-    return words.groupBy("word").agg(F.count("*").cast("bigint").alias("n"))
+def content_word_counts(lines: DataFrame, stop_words: DataFrame, text_col: str = "value") -> DataFrame:
+    """Occurrences of each content word over all lines, without those in ``stop_words`` (word).
+
+    Words are counted as written first, so the stop list, however long, meets one row per distinct word.
+    """
+    words = lines.select(F.explode(TX.long_words(F.col(text_col))).alias("word"))
+    written = words.groupBy("word").agg(F.count("*").alias("n")).join(stop_words, "word", "left_anti")
+    return written.groupBy(F.lower("word").alias("word")).agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def content_words_of(items: DataFrame, key: str, text_col: str, stop_words: DataFrame) -> DataFrame:
+    """``(key, tokens)``: the content words of each item in order, an empty list when none is left.
+
+    ``key`` is unique. ``stop_words`` (word) is joined, so it may have any length.
+    """
+    words = items.select(key, F.posexplode_outer(TX.long_words(F.col(text_col))).alias("pos", "word"))
+    stop = stop_words.select(F.col("word").alias("stop"))
+    kept = F.when(F.col("word").isNotNull() & F.col("stop").isNull(), F.struct("pos", F.lower("word").alias("word")))
+    lists = words.join(stop, F.col("word") == F.col("stop"), "left").groupBy(key).agg(F.collect_list(kept).alias("kept"))
+    return lists.select(key, F.array_sort("kept")["word"].alias("tokens"))
 
 
 def top_k(counts: DataFrame, k: int, value_col: str, key_col: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """LIBSVM measurement vectors: parsing, column statistics, matrix layouts, logistic regression.
 
-Vectors stay sparse (``indices``, ``values`` arrays) through parsing and
-statistics; only the model input is densified, to the width set by the largest
-index present.
+Vectors stay sparse through parsing, statistics and training; only the row
+matrix writes out its zeros, to the width set by the largest index present.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.servicelog import strip_ws
 from quarry.session import checkpoint_root
@@ -75,12 +76,13 @@ def shape(points: DataFrame) -> DataFrame:
                       F.coalesce(F.max(F.array_max("indices")) + 1, F.lit(0)).cast("bigint").alias("n_cols"))
 
 
-def dense(indices: Column, values: Column, width: int) -> Column:
-    """Dense array of ``width`` values, 0.0 where the sparse vector has no entry."""
-    m = F.map_from_arrays(indices, values)
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                       lambda j: F.coalesce(F.element_at(m, j), F.lit(0.0))) if width > 0 \
-        else F.array().cast("array<double>")
+def sparse_vector(indices: Column, values: Column, width: int) -> Column:
+    """An ML vector of ``width`` columns that stores only the listed entries.
+
+    No built-in function makes sparse vectors from arrays, but the JSON reader fills any column type.
+    """
+    parts = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(parts.alias("v"))), T.StructType([T.StructField("v", VectorUDT())]))["v"]
 
 
 def entries(points: DataFrame) -> DataFrame:
@@ -89,46 +91,29 @@ def entries(points: DataFrame) -> DataFrame:
     return points.select("*", F.inline(z)).drop("indices", "values")
 
 
-def _empty_column(j: Column) -> Column:
-    """Statistics of a column with no listed entries (all of its values are implicit zeros)."""
-    return F.struct(j.alias("j"), F.lit(0).cast("bigint").alias("c"), F.lit(0.0).alias("s"),
-                    F.lit(None).cast("double").alias("mx"), F.lit(0.0).alias("m2"))
-
-
 def column_stats(points: DataFrame) -> DataFrame:
     """Per column ``j``: count of vectors, max, mean and sample variance; omitted entries are 0.0.
 
-    One scan: every vector contributes its listed entries plus one marker row
-    (``j = -1``) that counts vectors. Per column Spark aggregates the listed
-    count, sum, max and central second moment (``var_samp``, computed stably);
-    the implicit zeros are then merged in with the pairwise variance formula,
-    so the data are never densified. Columns no vector lists come from the
-    marker row, and the result has one row per column, bounded by the width.
+    Per column Spark aggregates the listed count, sum, max and central second
+    moment (``var_samp``, computed stably); the implicit zeros are then merged in
+    with the pairwise variance formula, so the data are never densified. The
+    column numbers up to the width are a distributed range, so columns that no
+    vector lists appear too, however wide the vectors are.
     """
-    marker = F.array(F.struct(F.lit(-1).alias("j"), F.lit(None).cast("double").alias("v")))
-    listed = F.arrays_zip(F.col("indices").alias("j"), F.col("values").alias("v"))
-    e = points.select(F.inline(F.concat(marker, listed)))
-    per_col = e.groupBy("j").agg(
+    size = shape(points).first()
+    listed = entries(points.select("indices", "values")).groupBy("j").agg(
         F.count("*").alias("c"), F.sum("v").alias("s"), F.max("v").alias("mx"),
         F.coalesce(F.var_samp("v") * (F.count("v") - 1), F.lit(0.0)).alias("m2"))
-    everything = Window.partitionBy()
-    per_col = per_col.select(
-        "*", F.max(F.when(F.col("j") == -1, F.col("c"))).over(everything).alias("n_vec"),
-        (F.max("j").over(everything) + 1).alias("width"))
-    real = F.struct(F.col("j"), F.col("c"), F.col("s"), F.col("mx"), F.col("m2"))
-    rows = F.when(F.col("j") == -1, F.transform(F.sequence(F.lit(0), F.col("width") - 1), _empty_column)) \
-        .otherwise(F.array(real))
-    g = (per_col.where(F.col("width") > 0).select("n_vec", F.inline(rows))
-         .groupBy("j", "n_vec").agg(F.sum("c").alias("c"), F.sum("s").alias("s"), F.max("mx").alias("mx"),
-                                    F.sum("m2").alias("m2")))
-    n = F.col("n_vec").cast("double")
+    columns = points.sparkSession.range(size["n_cols"]).select(F.col("id").cast("int").alias("j"))
+    g = columns.join(listed, "j", "left").fillna(0, subset=["c", "s", "m2"])
+    n = F.lit(float(size["n_rows"]))
     c = F.col("c").cast("double")
     mean_listed = F.when(c > 0, F.col("s") / c).otherwise(F.lit(0.0))
     m2 = F.col("m2") + mean_listed * mean_listed * c * (n - c) / n
     mx = F.when(c < n, F.greatest(F.coalesce(F.col("mx"), F.lit(0.0)), F.lit(0.0))).otherwise(F.col("mx"))
     return g.select(
-        F.col("j").cast("int").alias("j"),
-        F.col("n_vec").cast("bigint").alias("count"),
+        "j",
+        F.lit(size["n_rows"]).cast("bigint").alias("count"),
         mx.alias("max"),
         (F.col("s") / n).alias("mean"),
         F.when(n > 1, m2 / (n - 1)).alias("variance"),
@@ -164,7 +149,7 @@ def with_row_ids(points: DataFrame, order: list[str]) -> DataFrame:
 def indexed_rows(points: DataFrame, width: int) -> DataFrame:
     """``(row_id, features)`` dense rows in (file_name, line_no) order."""
     ided = with_row_ids(points, ["file_name", "line_no"])
-    return ided.select("row_id", dense(F.col("indices"), F.col("values"), width).alias("features"))
+    return ided.select("row_id", vector_to_array(sparse_vector(F.col("indices"), F.col("values"), width)).alias("features"))
 
 
 def coordinate_entries(points: DataFrame) -> DataFrame:
@@ -175,8 +160,8 @@ def coordinate_entries(points: DataFrame) -> DataFrame:
 
 
 def to_training_frame(points: DataFrame, width: int) -> DataFrame:
-    """``label, features`` with dense ML vectors."""
-    return points.select("*", array_to_vector(dense(F.col("indices"), F.col("values"), width)).alias("features"))
+    """``label, features`` with sparse ML vectors."""
+    return points.select("*", sparse_vector(F.col("indices"), F.col("values"), width).alias("features"))
 
 
 def fit_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-6) -> LogisticRegressionModel:

@@ -45,10 +45,6 @@ def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.stop_word_set(read_table(spark, data_dir, "stop_words"))
 
 
-def _stop_list(spark: SparkSession, data_dir: str) -> list[str]:
-    return T.stop_word_list(read_table(spark, data_dir, "stop_words"))
-
-
 def _labelled_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct item id (repeated rows are identical copies)."""
     return read_table(spark, data_dir, "labelled_messages").dropDuplicates(["item_id"])
@@ -56,15 +52,13 @@ def _labelled_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per labelled message, its content words in order."""
-    stop = _stop_list(spark, data_dir)
     items = _labelled_items(spark, data_dir)
-    return items.select("item_id", TX.content_words(F.col("sentiment_text"), stop).alias("tokens"))
+    return T.content_words_of(items, "item_id", "sentiment_text", stop_word_set(spark, data_dir))
 
 
 def top_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent content words of the prose corpus."""
-    stop = _stop_list(spark, data_dir)
-    counts = T.content_word_counts(read_table(spark, data_dir, "prose_lines"), stop)
+    counts = T.content_word_counts(read_table(spark, data_dir, "prose_lines"), stop_word_set(spark, data_dir))
     return T.top_k(counts, 20, "n", "word").select("rank", "word", "n")
 
 

@@ -19,6 +19,7 @@ from quarry.sources.tables import SCHEMAS
 from quarry.session import table_path
 
 SNAPSHOT_PREFIX = "batch="
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -61,7 +62,11 @@ def drop_duplicate_keys(stream: DataFrame, keys: list[str], spread: int = 64) ->
 
 
 def apply_trigger(writer, trigger: dict | None):
-    """``trigger`` is passed to ``DataStreamWriter.trigger``; default processes what is available."""
+    """``trigger`` is passed to ``DataStreamWriter.trigger``; default processes what is available.
+
+    State that grows with the stream goes to disk on the executors instead of their heap.
+    """
+    SparkSession.active().conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 

@@ -5,8 +5,7 @@ The filter is stateless. De-duplication keeps every seen message id in
 checkpointed state with no watermark, because a copy may arrive at any time
 and must never be emitted twice; it runs in two passes so that a message
 redelivered very many times is not funnelled into a single task. Per-minute
-counts add first-seen messages and first-seen (minute, author) pairs to
-running sums per minute, so late messages still land in their own minute.
+counts add first-seen messages and authors to their own minute, however late.
 """
 
 from __future__ import annotations
@@ -119,19 +118,16 @@ def start_minute_counts_stream(messages: DataFrame, keywords: Sequence[str], lan
                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Distinct matching messages and authors per posting minute, no lateness cut-off.
 
-    Each message id counts once (first seen) towards its minute, and each
-    (minute, author) pair counts once towards that minute's authors; the
-    state is those seen keys plus one running pair of sums per minute.
+    Each match gives its minute two keys, the message and the author, and each
+    key counts once; the state is the seen keys and one pair of counts per minute.
     """
-    matching = C.drop_duplicate_keys(M.english_keyword_messages(messages, keywords, lang), ["msg_id"])
-    minute = minute_of(F.col("created_at"))
-    per_message = matching.select(minute.alias("minute"), "author_id")
-    new_messages = per_message.select("minute", F.lit(1).cast("bigint").alias("messages"),
-                                      F.lit(0).cast("bigint").alias("authors"))
-    new_authors = C.drop_duplicate_keys(per_message, ["minute", "author_id"]).select(
-        "minute", F.lit(0).cast("bigint").alias("messages"), F.lit(1).cast("bigint").alias("authors"))
-    counts = new_messages.unionByName(new_authors).groupBy("minute").agg(
-        F.sum("messages").cast("bigint").alias("messages"), F.sum("authors").cast("bigint").alias("authors"))
+    matching = M.english_keyword_messages(messages, keywords, lang)
+    keys = F.array(F.struct(F.lit("message").alias("kind"), F.col("msg_id").alias("id")),
+                   F.struct(F.lit("author").alias("kind"), F.col("author_id").alias("id")))
+    seen = C.drop_duplicate_keys(matching.select(minute_of(F.col("created_at")).alias("minute"), F.inline(keys)),
+                                 ["minute", "kind", "id"])
+    counts = seen.groupBy("minute").agg(*[F.count(F.when(F.col("kind") == kind, F.col("id"))).alias(f"{kind}s")
+                                          for kind in ("message", "author")])
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(C.snapshot_writer(out_dir)))
     return C.apply_trigger(writer, trigger).start()
@@ -151,9 +147,8 @@ def start_sentiment_stream(messages: DataFrame, model: NB.NaiveBayesModel, keywo
                            out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Score each distinct matching message with a loaded Naive Bayes model (loaded once, inlined)."""
     matching = C.drop_duplicate_keys(M.english_keyword_messages(messages, keywords, lang), ["msg_id"])
-    pred = model.predict(F.col("text"))
-    scored = matching.select("msg_id", pred.alias("prediction"),
-                             NB.sentiment_word(pred).alias("sentiment"))
+    scored = matching.select("msg_id", model.predict(F.col("text")).alias("prediction"))
+    scored = scored.withColumn("sentiment", NB.sentiment_word(F.col("prediction")))
     writer = (scored.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", out_dir))
     return C.apply_trigger(writer, trigger).start()

@@ -1,10 +1,9 @@
 """Streaming service-log jobs: live RECOVER totals and hourly RECOVER counts.
 
-Both keep their state in the checkpoint (Spark's state store) and publish
-the full current result after each batch as a snapshot. Neither uses a
-watermark: lines may arrive days late and must still count. The totals keep
-the first-seen facts behind each distinct count plus one running sum per
-metric; the hourly counts keep one row per hour.
+Both keep their state with the checkpoint and publish the full current result
+after each batch as a snapshot. Neither uses a watermark: lines may arrive days
+late and must still count. The totals keep one row per batch, user and label;
+the hourly counts keep one row per hour.
 """
 
 from __future__ import annotations
@@ -32,72 +31,26 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-# Distinct-count metrics as (name, key level, condition): "user" facts are keyed by user,
-# "pair" facts by (label, user).
-FIRST_SEEN_FACTS = [
-    ("UU", "user", None), ("SUCCESS.UU", "user", "ok"), ("FAILURE.UU", "user", "fail"),
-    ("PCFAILURE.UU", "user", "pc"), ("RECORD.CNT", "pair", None), ("RECORD.SUCCESS.UU", "pair", "ok"),
-    ("RECORD.FAILURE.UU", "pair", "fail"),
-]
-# Weighted-count metrics as (name, condition).
-WEIGHT_SUMS = [("CNT", None), ("SUCCESS.CNT", "ok"), ("FAILURE.CNT", "fail"), ("PCFAILURE.CNT", "pc")]
-
-
-def _conditions():
-    ok = F.col("is_success")
-    return {None: F.lit(True), "ok": ok, "fail": ~ok, "pc": F.col("is_pc_failure")}
-
-
-def recover_counter_updates(recover: DataFrame) -> DataFrame:
-    """``(metric, delta)`` rows whose running sums are the RECOVER totals.
-
-    Distinct counts come from first occurrences: each line yields its
-    (metric, user) or (metric, label, user) facts, de-duplicated across the
-    whole stream, each worth 1. Weighted counts add the line's weight. Users
-    with both outcomes follow as SUCCESS.UU + FAILURE.UU - UU, since every
-    RECOVER line is either a success or a failure.
-    """
-    cond = _conditions()
-    facts = recover.select(F.explode(F.array(*[
-        F.when(cond[c], F.struct(F.lit(m).alias("metric"), F.col("user_id").alias("user_id"),
-                                 (F.col("label") if level == "pair" else F.lit(None).cast("string")).alias("label")))
-        for m, level, c in FIRST_SEEN_FACTS])).alias("f")).where(F.col("f").isNotNull()).select("f.*")
-    first_seen = C.drop_duplicate_keys(facts, ["metric", "user_id", "label"]).select(
-        "metric", F.lit(1).cast("bigint").alias("delta"))
-    weights = recover.select(F.explode(F.array(*[
-        F.when(cond[c], F.struct(F.lit(m).alias("metric"), F.col("weight").cast("bigint").alias("delta")))
-        for m, c in WEIGHT_SUMS])).alias("w")).where(F.col("w").isNotNull()).select("w.*")
-    return first_seen.unionByName(weights)
-
-
-def totals_from_counters(counters: DataFrame, prefix: str) -> DataFrame:
-    """The twelve RECOVER totals from the running counters; zeros absent."""
-    c = {m: F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("value"))), F.lit(0))
-         for m, _, _ in FIRST_SEEN_FACTS}
-    c.update({m: F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("value"))), F.lit(0)) for m, _ in WEIGHT_SUMS})
-    c["FAILSUCCESS.UU"] = c["SUCCESS.UU"] + c["FAILURE.UU"] - c["UU"]
-    order = ["UU", "CNT", "SUCCESS.UU", "SUCCESS.CNT", "FAILURE.UU", "FAILURE.CNT", "PCFAILURE.UU",
-             "PCFAILURE.CNT", "FAILSUCCESS.UU", "RECORD.CNT", "RECORD.SUCCESS.UU", "RECORD.FAILURE.UU"]
-    row = counters.agg(*[c[m].cast("bigint").alias(m.replace(".", "_")) for m in order])
-    names = {m.replace(".", "_"): f"{prefix}.RECOVER.{m}" for m in order}
-    return K.drop_zero(K.metrics_from_row(row, names))
-
-
 def start_recover_totals_stream(lines: DataFrame, settings: JobSettings, out_dir: str,
                                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the live RECOVER totals over a stream of request-log lines.
 
-    State is the set of first-seen facts (per metric: users, or label and user
-    pairs) and one running sum per metric, so each micro-batch touches only
-    its own keys and emits a dozen counters; the twelve totals are written as
-    a snapshot under ``out_dir`` after every batch.
+    Each batch is folded to one row per (user, label) and stored beside the
+    checkpoint under its batch id; the totals over all stored rows are written as
+    a snapshot under ``out_dir``. A replayed batch overwrites its own two folders,
+    so no line counts twice, and every line is read once.
     """
     recover = K.recover_lines(SL.parse_service_log(lines), settings.label_marker, settings.error_code)
-    counters = recover_counter_updates(recover).groupBy("metric").agg(F.sum("delta").alias("value"))
-    sink = C.snapshot_writer(out_dir, lambda b: totals_from_counters(b, settings.metric_prefix))
-    writer = (counters.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(sink))
-    return C.apply_trigger(writer, trigger).start()
+    users = f"{checkpoint}/users"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        stats = K.user_label_stats(batch)
+        stats.write.mode("overwrite").parquet(f"{users}/{C.SNAPSHOT_PREFIX}{batch_id:012d}")
+        stored = batch.sparkSession.read.schema(stats.schema).parquet(users)
+        totals = K.recover_totals_of_users(K.merged_user_label_stats(stored), settings.metric_prefix)
+        C.snapshot_writer(out_dir)(totals, batch_id)
+
+    return C.apply_trigger(recover.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), trigger).start()
 
 
 def recover_kpi_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

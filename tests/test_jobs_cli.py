@@ -133,3 +133,30 @@ def test_stream_jobs_resume_from_their_checkpoints(spark, small_dir, tmp_dir, ca
     assert main(["exception-counts-stream", "--source", f"{small_dir}/server_log.parquet",
                  "--settings", f"{small_dir}/job_settings.parquet", "--output", f"{tmp_dir}/ex",
                  "--checkpoint", f"{tmp_dir}/excp", "--available-now"]) == 0
+
+
+def test_scoring_with_saved_models(spark, small_dir, tmp_dir, capsys):
+    settings = ["--settings", f"{small_dir}/job_settings.parquet"]
+    messages = f"{small_dir}/message_stream.parquet"
+    assert main(["sentiment-training", "--labelled", f"{small_dir}/labelled_messages.parquet", *settings,
+                 "--output", f"{tmp_dir}/s"]) == 0
+    model = ["--model", f"{tmp_dir}/s/model"]
+    assert main(["sentiment-scoring", "--messages", messages, *model, "--output", f"{tmp_dir}/all"]) == 0
+    assert _last_json(capsys)["scored"] == spark.read.parquet(messages).count()
+    assert main(["sentiment-stream", "--source", messages, *settings, *model, "--output", f"{tmp_dir}/live",
+                 "--checkpoint", f"{tmp_dir}/cp", "--available-now", "--max-files", "1"]) == 0
+    live = spark.read.parquet(f"{tmp_dir}/live")
+    assert live.count() > 0 and live.exceptAll(spark.read.parquet(f"{tmp_dir}/all").distinct()).count() == 0
+
+    points = ["--points", f"{small_dir}/libsvm_points.parquet"]
+    assert main(["logistic-training", *points, "--model-output", f"{tmp_dir}/m"]) == 0
+    trained = _last_json(capsys)["n_train"]
+    assert main(["vector-scoring", *points, "--model", f"{tmp_dir}/m", "--output", f"{tmp_dir}/v"]) == 0
+    assert _last_json(capsys)["scored"] == trained
+
+
+def test_message_preview_job(spark, small_dir, tmp_dir, capsys):
+    assert main(["message-preview", "--messages", f"{small_dir}/message_stream.parquet", "--settings",
+                 f"{small_dir}/job_settings.parquet", "--checkpoint", f"{tmp_dir}/cp", "--available-now"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[0] == "-- batch 0" and len(lines) > 2

@@ -98,6 +98,12 @@ def test_column_stats_and_matrices(spark):
     assert entries == [(0, 0, 2.0), (1, 2, 4.0), (2, 0, 6.0), (2, 2, 1.0)]
 
 
+def test_very_wide_vectors_have_column_stats(spark):
+    stats = V.column_stats(V.parse_libsvm(_libsvm(spark, ["0 1:2", "1 30000000:4"])))
+    top = stats.orderBy(stats["max"].desc(), "j").limit(3).collect()
+    assert [(r["j"], r["max"], r["mean"]) for r in top] == [(29_999_999, 4.0, 2.0), (0, 2.0, 1.0), (1, 0.0, 0.0)]
+
+
 def test_row_ids_follow_order_whatever_the_partitioning(spark):
     lines = spark.range(2000).selectExpr("concat('m', CAST(id % 7 AS STRING)) AS file_name", "id AS line_no",
                                          "concat('1 1:', CAST(id AS STRING)) AS value")

@@ -27,12 +27,14 @@ def test_word_search_tokens(spark):
 
 def test_stop_word_set_and_content_words(spark):
     stop = spark.createDataFrame([("the",), ("shall may",), ("upon ",), ("the",)], "term string")
-    words = sorted(r["word"] for r in T.stop_word_set(stop).collect())
-    assert words == ["may", "shall", "the", "upon"]
-    df = one_col(spark, ["The the über naïve  it's a Shall shall 東京タワー", None])
-    got = [r["w"] for r in df.select(TX.content_words(F.col("value"), words).alias("w")).collect()]
-    assert got[0] == ["the", "über", "naïve", "shall", "東京タワー"]
-    assert got[1] == []
+    words = T.stop_word_set(stop)
+    assert sorted(r["word"] for r in words.collect()) == ["may", "shall", "the", "upon"]
+    df = spark.createDataFrame([(1, "The the über naïve  it's a Shall shall 東京タワー"), (2, None), (3, "the"), (None, "river")],
+                               "id int, value string")
+    got = {r["id"]: r["tokens"] for r in T.content_words_of(df, "id", "value", words).collect()}
+    assert got == {1: ["the", "über", "naïve", "shall", "東京タワー"], 2: [], 3: [], None: ["river"]}
+    counts = {r["word"]: r["n"] for r in T.content_word_counts(df, words).collect()}
+    assert counts == {"the": 1, "über": 1, "naïve": 1, "shall": 1, "東京タワー": 1, "river": 1}
 
 
 def test_char_bigrams(spark):
