@@ -2,14 +2,23 @@
 
 Common words stand everywhere in running text but rarely in menus and tables, and the content words
 after them are what a copy keeps. The set of all such chains is the fingerprint; two fingerprints
-are as alike as their sets overlap. Everything is a column expression.
+are as alike as their sets overlap.
+
+Similar documents are found without comparing all pairs. Sets whose sizes differ too much cannot be
+similar, so each set only meets those of its own and the neighbouring range of sizes. There it meets
+the sets with which it shares one of its rarest signatures. Everything is built-in Spark functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.components import component_roots
+from quarry.llm.work import stored
+
 #: Common function words of English, German, French and Spanish.
 ANCHORS = (
     "a an and are as at be been but by can for from had has have he her his i if in is it its more no not of on one or "
@@ -63,3 +72,64 @@ def likeness(a: Column, b: Column) -> Column:
     """Jaccard overlap of two signature sets, from 0 to 1; two empty sets are equal."""
     shared = F.size(F.array_intersect(a, b))
     return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
+
+
+def _rare_signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """id, n and signature: the rarest signatures of each set, one of which every similar set shares.
+
+    Similar sets share at least ``threshold`` of the n signatures of either, so the first
+    n - ceil(threshold * n) + 1 in any common order cannot all be missing. Signatures of one set
+    alone are dropped afterwards.
+    """
+    uses = sets.select("id", "n", F.explode("signatures").alias("signature"))
+    counts = uses.groupBy("signature").agg(F.count("*").alias("uses"))
+    needed = (F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1).cast("int")
+    ranked = uses.join(counts, "signature").groupBy("id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("uses", "signature"))).alias("ranked"))
+    return ranked.select("id", "n", F.inline(F.slice("ranked", F.lit(1), needed))).where("uses > 1").drop("uses")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Those of the distinct ``pairs`` (high, low) whose sets overlap by ``threshold``."""
+    high, low = (sets.select(F.col("id").alias(c), F.col("signatures").alias(f"{c}_set")) for c in ("high", "low"))
+    return pairs.join(high, "high").join(low, "low").where(
+        likeness(F.col("high_set"), F.col("low_set")) >= threshold - 1e-9).select("high", "low")
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.greatest(a, b).alias("high"), F.least(a, b).alias("low")]
+
+
+def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """doc_id and class_id of each of ``docs`` (doc_id, text).
+
+    Documents link when at least ``threshold`` of their signatures overlap; class_id is the smallest
+    doc_id that links lead to, its own included. Texts with equal signatures are compared once, those
+    without words (null, empty) among them. Documents without an id are in no class (null).
+
+    Sets that share a rare signature are first compared with one of them, the hub. Only a set that is
+    not similar to its hub meets the others, so a group of many near copies costs one comparison each
+    and still no link between classes is lost.
+    """
+    signed = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), spot_signatures(F.col("text")).alias("signatures")),
+                    "signatures")
+    sets = stored(signed.where("doc_id IS NOT NULL").groupBy("signatures").agg(F.min("doc_id").alias("id"))
+                  .withColumn("n", F.size("signatures")), "signature-sets")
+    # Similar sets lie in the same range of sizes or in neighbouring ones, so each is entered in two.
+    size_range = F.floor(F.log("n") / -math.log(threshold) + 1e-9) if threshold < 1 else F.col("n")
+    entered = stored(_rare_signatures(sets, threshold).select(
+        "id", "n", "signature", F.explode(F.array(size_range, size_range + 1)).alias("sizes")), "rare-signatures")
+    place = ["signature", "sizes"]
+    hubs = entered.groupBy(place).agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
+    met = entered.join(hubs, place)
+    to_hub = stored(_similar(met.where("id > hub").select(*_pair("id", "hub")).distinct(), sets, threshold), "hub-links")
+    linked = to_hub.select(F.col("high").alias("id"), F.col("low").alias("hub"))
+    loose = met.where("id > hub").join(linked, ["id", "hub"], "left_anti")
+    others = loose.select(*place, F.col("id").alias("other"), F.col("n").alias("other_n")).join(met.where("id > hub"), place)
+    alike = F.least("n", "other_n") >= threshold * F.greatest("n", "other_n") - 1e-9
+    rest = _similar(others.where((F.col("id") != F.col("other")) & alike).select(*_pair("id", "other")).distinct(), sets, threshold)
+    roots = component_roots(to_hub.unionByName(rest))
+    classes = sets.join(roots, F.col("id") == F.col("node"), "left").select(
+        "signatures", F.coalesce("root", "id").alias("class_id"))
+    return signed.join(classes, "signatures", "left").select(
+        "doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))

@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.digest_index import PerfectHash, build_index, exact_duplicates, text_digests
@@ -19,7 +20,7 @@ from quarry.llm.page_text import extract_main_text, page_blocks
 from quarry.llm.sequence_packing import pack_documents, packing_plan
 from quarry.llm.simhash import near_duplicates, run_links
 from quarry.llm.source_mixing import mix_sources
-from quarry.llm.spotsigs import fingerprint, likeness, spot_signatures
+from quarry.llm.spotsigs import fingerprint, likeness, similar_documents, spot_signatures
 from quarry.llm.token_store import EliasFano, read_token_store, write_token_store
 from quarry.llm.toxicity import ToxicityModel
 
@@ -198,6 +199,35 @@ def test_spot_signatures(docs):
     assert by_text["x"] != by_text[LONG] and by_text["x"] != {""}
 
 
+def test_similar_documents(spark, docs, nothing):
+    # Made-up texts in families of edited copies, with a passage that all of them share.
+    rng = np.random.default_rng(5)
+    vocabulary = [f"w{i}" for i in range(300)] + ["the", "of", "and", "to"] * 40
+    passage = list(rng.choice(vocabulary, 40))
+    texts = []
+    for _ in range(12):
+        words = list(rng.choice(vocabulary, int(rng.integers(30, 300)))) + passage
+        for _ in range(12):
+            copy = words.copy()
+            for at in rng.integers(0, len(copy), int(rng.integers(0, 9))):
+                copy[at] = str(rng.choice(vocabulary))
+            texts.append((len(texts), " ".join(copy)))
+    made_up = spark.createDataFrame(texts, "doc_id long, text string")
+    for table in (made_up, docs):
+        known = table.where("doc_id IS NOT NULL").select("doc_id", spot_signatures(F.col("text")).alias("s")).orderBy("doc_id").collect()
+        ids, sets = [r["doc_id"] for r in known], [set(r["s"]) for r in known]
+        group = ids.copy()
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if (not a and not b or len(a & b) >= 0.8 * len(a | b) > 0) and group[i] != group[j]:
+                    old, new = max(group[i], group[j]), min(group[i], group[j])
+                    group = [new if g == old else g for g in group]
+        got = similar_documents(table).collect()
+        assert sorted(tuple(r) for r in got if r["doc_id"] is not None) == sorted(zip(ids, group, strict=True))
+        assert len(got) == table.count() and len(set(group)) < len(group)
+    assert similar_documents(nothing).count() == 0
+
+
 def test_languages(spark, docs, nothing):
     known = spark.createDataFrame([("en", "the house and the garden with all the people"), ("de", "das haus und der garten mit allen leuten")], "lang string, text string")
     models = build_models(count_grams(known))
