@@ -30,6 +30,7 @@ ANCHORS = (
     "o para pero por que se sin son su sus un una y ya").split()
 CHAIN = 2
 REACH = 12
+COUNTERS = 1 << 16
 
 
 def spot_signatures(text: Column) -> Column:
@@ -78,15 +79,18 @@ def _rare_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     """id, n and signature: the rarest signatures of each set, one of which every similar set shares.
 
     Similar sets share at least ``threshold`` of the n signatures of either, so the first
-    n - ceil(threshold * n) + 1 in any common order cannot all be missing. Signatures of one set
-    alone are dropped afterwards.
+    n - ceil(threshold * n) + 1 in any common order cannot all be missing. The order is by uses, counted
+    in ``COUNTERS`` shared counters: common signatures stand out there, and the counters fit every task.
     """
-    uses = sets.select("id", "n", F.explode("signatures").alias("signature"))
-    counts = uses.groupBy("signature").agg(F.count("*").alias("uses"))
+    def counter(signature: Column) -> Column:
+        return signature % COUNTERS
+
+    uses = dict(sets.select(F.explode("signatures").alias("s")).groupBy(counter(F.col("s"))).count().collect())
+    counts = F.split(F.lit(",".join(str(uses.get(i, 0)) for i in range(COUNTERS))), ",").cast("array<bigint>")
+    ranked = F.array_sort(F.transform("signatures", lambda s: F.struct(
+        F.get(counts, counter(s).cast("int")).alias("uses"), s.alias("signature"))))
     needed = (F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1).cast("int")
-    ranked = uses.join(counts, "signature").groupBy("id", "n").agg(
-        F.array_sort(F.collect_list(F.struct("uses", "signature"))).alias("ranked"))
-    return ranked.select("id", "n", F.inline(F.slice("ranked", F.lit(1), needed))).where("uses > 1").drop("uses")
+    return sets.where("n > 0").select("id", "n", F.inline(F.slice(ranked, F.lit(1), needed))).drop("uses")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
