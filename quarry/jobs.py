@@ -92,6 +92,24 @@ def _word_search(spark, a) -> dict:
     return {"word": row["word"], "occurrences": row["occurrences"]}
 
 
+def _word_index(spark, a) -> dict:
+    from quarry.operators.text import write_word_index
+
+    write_word_index(read_lines(spark, a.lines, a.input_format), a.output)
+    return {"index": a.output}
+
+
+def _word_lookup(spark, a) -> dict:
+    """Print the files and lines that hold a word, from a written index."""
+    from quarry.operators.text import look_up
+
+    files = 0
+    for row in look_up(spark.read.parquet(a.index), a.word).orderBy("file_name").toLocalIterator():
+        print(row["file_name"], row["occurrences"], *row["lines"])
+        files += 1
+    return {"word": a.word, "files": files}
+
+
 def _sentiment_training(spark, a) -> dict:
     from quarry.plans.sentiment import run_sentiment_training
     from quarry.sources.tables import LABELLED_SCHEMA, read_labelled_csv
@@ -105,15 +123,11 @@ def _sentiment_training(spark, a) -> dict:
 
 def _sentiment_scoring(spark, a) -> dict:
     """Score messages (msg_id, text) with a saved model."""
-    from pyspark.sql import functions as F
-
-    from quarry.operators import naive_bayes as NB
+    from quarry.plans.sentiment import score_messages
     from quarry.sources.tables import MESSAGE_SCHEMA
 
-    model = NB.NaiveBayesModel.from_table(NB.load_model(spark, a.model))
-    scored = spark.read.schema(MESSAGE_SCHEMA).parquet(a.messages).select(
-        "msg_id", model.predict(F.col("text")).alias("prediction"))
-    scored.withColumn("sentiment", NB.sentiment_word(F.col("prediction"))).write.mode("overwrite").parquet(a.output)
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(a.messages)
+    score_messages(spark, messages, a.model).write.mode("overwrite").parquet(a.output)
     return {"scored": spark.read.parquet(a.output).count(), "output": a.output}
 
 
@@ -145,18 +159,13 @@ def _logistic_training(spark, a) -> dict:
 
 
 def _vector_scoring(spark, a) -> dict:
-    """Score vectors with a saved logistic model; columns that it does not know have no weight."""
+    """Score vectors, lines of index:value pairs without a label, with a saved logistic model."""
     from pyspark.ml.classification import LogisticRegressionModel
-    from pyspark.sql import functions as F
 
     from quarry.operators import vectors as V
 
-    model = LogisticRegressionModel.load(a.model)
-    known = F.filter(F.arrays_zip("indices", "values"), lambda e: e["indices"] < model.numFeatures)
-    points = V.parse_libsvm(read_lines(spark, a.points, a.input_format)).withColumn("known", known)
-    points = points.withColumn("indices", F.col("known.indices")).withColumn("values", F.col("known.values"))
-    V.logistic_scores(model, V.to_training_frame(points, model.numFeatures)).select(
-        "file_name", "line_no", "prediction", "probability").write.mode("overwrite").parquet(a.output)
+    points = V.parse_unlabelled(read_lines(spark, a.points, a.input_format))
+    V.score_points(LogisticRegressionModel.load(a.model), points).write.mode("overwrite").parquet(a.output)
     return {"scored": spark.read.parquet(a.output).count(), "output": a.output}
 
 
@@ -240,16 +249,19 @@ def _minute_starter(source, s, out, cp, trigger):
     return start_minute_counts_stream(source, s.track_keywords, s.stream_lang, out, cp, trigger)
 
 
-def _sentiment_stream(spark, a) -> dict:
-    """Score matching messages as they arrive, with a saved model."""
-    from quarry.operators import naive_bayes as NB
-    from quarry.streaming.messages import start_sentiment_stream
+def _saved_model_stream(start_name: str):
+    """A job over matching messages as they arrive, with a saved sentiment model."""
+    def run(spark, a) -> dict:
+        from quarry.operators import naive_bayes as NB
+        from quarry.streaming import messages
 
-    model = NB.NaiveBayesModel.from_table(NB.load_model(spark, a.model))
+        model = NB.NaiveBayesModel.from_table(NB.load_model(spark, a.model))
 
-    def starter(source, s, out, cp, trigger):
-        return start_sentiment_stream(source, model, s.track_keywords, s.stream_lang, out, cp, trigger)
-    return _stream_job(starter, "message_stream")(spark, a)
+        def starter(source, s, out, cp, trigger):
+            start = getattr(messages, start_name)
+            return start(source, model, s.track_keywords, s.stream_lang, out, cp, trigger)
+        return _stream_job(starter, "message_stream")(spark, a)
+    return run
 
 
 STREAM_JOBS = {
@@ -271,6 +283,8 @@ JOBS = {
                                                ("--categories", False), ("--count-report", False)]),
     "exception-counts": (_exception_counts, [("--records", True), ("--output", True)]),
     "word-search": (_word_search, [("--lines", True), ("--output", True), ("--word", False), ("--settings", False)]),
+    "word-index": (_word_index, [("--lines", True), ("--output", True)]),
+    "word-lookup": (_word_lookup, [("--index", True), ("--word", True)]),
     "sentiment-training": (_sentiment_training, [("--labelled", True), ("--settings", True), ("--output", True)]),
     "sentiment-scoring": (_sentiment_scoring, [("--messages", True), ("--model", True), ("--output", True)]),
     "vector-stats": (_vector_stats, [("--points", True), ("--output", True)]),
@@ -280,8 +294,10 @@ JOBS = {
     **{name: (_stream_job(starter, table), [("--source", True), ("--settings", False), ("--output", True),
                                             ("--checkpoint", True)])
        for name, (starter, table) in STREAM_JOBS.items()},
-    "sentiment-stream": (_sentiment_stream, [("--source", True), ("--settings", True), ("--model", True),
-                                             ("--output", True), ("--checkpoint", True)]),
+    **{name: (_saved_model_stream(start), [("--source", True), ("--settings", True), ("--model", True),
+                                           ("--output", True), ("--checkpoint", True)])
+       for name, start in {"sentiment-stream": "start_sentiment_stream",
+                           "daily-sentiment-stream": "start_daily_sentiment_stream"}.items()},
     "keyword-stream": (_keyword_stream, [("--messages", True), ("--settings", True), ("--output", True),
                                          ("--checkpoint", True)]),
     "message-preview": (_message_preview, [("--messages", True), ("--settings", True), ("--checkpoint", True)]),
@@ -293,6 +309,7 @@ FORMATS = {
     "service-report": ["parquet", "text"], "daily-report": ["parquet", "text"],
     "recover-only-report": ["parquet", "text"], "exploratory-report": ["parquet", "text"],
     "exception-records": ["parquet", "text"], "word-search": ["parquet", "text"],
+    "word-index": ["parquet", "text"],
     "service-log-upsert": ["parquet", "text"], "sentiment-training": ["parquet", "csv"],
     "vector-stats": ["parquet", "text"], "logistic-training": ["parquet", "text"],
     "vector-scoring": ["parquet", "text"],

@@ -183,6 +183,12 @@ def predictions(items: DataFrame, model: NaiveBayesModel) -> DataFrame:
                          F.col("raw_text").alias("text"))
 
 
+def message_scores(messages: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """``(msg_id, prediction, sentiment)`` of messages without a label, from a table or a stream."""
+    scored = messages.select("msg_id", model.predict(F.col("text")).alias("prediction"))
+    return scored.withColumn("sentiment", sentiment_word(F.col("prediction")))
+
+
 def accuracy(preds: DataFrame) -> DataFrame:
     """One row: rows, correct, accuracy (null on no rows)."""
     return preds.agg(

@@ -50,6 +50,24 @@ def word_by_file(lines: DataFrame, word: str) -> DataFrame:
         F.count("*").cast("bigint").alias("lines_with_word"))
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """Per token and file that holds it: the lines with the token, ascending, and its occurrences."""
+    found = lines.select("file_name", "line_no", F.explode(TX.ascii_tokens(F.col("value"))).alias("token"))
+    return found.groupBy("token", "file_name").agg(
+        F.array_sort(F.collect_set("line_no")).alias("lines"), F.count("*").alias("occurrences"))
+
+
+def write_word_index(lines: DataFrame, path: str) -> None:
+    """Write the index in token order, so that looking up a token reads only the files and row groups near it."""
+    ordered = word_index(lines).repartitionByRange("token", "file_name").sortWithinPartitions("token", "file_name")
+    ordered.write.mode("overwrite").parquet(path)
+
+
+def look_up(index: DataFrame, word: str) -> DataFrame:
+    """Where ``word`` occurs (case-sensitive), from a written index."""
+    return index.where(F.col("token") == word)
+
+
 def content_word_counts(lines: DataFrame, stop_words: DataFrame, text_col: str = "value") -> DataFrame:
     """Occurrences of each content word over all lines, without those in ``stop_words`` (word).
 

@@ -2,11 +2,11 @@
 
 Without a table format that supports MERGE, an upsert of new keys is done as
 an anti-join of the (deduplicated) input against the keys already in the
-target, and the new rows are published atomically: they are written to a
-staging folder and then moved into the table folder with a single directory
-rename. Readers only see ``part-*`` folders, so a run stopped part-way leaves
-at most an unpublished staging folder, and rerunning inserts exactly the keys
-still missing.
+target, and the new rows are published at once: each run writes a folder of its
+own, and Spark puts the ``_SUCCESS`` file there when all rows are written.
+Readers only see folders with that file, so a run stopped part-way leaves at
+most a folder that nobody reads, and rerunning inserts exactly the keys still
+missing. No folder is renamed, so object stores serve as well.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 PUBLISHED_PREFIX = "part-"
-STAGING_PREFIX = "_staging-"
+COMPLETE = "_SUCCESS"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,11 +29,12 @@ def _fs(spark: SparkSession, path: str):
 
 def published_paths(spark: SparkSession, target: str) -> list[str]:
     """Published batch folders of a target table (empty when the table does not exist)."""
-    fs, p, _ = _fs(spark, target)
+    fs, p, jvm = _fs(spark, target)
     if not fs.exists(p):
         return []
     return sorted(st.getPath().toString() for st in fs.listStatus(p)
-                  if st.isDirectory() and st.getPath().getName().startswith(PUBLISHED_PREFIX))
+                  if st.getPath().getName().startswith(PUBLISHED_PREFIX)
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMPLETE)))
 
 
 def read_target(spark: SparkSession, target: str, schema) -> DataFrame:
@@ -53,15 +54,10 @@ def upsert_new_keys(source: DataFrame, target: str, keys: Sequence[str]) -> int:
     keys = list(keys)
     current = read_target(spark, target, source.schema).select(*keys)
     new_rows = source.dropDuplicates(keys).join(current, keys, "left_anti")
-    batch = uuid.uuid4().hex
-    staging = f"{target.rstrip('/')}/{STAGING_PREFIX}{batch}"
-    new_rows.write.mode("error").parquet(staging)
-    inserted = spark.read.schema(source.schema).parquet(staging).count()
-    fs, src, jvm = _fs(spark, staging)
+    batch = f"{target.rstrip('/')}/{PUBLISHED_PREFIX}{uuid.uuid4().hex}"
+    new_rows.write.mode("error").parquet(batch)
+    inserted = spark.read.schema(source.schema).parquet(batch).count()
     if inserted == 0:
-        fs.delete(src, True)
-        return 0
-    dst = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{PUBLISHED_PREFIX}{batch}")
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {staging}")
+        fs, path, _ = _fs(spark, batch)
+        fs.delete(path, True)
     return inserted

@@ -60,6 +60,11 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "label", "indices", "values")
 
 
+def parse_unlabelled(lines: DataFrame) -> DataFrame:
+    """Valid lines of ``index:value`` pairs alone, as ``(file_name, line_no, indices, values)``."""
+    return parse_libsvm(lines.withColumn("value", F.concat(F.lit("0 "), strip_ws(F.col("value"))))).drop("label")
+
+
 def invalid_libsvm(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, with file, line and raw value (the quarantine)."""
     return with_libsvm_parse(lines).where(~F.col("valid")).select("file_name", "line_no", "value")
@@ -181,3 +186,12 @@ def logistic_scores(model: LogisticRegressionModel, frame: DataFrame) -> DataFra
     """Adds ``prediction`` and ``probability`` (of class 1)."""
     out = model.transform(frame)
     return out.withColumn("probability", vector_to_array(F.col("probability")).getItem(1))
+
+
+def score_points(model: LogisticRegressionModel, points: DataFrame) -> DataFrame:
+    """``(file_name, line_no, prediction, probability)``; columns that the model does not know have no effect."""
+    known = F.filter(F.arrays_zip("indices", "values"), lambda e: e["indices"] < model.numFeatures)
+    points = points.select("file_name", "line_no", known.alias("known")).select(
+        "file_name", "line_no", F.col("known.indices").alias("indices"), F.col("known.values").alias("values"))
+    return logistic_scores(model, to_training_frame(points, model.numFeatures)).select(
+        "file_name", "line_no", "prediction", "probability")

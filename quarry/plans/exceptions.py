@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import exceptions as E
 from quarry.operators import sinks
+from quarry.operators.logentries import log_entries
 from quarry.session import new_work_dir, table_path
 from quarry.sources.settings import load_settings
 from quarry.sources.tables import read_lines, read_table
@@ -91,6 +92,11 @@ def exception_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.counts_by(E.extract_records(lines, categories), ["exception", "type"])
 
 
+def server_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time-stamped line with the stack-trace lines after it, and its root cause."""
+    return log_entries(read_table(spark, data_dir, "server_log"))
+
+
 def severe_lines_without_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """SEVERE lines that yield no record, quarantined for inspection."""
     lines, categories = _lines_and_categories(spark, data_dir)

@@ -314,6 +314,30 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS lines, CAST(sum(weight) AS BIGINT) A
   min(nullif(event_date, '')) AS first_date, max(nullif(event_date, '')) AS last_date
 FROM rec GROUP BY user_id"""
 
+TIMED = """timed AS (
+  SELECT DISTINCT ON (file_name, line_no) *, TRY_CAST(event_millis AS BIGINT) AS millis FROM flagged
+  WHERE length(user_id) > 0 AND regexp_full_match(event_millis, '[0-9]+') AND TRY_CAST(event_millis AS BIGINT) IS NOT NULL)"""
+
+RECOVERY_SESSIONS_SQL = _with(*BASE, TIMED, """marked AS (
+  SELECT *, coalesce(millis - lag(millis) OVER (PARTITION BY user_id ORDER BY millis) > 1800000, true) AS starts
+  FROM timed WHERE is_recover)""", """numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY millis) AS session FROM marked)""", """seen AS (
+  SELECT *, min(millis) FILTER (WHERE ok) OVER (PARTITION BY user_id, session) AS success FROM numbered)""") + """
+SELECT user_id, min(millis) AS started_millis, max(millis) AS ended_millis, count(*) AS attempts,
+  count(*) FILTER (WHERE NOT ok) AS failures, max(success) IS NOT NULL AS recovered,
+  CASE WHEN max(success) IS NOT NULL THEN count(*) FILTER (WHERE NOT ok AND millis < success) END AS failures_before_success
+FROM seen GROUP BY user_id, session"""
+
+RECOVERY_DEVICE_MOVES_SQL = _with(*BASE, TIMED, f"""used AS (SELECT t.*, {CLIENT_COLUMNS} FROM timed t WHERE t.ok)""",
+                                  """pairs AS (
+  SELECT r.user_id, r.millis, r.generation AS recovered_generation, arg_max(
+      struct_pack(g := e.generation, at := e.millis), struct_pack(m := e.millis, f := e.file_name, l := e.line_no)) AS e
+  FROM used r JOIN used e ON e.user_id = r.user_id AND e.is_enroll AND e.millis < r.millis
+  WHERE r.is_recover GROUP BY r.user_id, r.millis, r.generation, r.file_name, r.line_no)""") + """
+SELECT e.g AS enrolled_generation, recovered_generation, count(*) AS recoveries, count(DISTINCT user_id) AS users,
+  avg(millis - e.at) / 86400000 AS mean_days
+FROM pairs GROUP BY ALL"""
+
 OS_DEVICE_USER_MATRIX_SQL = _with(*BASE, DIM_LINES) + """
 SELECT os_type, device_type, CAST(count(DISTINCT user_id) AS BIGINT) AS users
 FROM dim WHERE tag = 'RECOVER' AND parsed GROUP BY os_type, device_type"""
@@ -424,6 +448,20 @@ FROM records WHERE has_record GROUP BY 1, 2"""
 EXCEPTION_TYPE_COUNTS_SQL = _with(SETTINGS, RECORDS) + """
 SELECT exception, type, CAST(count(*) AS BIGINT) AS n FROM records WHERE has_record GROUP BY exception, type"""
 
+SERVER_LOG_ENTRIES_SQL = r"""WITH lines AS (
+  SELECT DISTINCT ON (file_name, line_no) file_name, line_no, value,
+    regexp_matches(value, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} ') AS is_head
+  FROM server_log),
+placed AS (
+  SELECT *, sum(is_head::INT) OVER (PARTITION BY file_name ORDER BY line_no) AS entry FROM lines)
+SELECT file_name, min(line_no) AS line_no,
+  TRY_CAST(replace(substr(max(value) FILTER (WHERE is_head), 1, 23), ',', '.') AS TIMESTAMP) AS logged_at,
+  string_split(substr(max(value) FILTER (WHERE is_head), 25), ' ')[1] AS level, count(*) AS n_lines,
+  trim(regexp_extract(max_by(value, line_no) FILTER (WHERE regexp_matches(value, '^[ \t]*Caused by:')),
+                      '^[ \t]*Caused by:(.*)', 1)) AS root_cause,
+  string_agg(value, chr(10) ORDER BY line_no) AS text
+FROM placed GROUP BY file_name, entry"""
+
 SEVERE_LINES_WITHOUT_RECORD_SQL = _with(SETTINGS, RECORDS) + """
 SELECT file_name, line_no, value FROM records WHERE NOT has_record"""
 
@@ -455,6 +493,9 @@ def _content_words(text: str) -> str:
 
 WORD_COUNTS_SQL = f"SELECT token, CAST(count(*) AS BIGINT) AS n FROM (SELECT unnest({TOKENS}) AS token FROM prose_lines) GROUP BY token"
 
+WORD_INDEX_SQL = f"""SELECT token, file_name, list_sort(list(DISTINCT line_no)) AS lines, count(*) AS occurrences
+FROM (SELECT file_name, line_no, unnest({TOKENS}) AS token FROM prose_lines) GROUP BY token, file_name"""
+
 WORD_OCCURRENCE_COUNT_SQL = _with(SETTINGS) + f"""
 SELECT s.search_word AS word, CAST((SELECT count(*) FROM (SELECT unnest({TOKENS}) AS token FROM prose_lines)
   WHERE token = s.search_word) AS BIGINT) AS occurrences FROM settings s"""
@@ -634,6 +675,8 @@ def reference_sql() -> dict[str, str]:
         "service_log_quality_counts": SERVICE_LOG_QUALITY_COUNTS_SQL,
         "service_log_dedup_upsert": SERVICE_LOG_DEDUP_UPSERT_SQL,
         "hourly_recover_requests_stream": HOURLY_RECOVER_REQUESTS_STREAM_SQL,
+        "recovery_sessions": RECOVERY_SESSIONS_SQL,
+        "recovery_device_moves": RECOVERY_DEVICE_MOVES_SQL,
         "user_recovery_summary": USER_RECOVERY_SUMMARY_SQL,
         "recover_top_users_by_day": RECOVER_TOP_USERS_BY_DAY_SQL,
         "os_device_user_matrix": OS_DEVICE_USER_MATRIX_SQL,
@@ -649,9 +692,11 @@ def reference_sql() -> dict[str, str]:
         "exception_counts_by_hour": EXCEPTION_COUNTS_BY_HOUR_SQL,
         "exception_type_counts": EXCEPTION_TYPE_COUNTS_SQL,
         "exception_counts_by_day": EXCEPTION_COUNTS_BY_DAY_SQL,
+        "server_log_entries": SERVER_LOG_ENTRIES_SQL,
         "severe_lines_without_record": SEVERE_LINES_WITHOUT_RECORD_SQL,
         "exception_summaries": EXCEPTION_SUMMARIES_SQL,
         "word_counts": WORD_COUNTS_SQL,
+        "word_index": WORD_INDEX_SQL,
         "word_occurrence_count": WORD_OCCURRENCE_COUNT_SQL,
         "search_word_by_file": SEARCH_WORD_BY_FILE_SQL,
         "stop_word_set": STOP_WORD_SET_SQL,

@@ -43,6 +43,20 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return NB.load_model(spark, path)
 
 
+def score_messages(spark: SparkSession, messages: DataFrame, model_path: str) -> DataFrame:
+    """Each distinct message scored by the model saved in ``model_path``, without training."""
+    model = NB.NaiveBayesModel.from_table(NB.load_model(spark, model_path))
+    return NB.message_scores(messages.dropDuplicates(["msg_id"]), model)
+
+
+def saved_sentiment_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages of the stream table, in any language, scored by a saved sentiment model."""
+    _, model, _ = _fit_all(spark, data_dir)
+    path = new_work_dir(spark, "saved_sentiment_model")
+    NB.save_model(model, path)
+    return score_messages(spark, read_table(spark, data_dir, "message_stream"), path)
+
+
 def sentiment_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable message scored by the model fitted on all of them."""
     items, model, _ = _fit_all(spark, data_dir)

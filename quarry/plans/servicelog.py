@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import journeys as J
 from quarry.operators import kpis as K
 from quarry.operators import servicelog as SL
 from quarry.operators import sinks
@@ -32,17 +33,11 @@ def _ctx(spark: SparkSession, data_dir: str) -> tuple[DataFrame, JobSettings]:
 # Parsing
 
 
-def write_parsed_service_log(parsed: DataFrame, out_dir: str) -> DataFrame:
-    """Write the quarantine of short lines and return all parsed lines read back."""
-    sinks.write_table(parsed, f"{out_dir}/parsed")
-    parsed_back = parsed.sparkSession.read.parquet(f"{out_dir}/parsed")
-    sinks.write_table(SL.quarantined_lines(parsed_back), f"{out_dir}/quarantine")
-    return parsed_back.select(*SL.PARSED_COLUMNS)
-
-
 def parsed_service_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request-log line cut into its thirteen fields; short lines also quarantined."""
-    return write_parsed_service_log(_parsed(spark, data_dir), new_work_dir(spark, "parsed_service_log"))
+    """Every request-log line cut into its thirteen fields; short lines also written to a quarantine."""
+    parsed = _parsed(spark, data_dir)
+    sinks.write_table(SL.quarantined_lines(parsed), f"{new_work_dir(spark, 'parsed_service_log')}/quarantine")
+    return parsed.select(*SL.PARSED_COLUMNS)
 
 
 def client_info_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +219,18 @@ def user_recovery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.user_recovery_summary(recover)
 
 
+def recovery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's recovery attempts in sessions: who gets in at last, after how many failures, and who gives up."""
+    recover, _ = _recover(spark, data_dir)
+    return J.recovery_sessions(recover)
+
+
+def recovery_device_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which device generation to which users move when they recover, and how long after enrolling."""
+    parsed, s = _ctx(spark, data_dir)
+    return J.device_moves(K.flagged_valid_lines(parsed, s.label_marker, s.error_code).where(F.col("is_success")))
+
+
 def recover_outcomes_by_os_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """RECOVER users and requests per OS type, outcomes side by side."""
     recover, _ = _recover(spark, data_dir)
@@ -335,8 +342,8 @@ def service_log_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_log_dedup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load request-log lines into a table keyed by (file_name, line_no), inserting only new keys."""
+    """Load request-log lines into a table keyed by (file_name, line_no), inserting only new keys; print how many."""
     source = read_table(spark, data_dir, "request_log")
     target = new_work_dir(spark, "service_log_dedup_upsert")
-    upsert_new_keys(source, target, ["file_name", "line_no"])
+    print(f"rows inserted: {upsert_new_keys(source, target, ['file_name', 'line_no'])}")
     return read_target(spark, target, source.schema)

@@ -40,6 +40,13 @@ def search_word_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.word_by_file(read_table(spark, data_dir, "prose_lines"), word)
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index of the prose corpus, written as a table and read back."""
+    path = new_work_dir(spark, "word_index")
+    T.write_word_index(read_table(spark, data_dir, "prose_lines"), path)
+    return spark.read.parquet(path)
+
+
 def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-word list as a clean set of single words."""
     return T.stop_word_set(read_table(spark, data_dir, "stop_words"))

@@ -35,6 +35,8 @@ MINUTE_SCHEMA = T.StructType([
     T.StructField("authors", T.LongType()),
 ])
 
+DAILY_SENTIMENT_SCHEMA = "day date, messages bigint, positive bigint, negative bigint"
+
 
 def start_keyword_stream(messages: DataFrame, keywords: Sequence[str], lang: str, out_dir: str,
                          checkpoint: str, trigger: dict | None = LIVE_TRIGGER) -> StreamingQuery:
@@ -147,20 +149,47 @@ def start_sentiment_stream(messages: DataFrame, model: NB.NaiveBayesModel, keywo
                            out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Score each distinct matching message with a loaded Naive Bayes model (loaded once, inlined)."""
     matching = C.drop_duplicate_keys(M.english_keyword_messages(messages, keywords, lang), ["msg_id"])
-    scored = matching.select("msg_id", model.predict(F.col("text")).alias("prediction"))
-    scored = scored.withColumn("sentiment", NB.sentiment_word(F.col("prediction")))
-    writer = (scored.writeStream.outputMode("append").format("parquet")
+    writer = (NB.message_scores(matching, model).writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", out_dir))
     return C.apply_trigger(writer, trigger).start()
 
 
+def start_daily_sentiment_stream(messages: DataFrame, model: NB.NaiveBayesModel, keywords: Sequence[str], lang: str,
+                                 out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Distinct matching messages per day of posting, positive and negative, no lateness cut-off."""
+    matching = C.drop_duplicate_keys(M.english_keyword_messages(messages, keywords, lang), ["msg_id"])
+    positive = NB.sentiment_word(model.predict(F.col("text"))) == "positive"
+    scored = matching.select(F.col("created_at").cast("date").alias("day"), positive.alias("positive"))
+    counts = scored.groupBy("day").agg(F.count("*").alias("messages"), F.count_if("positive").alias("positive"),
+                                       F.count_if(~F.col("positive")).alias("negative"))
+    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(C.snapshot_writer(out_dir)))
+    return C.apply_trigger(writer, trigger).start()
+
+
+def _saved_model(spark: SparkSession, data_dir: str, path: str, num_features: int) -> NB.NaiveBayesModel:
+    """Train on the labelled messages, save the model in ``path`` and load it from there."""
+    items = NB.usable_messages(read_table(spark, data_dir, "labelled_messages"))
+    NB.save_model(NB.fit(items, num_features), path)
+    return NB.NaiveBayesModel.from_table(NB.load_model(spark, path))
+
+
+def keyword_sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily mood counts over the whole message table, file by file, and return the final snapshot."""
+    s = load_settings(spark, data_dir)
+    work = new_work_dir(spark, "keyword_sentiment_by_day")
+    model = _saved_model(spark, data_dir, f"{work}/model", s.num_features)
+    source = C.read_stream(spark, data_dir, "message_stream", max_files_per_trigger=100)
+    q = start_daily_sentiment_stream(source, model, s.track_keywords, s.stream_lang, f"{work}/out", f"{work}/checkpoint")
+    C.run_to_completion(q)
+    return C.read_latest_snapshot(spark, f"{work}/out", DAILY_SENTIMENT_SCHEMA)
+
+
 def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the model on labelled messages, load it once, score the message stream."""
     s = load_settings(spark, data_dir)
     work = new_work_dir(spark, "stream_sentiment_scores")
-    items = NB.usable_messages(read_table(spark, data_dir, "labelled_messages"))
-    NB.save_model(NB.fit(items, s.num_features), f"{work}/model")
-    model = NB.NaiveBayesModel.from_table(NB.load_model(spark, f"{work}/model"))
+    model = _saved_model(spark, data_dir, f"{work}/model", s.num_features)
     q = start_sentiment_stream(C.read_stream(spark, data_dir, "message_stream"), model, s.track_keywords,
                                s.stream_lang, f"{work}/out", f"{work}/checkpoint")
     C.run_to_completion(q)

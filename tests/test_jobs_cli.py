@@ -7,6 +7,8 @@ import json
 import os
 
 from quarry.jobs import main
+from quarry.streaming import common as C
+from quarry.streaming.messages import DAILY_SENTIMENT_SCHEMA
 
 
 def _text_lines(folder):
@@ -47,6 +49,10 @@ def test_word_search_and_upsert_jobs(spark, small_dir, tmp_dir, capsys):
                  "--output", f"{tmp_dir}/w"]) == 0
     out = _last_json(capsys)
     assert out["word"] == "ember" and out["occurrences"] == len(_text_lines(f"{tmp_dir}/w/matches"))
+    assert main(["word-index", "--lines", f"{small_dir}/prose_lines.parquet", "--output", f"{tmp_dir}/index"]) == 0
+    assert main(["word-lookup", "--index", f"{tmp_dir}/index", "--word", "ember"]) == 0
+    found = capsys.readouterr().out.splitlines()[1:]
+    assert sum(int(line.split()[1]) for line in found[:-1]) == out["occurrences"]
     args = ["service-log-upsert", "--request-log", f"{small_dir}/request_log.parquet", "--target", f"{tmp_dir}/t"]
     assert main(args) == 0 and _last_json(capsys)["inserted"] > 0
     assert main(args) == 0 and _last_json(capsys)["inserted"] == 0
@@ -113,7 +119,6 @@ def test_vector_jobs_on_libsvm_text(spark, tmp_dir, capsys):
 
 def test_stream_jobs_resume_from_their_checkpoints(spark, small_dir, tmp_dir, capsys):
     from quarry.sources.tables import read_table
-    from quarry.streaming import common as C
     from quarry.streaming.service import METRIC_SCHEMA
 
     src = f"{tmp_dir}/src"
@@ -142,17 +147,26 @@ def test_scoring_with_saved_models(spark, small_dir, tmp_dir, capsys):
                  "--output", f"{tmp_dir}/s"]) == 0
     model = ["--model", f"{tmp_dir}/s/model"]
     assert main(["sentiment-scoring", "--messages", messages, *model, "--output", f"{tmp_dir}/all"]) == 0
-    assert _last_json(capsys)["scored"] == spark.read.parquet(messages).count()
+    assert _last_json(capsys)["scored"] == spark.read.parquet(messages).select("msg_id").distinct().count()
     assert main(["sentiment-stream", "--source", messages, *settings, *model, "--output", f"{tmp_dir}/live",
                  "--checkpoint", f"{tmp_dir}/cp", "--available-now", "--max-files", "1"]) == 0
     live = spark.read.parquet(f"{tmp_dir}/live")
-    assert live.count() > 0 and live.exceptAll(spark.read.parquet(f"{tmp_dir}/all").distinct()).count() == 0
+    assert live.count() > 0 and live.exceptAll(spark.read.parquet(f"{tmp_dir}/all")).count() == 0
+    assert main(["daily-sentiment-stream", "--source", messages, *settings, *model, "--output", f"{tmp_dir}/days",
+                 "--checkpoint", f"{tmp_dir}/dcp", "--available-now", "--max-files", "1"]) == 0
+    days = C.read_latest_snapshot(spark, f"{tmp_dir}/days", DAILY_SENTIMENT_SCHEMA).groupBy().sum().first()
+    assert tuple(days) == (live.count(), live.where("prediction = 1").count(), live.where("prediction = 0").count())
 
     points = ["--points", f"{small_dir}/libsvm_points.parquet"]
     assert main(["logistic-training", *points, "--model-output", f"{tmp_dir}/m"]) == 0
-    trained = _last_json(capsys)["n_train"]
-    assert main(["vector-scoring", *points, "--model", f"{tmp_dir}/m", "--output", f"{tmp_dir}/v"]) == 0
-    assert _last_json(capsys)["scored"] == trained
+    capsys.readouterr()
+    # Made-up vectors; the model knows three columns.
+    with open(f"{tmp_dir}/new.txt", "w") as f:
+        f.write("1:170 2:70 3:30\n1:170 2:70 3:30 9:5\n2:55\n1 1:170\n1:x\n\n")
+    assert main(["vector-scoring", "--points", f"{tmp_dir}/new.txt", "--input-format", "text", "--model", f"{tmp_dir}/m",
+                 "--output", f"{tmp_dir}/v"]) == 0
+    scores = [r["probability"] for r in spark.read.parquet(f"{tmp_dir}/v").orderBy("line_no").collect()]
+    assert len(scores) == 3 and scores[0] == scores[1]
 
 
 def test_message_preview_job(spark, small_dir, tmp_dir, capsys):

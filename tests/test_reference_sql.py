@@ -42,6 +42,8 @@ QUERIES = {
     "service_log_quality_counts": svc.service_log_quality_counts,
     "service_log_dedup_upsert": svc.service_log_dedup_upsert,
     "hourly_recover_requests_stream": ssvc.hourly_recover_requests_stream,
+    "recovery_sessions": svc.recovery_sessions,
+    "recovery_device_moves": svc.recovery_device_moves,
     "user_recovery_summary": svc.user_recovery_summary,
     "recover_top_users_by_day": svc.recover_top_users_by_day,
     "os_device_user_matrix": svc.os_device_user_matrix,
@@ -57,9 +59,11 @@ QUERIES = {
     "exception_counts_by_hour": exc.exception_counts_by_hour,
     "exception_type_counts": exc.exception_type_counts,
     "exception_counts_by_day": exc.exception_counts_by_day,
+    "server_log_entries": exc.server_log_entries,
     "severe_lines_without_record": exc.severe_lines_without_record,
     "exception_summaries": exc.exception_summaries,
     "word_counts": txt.word_counts,
+    "word_index": txt.word_index,
     "word_occurrence_count": txt.word_occurrence_count,
     "search_word_by_file": txt.search_word_by_file,
     "stop_word_set": txt.stop_word_set,
