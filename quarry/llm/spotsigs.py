@@ -115,10 +115,12 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     not similar to its hub meets the others, so a group of many near copies costs one comparison each
     and still no link between classes is lost.
     """
-    signed = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), spot_signatures(F.col("text")).alias("signatures")),
-                    "signatures")
-    sets = stored(signed.where("doc_id IS NOT NULL").groupBy("signatures").agg(F.min("doc_id").alias("id"))
-                  .withColumn("n", F.size("signatures")), "signature-sets")
+    signed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), spot_signatures(F.col("text")).alias("signatures"))
+    # Equal sets have equal digests, which are cheaper to shuffle.
+    digest = F.unhex(F.sha2(F.array_join(F.col("signatures").cast("array<string>"), ",").cast("binary"), 256))
+    signed = stored(signed.withColumn("digest", digest), "signatures")
+    sets = stored(signed.where("doc_id IS NOT NULL").groupBy("digest").agg(
+        F.min("doc_id").alias("id"), F.first("signatures").alias("signatures")).withColumn("n", F.size("signatures")), "signature-sets")
     # Similar sets lie in the same range of sizes or in neighbouring ones, so each is entered in two.
     size_range = F.floor(F.log("n") / -math.log(threshold) + 1e-9) if threshold < 1 else F.col("n")
     entered = stored(_rare_signatures(sets, threshold).select(
@@ -134,6 +136,6 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rest = _similar(others.where((F.col("id") != F.col("other")) & alike).select(*_pair("id", "other")).distinct(), sets, threshold)
     roots = component_roots(to_hub.unionByName(rest))
     classes = sets.join(roots, F.col("id") == F.col("node"), "left").select(
-        "signatures", F.coalesce("root", "id").alias("class_id"))
-    return signed.join(classes, "signatures", "left").select(
+        "digest", F.coalesce("root", "id").alias("class_id"))
+    return signed.select("doc_id", "digest").join(classes, "digest", "left").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
