@@ -43,7 +43,8 @@ class TextEncoder:
 
     Texts are cut where no token of a byte-pair tokenizer that splits at white space can reach
     across, so the joined ids of the pieces are the ids of the whole text. Most words are found in
-    the cache, whose size is bounded. Names of special tokens in a text are ordinary text.
+    the cache, whose size is bounded. As the tokenizer does by default, added tokens such as
+    ``<|endoftext|>`` keep their own id where a text contains them.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -51,7 +52,6 @@ class TextEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
         vocabulary = self._tokenizer.get_vocab()
         self.width = 2 if max(vocabulary.values()) < 1 << 16 else 4
         self._cache: dict[str, bytes] = {}
@@ -63,6 +63,12 @@ class TextEncoder:
             self._closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._closes_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._added = {token.content: self.pack([i]) for i, token in added.items()}
+        self._at_added = re.compile(f"({'|'.join(map(re.escape, sorted(self._added, key=len, reverse=True)))})") if added else None
+        #: Tokens that also take blanks, or depend on their neighbours or on normalised text, are left to the tokenizer.
+        self._cuts = not any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added.values())
+
     def pack(self, ids: Iterable[int]) -> bytes:
         return np.fromiter(ids, dtype=f"<u{self.width}").tobytes()
 
@@ -123,6 +129,21 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Packed ids of whole texts; null counts as empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if not self._cuts:
+            return self._ids(texts.to_pylist())
+        if self._at_added is None:
+            return self._encode_plain(texts)
+        marked = pc.match_substring_regex(texts, self._at_added.pattern).to_numpy(zero_copy_only=False)
+        if not marked.any():
+            return self._encode_plain(texts)
+        plain = iter(self._encode_plain(texts.filter(pa.array(~marked))))
+        cut = [self._at_added.split(t) for t in texts.filter(pa.array(marked)).to_pylist()]
+        between = iter(self._encode_plain(pa.array([p for row in cut for p in row[::2]], pa.large_string())))
+        whole = iter([b"".join(self._added[p] if i % 2 else next(between) for i, p in enumerate(row)) for row in cut])
+        return [next(whole if has_added else plain) for has_added in marked]
+
+    def _encode_plain(self, texts: pa.Array) -> list[bytes]:
+        """Packed ids of texts without added tokens."""
         sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BYTES_A_CALL
         cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
         return [ids for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a for ids in self._encode_some(texts[a:b])]

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from quarry.llm.simhash import near_duplicates, run_links
 from quarry.llm.source_mixing import mix_sources
 from quarry.llm.spotsigs import fingerprint, likeness, similar_documents, spot_signatures
 from quarry.llm.token_store import EliasFano, read_token_store, write_token_store
+from quarry.llm.tokens import TextEncoder
 from quarry.llm.toxicity import ToxicityModel
 
 SCHEMA = "doc_id long, text string, lang string, source string, part string, copies string, fingerprint string"
@@ -61,10 +63,19 @@ def test_elias_fano_round_trip():
     assert len(EliasFano.encode(np.array([], int)).values()) == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_added_tokens_keep_their_ids(name):
+    # Made-up texts with token names in them.
+    texts = ["foo <|endoftext|> bar", "<|endoftext|>", "a<|endoftext|><|endoftext|> b  c ", "<|startoftext|>One two<|endoftext|>\n",
+             "<|ENDOFTEXT|> <|endoftext| >", "no token", "", None]
+    plain, encoder = Tokenizer.from_file(tokenizer_file(name)), TextEncoder(tokenizer_file(name))
+    got = [np.frombuffer(ids, f"<u{encoder.width}").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_token_store_round_trip(spark, docs, nothing, tmp_dir):
     file = tokenizer_file("word_bpe_49k.json")
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     write_token_store(docs, f"{tmp_dir}/ids", file, end_id=1)
     got = sorted(read_token_store(spark, f"{tmp_dir}/ids").collect(), key=lambda r: r["start"])
     assert [r["doc_id"] for r in got] == sorted((r[0] for r in rows()), key=lambda i: (i is not None, i))
@@ -126,7 +137,6 @@ def test_packing_puts_each_token_in_one_piece(docs, nothing):
         sequences[p["sequence_id"]].append((p["offset"], p["length"]))
         tokens += p["length"]
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     want = defaultdict(int)
     for r in rows():
         want[r[0]] += len(plain.encode(r[1] or "", add_special_tokens=False).ids) + 1
