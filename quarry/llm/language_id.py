@@ -25,6 +25,8 @@ ORDER = 4
 SLOTS = 4_194_301
 DISCOUNT = 0.75
 ALPHABET = 1 << 16
+#: Surrogates and private characters.
+NO_LETTERS = range(0xD800, 0xF900)
 CALIBRATION_ROWS = 3_000
 ACCEPTED = 0.995
 CACHED = 400_000
@@ -34,10 +36,12 @@ LETTERS = re.compile(r"[^\W\d_]+")
 def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All grams of ``ORDER`` letters of the words, 16 bits a letter, and the word each belongs to.
 
-    Zeros stand before the first letter, and a blank closes the word.
+    Zeros stand before the first letter, and a blank closes the word. Letters above 16 bits share the codes
+    ``NO_LETTERS``, which no other letter has.
     """
     spaced = ("\0" * (ORDER - 1)).join(["", *(w + " " for w in words)])
-    letters = np.frombuffer(spaced.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) & np.uint64(ALPHABET - 1)
+    letters = np.frombuffer(spaced.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    letters = np.where(letters < ALPHABET, letters, NO_LETTERS.start + letters % len(NO_LETTERS))
     grams = np.zeros(max(0, len(letters) - ORDER + 1), np.uint64)
     for i in range(ORDER):
         grams = (grams << np.uint64(16)) | letters[i:len(grams) + i]

@@ -250,6 +250,14 @@ def test_languages(spark, docs, nothing):
     assert np.isfinite(every_letter).all()
 
 
+def test_languages_with_letters_above_16_bits(spark):
+    rare = "\U00020000\U00020001 \U00010000"
+    known = spark.createDataFrame([("en", "the house and the garden"), ("zh", rare)], "lang string, text string")
+    new = spark.createDataFrame([(1, "the garden"), (2, rare), (3, "a\U00030000b")], "doc_id long, text string")
+    got = {r["doc_id"]: r["lang_pred"] for r in identify(new, build_models(count_grams(known))).collect()}
+    assert (got[1], got[2]) == ("en", "zh") and 3 in got
+
+
 def graded(spark, n=400):
     """Made-up texts: grade 0 shouts, grade 1 insults, grade 2 does neither."""
     rng = np.random.default_rng(4)
