@@ -170,13 +170,16 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
 def learn_languages(docs: DataFrame) -> LanguageModels:
     """Models from all of ``docs`` (doc_id, text, lang) outside the held-out fold.
 
-    The cross-entropy above which a text is rejected comes from about ``CALIBRATION_ROWS`` documents
-    of another fold, which the counts leave out.
+    The cross-entropy above which a text is rejected comes from about ``CALIBRATION_ROWS`` documents of another
+    fold. They are tried on models that do not know them, and then counted like all others.
     """
     known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull())
-    aside = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_FOLDS == 1
-    models = build_models(stored(count_grams(known.where(~aside)), "grams"))
-    ids = sampled(known.where(aside).select("doc_id"), CALIBRATION_ROWS)
-    fits = identify(known.join(F.broadcast(ids), "doc_id", "left_semi"), models).where("cross_entropy IS NOT NULL")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_FOLDS
+    ids = F.broadcast(stored(sampled(known.where(fold == 1).select("doc_id"), CALIBRATION_ROWS), "calibration-ids"))
+    aside = known.join(ids, "doc_id", "left_semi")
+    grams = stored(count_grams(known.join(ids, "doc_id", "left_anti")), "grams")
+    fits = identify(aside, build_models(grams)).where("cross_entropy IS NOT NULL")
     limit = fits.agg(F.percentile("cross_entropy", F.lit(ACCEPTED))).first()[0]
+    every = grams.unionByName(count_grams(aside)).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    models = build_models(stored(every, "all-grams"))
     return LanguageModels(models.languages, models.tables, np.inf if limit is None else limit)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.digest_index import PerfectHash, build_index, exact_duplicates, text_digests
-from quarry.llm.language_id import build_models, count_grams, identify
+from quarry.llm.language_id import build_models, count_grams, identify, learn_languages
 from quarry.llm.ordinal_quality import fit_quality, grade_texts
 from quarry.llm.page_text import extract_main_text, page_blocks
 from quarry.llm.sequence_packing import pack_documents, packing_plan
@@ -258,6 +259,13 @@ def test_languages_with_letters_above_16_bits(spark):
     assert (got[1], got[2]) == ("en", "zh") and 3 in got
 
 
+def test_every_known_document_teaches_its_language(spark):
+    # Made-up texts: each document outside the held-out fold has a language of its own.
+    ids = [i for i in range(40) if zlib.crc32(str(i).encode()) % 5]
+    known = spark.createDataFrame([(i, "abcdefghij"[i % 10] * 3, f"l{i}") for i in ids], "doc_id long, text string, lang string")
+    assert learn_languages(known).languages == sorted(f"l{i}" for i in ids)
+
+
 def graded(spark, n=400):
     """Made-up texts: grade 0 shouts, grade 1 insults, grade 2 does neither."""
     rng = np.random.default_rng(4)
