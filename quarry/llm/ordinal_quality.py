@@ -25,7 +25,7 @@ from quarry.llm.work import held_out
 BUCKETS = 1024
 SAMPLE_ROWS = 8_000
 CACHED = 400_000
-_RUNS = ((re.compile(r"[^\W\d_]*[a-zß-öø-ÿ][^\W\d_]*"), "a"), (re.compile(r"[^\W\d_]+"), "A"), (re.compile(r"\d+"), "0"))
+_RUNS = ((re.compile(r"[^\W\d_]+"), "A"), (re.compile(r"\d+"), "0"))
 
 
 class TextFeatures:
@@ -35,7 +35,7 @@ class TextFeatures:
         self._known: dict[str, tuple[int, int]] = {}
 
     def _buckets(self, word: str) -> tuple[int, int]:
-        shape = word[:64]
+        shape = word
         for run, mark in _RUNS:
             shape = run.sub(mark, shape)
         half = BUCKETS // 2 - 2

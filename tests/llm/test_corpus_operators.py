@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm.digest_index import PerfectHash, build_index, exact_duplicates, text_digests
 from quarry.llm.language_id import build_models, count_grams, identify, learn_languages
-from quarry.llm.ordinal_quality import fit_quality, grade_texts
+from quarry.llm.ordinal_quality import BUCKETS, TextFeatures, fit_quality, grade_texts
 from quarry.llm.page_text import extract_main_text, page_blocks
 from quarry.llm.sequence_packing import pack_documents, packing_plan
 from quarry.llm.simhash import near_duplicates, run_links
@@ -281,6 +281,12 @@ def graded(spark, n=400):
     return spark.createDataFrame(out, "doc_id long, text string, grade int")
 
 
+def test_the_end_of_a_long_word_reaches_its_shape():
+    start = "漢字、" * 40
+    shapes = [TextFeatures()(start + end)[BUCKETS // 2 - 2:-2].argmax() for end in ("1", "字", "!!")]
+    assert len(set(shapes)) == 3
+
+
 def test_quality_grades(spark, docs, nothing):
     rated = graded(spark)
     got = grade_texts(rated, fit_quality(rated, rated, 3)).join(rated, "doc_id").collect()
