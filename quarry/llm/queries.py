@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.digest_index import exact_duplicates
+from quarry.llm.katz import score_texts
 from quarry.llm.language_id import identify, learn_languages
 from quarry.llm.ordinal_quality import fit_quality, grade_texts
 from quarry.llm.page_text import extract_main_text
@@ -89,3 +90,11 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of all web pages."""
     return extract_main_text(spark.read.parquet(table_path(sf_dir, "pages")))
+
+
+def text_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of all documents under a word-pair model learned from six sevenths of them."""
+    docs = _documents(spark, sf_dir)
+    held_back = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_texts(docs, ~held_back)
+    return scored.select("doc_id", held_back.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
