@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.work import stored
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 TOKENS_A_PART = 2_000_000
 #: Counts up to this one are discounted; higher ones are reliable.
 RELIABLE = 5
@@ -85,14 +85,24 @@ class TextBlock:
     def __init__(self, tokens: np.ndarray, training: np.ndarray, codes: np.ndarray, words: np.ndarray):
         """``tokens``: per text, its end included; ``codes``: which of the hashed ``words`` each token is, the last but one being
         the end of a text and the last one its start."""
-        self.words, self.codes = words, codes
-        self.text = np.repeat(np.arange(len(tokens)), tokens)
-        before = np.concatenate([[0], codes[:-1]]).astype(np.int64)
-        before[np.cumsum(tokens) - tokens] = len(words) - 1
-        pairs, self.pair = np.unique(before * len(words) + codes, return_inverse=True)
+        self.words, self.codes = words, codes.astype(np.int32)
+        self.text = np.repeat(np.arange(len(tokens), dtype=np.int32), tokens)
+        both = np.concatenate([[0], codes[:-1]])
+        both[np.cumsum(tokens) - tokens] = len(words) - 1
+        both *= len(words)
+        both += codes
+        del codes
+        order = np.argsort(both)
+        both = both[order]
+        new = np.concatenate([[True], both[1:] != both[:-1]])
+        self.pair = np.empty(len(both), np.int32)
+        self.pair[order] = np.cumsum(new, dtype=np.int32) - 1
+        pairs = both[new]
+        del both, order
         self.first, self.second = pairs // len(words), pairs % len(words)
         learned = training[self.text]
-        uses = np.concatenate([np.bincount(codes[learned], minlength=len(words)), np.bincount(self.pair[learned], minlength=len(pairs))])
+        uses = np.concatenate([np.bincount(self.codes[learned], minlength=len(words)),
+                               np.bincount(self.pair[learned], minlength=len(pairs))])
         # Even keys are words, odd ones pairs.
         mixed = (words[self.first] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[self.second] >> np.uint64(29)) ^ (words[self.second] * np.uint64(0xC2B2AE3D27D4EB4F))
         mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
