@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.work import stored
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 TOKENS_A_PART = 2_000_000
 #: Counts up to this one are discounted; higher ones are reliable.
 RELIABLE = 5
