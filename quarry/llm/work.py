@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from quarry.session import new_work_dir
 
 HELD_OUT_FOLDS = 5
+#: Removes the shuffle files of a query once it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared work area and return it read back.
 
     What follows no longer recomputes ``df``, and losing an executor costs no more than the
-    tasks it was running.
+    tasks it was running. The shuffle files behind ``df`` are removed as soon as it is written.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = new_work_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
