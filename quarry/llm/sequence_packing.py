@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import TextEncoder, widened
+from quarry.llm.tokens import shared_encoder, widened
 from quarry.llm.work import stored
 
 SEQUENCE = 1024
@@ -155,7 +155,7 @@ def packing_plan(histogram: dict[int, int], room: int = SEQUENCE) -> tuple[pd.Da
 
 def _encode(batches: Iterator[pd.DataFrame], tokenizer_file: str, end_id: int, room: int) -> Iterator[pd.DataFrame]:
     """Per document: its tokens, checksums of its full sequences, and its rest with its rank in this task."""
-    encoder, part = TextEncoder(tokenizer_file), TaskContext.get().partitionId()
+    encoder, part = shared_encoder(tokenizer_file), TaskContext.get().partitionId()
     seen: Counter[int] = Counter()
     end, full = encoder.pack([end_id]), 0
     for batch in batches:

@@ -34,7 +34,7 @@ COUNTERS = 1 << 16
 
 
 def spot_signatures(text: Column) -> Column:
-    """The set of signatures of a text, sorted, as an array of 32-bit values.
+    """The set of signatures of a text, sorted, as an array of 32-bit integers.
 
     A signature is an anchor word with the next ``CHAIN`` content words among the ``REACH`` words
     after it. Letters and digits make words, in lower case. A text without any anchor uses every
@@ -48,7 +48,7 @@ def spot_signatures(text: Column) -> Column:
         return x.bitwiseAND(F.lit(1)) == 1
 
     def signature(chain: Column) -> Column:
-        return F.xxhash64(chain).bitwiseAND(F.lit((1 << 32) - 1))
+        return (F.xxhash64(chain).bitwiseAND(F.lit((1 << 32) - 1)) - (1 << 31)).cast("int")
 
     def spots(c: Column) -> Column:
         chains = F.transform(c, lambda x, i: F.when(~content(x), F.concat(
@@ -66,7 +66,7 @@ def spot_signatures(text: Column) -> Column:
 
 def fingerprint(signatures: Column) -> Column:
     """The signature set as text, eight hexadecimal digits each."""
-    return F.array_join(F.transform(signatures, lambda s: F.lower(F.lpad(F.hex(s), 8, "0"))), "")
+    return F.array_join(F.transform(signatures, lambda s: F.lower(F.lpad(F.hex(s.cast("long") + (1 << 31)), 8, "0"))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -83,7 +83,7 @@ def _rare_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     in ``COUNTERS`` shared counters: common signatures stand out there, and the counters fit every task.
     """
     def counter(signature: Column) -> Column:
-        return signature % COUNTERS
+        return F.pmod(signature, F.lit(COUNTERS))
 
     uses = dict(sets.select(F.explode("signatures").alias("s")).groupBy(counter(F.col("s"))).count().collect())
     counts = F.split(F.lit(",".join(str(uses.get(i, 0)) for i in range(COUNTERS))), ",").cast("array<bigint>")
@@ -123,11 +123,12 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("signatures").alias("signatures")).withColumn("n", F.size("signatures")), "signature-sets")
     # Similar sets lie in the same range of sizes or in neighbouring ones, so each is entered in two.
     size_range = F.floor(F.log("n") / -math.log(threshold) + 1e-9) if threshold < 1 else F.col("n")
-    entered = stored(_rare_signatures(sets, threshold).select(
-        "id", "n", "signature", F.explode(F.array(size_range, size_range + 1)).alias("sizes")), "rare-signatures")
+    entered = _rare_signatures(sets, threshold).select(
+        "id", "n", "signature", F.explode(F.array(size_range, size_range + 1)).alias("sizes"))
     place = ["signature", "sizes"]
+    # Most places hold a single set, which meets nobody; only the others are written.
     hubs = entered.groupBy(place).agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    met = entered.join(hubs, place)
+    met = stored(entered.join(hubs, place), "rare-signatures")
     to_hub = stored(_similar(met.where("id > hub").select(*_pair("id", "hub")).distinct(), sets, threshold), "hub-links")
     linked = to_hub.select(F.col("high").alias("id"), F.col("low").alias("hub"))
     loose = met.where("id > hub").join(linked, ["id", "hub"], "left_anti")

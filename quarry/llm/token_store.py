@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import TextEncoder, widened
+from quarry.llm.tokens import shared_encoder, widened
 
 SEGMENT_BYTES = 4 << 20
 SELECT_EVERY = 256
@@ -87,7 +87,7 @@ class EliasFano:
 
 
 def _segments(batches: Iterator[pd.DataFrame], tokenizer_file: str, end_id: int) -> Iterator[pd.DataFrame]:
-    encoder = TextEncoder(tokenizer_file)
+    encoder = shared_encoder(tokenizer_file)
     end = encoder.pack([end_id])
     part, offset = TaskContext.get().partitionId(), 0
     keys: list[int | None] = []

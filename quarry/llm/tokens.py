@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -159,6 +160,12 @@ class TextEncoder:
         return [next(other if odd_one else plain) for odd_one in uneven]
 
 
+@cache
+def shared_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this Python worker, which keeps its known words from one task to the next."""
+    return TextEncoder(tokenizer_file)
+
+
 def widened(packed: bytes, width: int) -> bytes:
     """The same ids as little-endian unsigned 32-bit integers."""
     return np.frombuffer(packed, dtype=f"<u{width}").astype("<u4").tobytes()
