@@ -78,7 +78,7 @@ def keyed_record_sql(line: str, category: str) -> str:
 
 def positional_record_sql(line: str) -> str:
     """The record of ``line`` in the positional layout, or null when it does not have that shape."""
-    bracket = "'^\\\\s*\\\\[([^\\\\]]*)\\\\](.*)$'"
+    bracket = "'(?s)^\\\\s*\\\\[([^\\\\]]*)\\\\](.*)$'"
     type_text = _strip("substring_index(substr(tail_, instr(tail_, 'Type-') + 5), ':', 1)")
     record = _struct({
         "exception": _strip("substring_index(rest_, ':', 1)"),

@@ -89,9 +89,9 @@ def user_label_stats(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         _sum_if(pc, w).alias("w_pc"))
 
 
-def merged_user_label_stats(parts: DataFrame) -> DataFrame:
-    """One row per (user, label) from several sets of ``user_label_stats``."""
-    return parts.groupBy("user_id", "label").agg(
+def merged_user_label_stats(parts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per (keys, user, label) from several sets of ``user_label_stats``."""
+    return parts.groupBy(*keys, "user_id", "label").agg(
         *[F.bool_or(c).alias(c) for c in ("ok", "fail", "pc")], *[F.sum(c).alias(c) for c in ("w", "w_ok", "w_fail", "w_pc")])
 
 
@@ -254,14 +254,12 @@ def filter_metric_threshold(metrics: DataFrame, threshold: int) -> DataFrame:
 TOTALS_GROUP = "\u0000totals"
 
 
-def report_metrics(parsed: DataFrame, label_marker: str, error_code: str, prefix: str) -> DataFrame:
-    """RECOVER totals and OS and device rollups from a single pass over the valid lines.
+def report_stats(parsed: DataFrame, label_marker: str, error_code: str, prefix: str) -> DataFrame:
+    """What the service report counts, as one row per (group, user, label): mergeable partial state.
 
     Each valid line is exploded into the groups it counts in: the totals group
     (RECOVER lines, keyed by user and label) and its dimension metric names
-    (successful lines, keyed by user). One two-step aggregation then serves
-    all groups: per (group, user, label), per (group, user), per group, with
-    map-side partial aggregation before each shuffle.
+    (successful lines, keyed by user).
     """
     flagged = flagged_valid_lines(parsed, label_marker, error_code)
     # Only successful lines feed the dimensions; a null client string makes every
@@ -274,7 +272,16 @@ def report_metrics(parsed: DataFrame, label_marker: str, error_code: str, prefix
         F.when(F.col("is_success"), dims).otherwise(F.array().cast("array<string>")))
     facts = valid.select(F.explode(groups).alias("group"), "user_id", "label", "is_success", "is_pc_failure", "weight")
     facts = facts.withColumn("label", F.when(F.col("group") == TOTALS_GROUP, F.col("label")))
-    stats = user_stats(user_label_stats(facts, ["group"]), ["group"]).groupBy("group").agg(*_recover_total_columns())
+    return user_label_stats(facts, ["group"])
+
+
+def report_metrics(stats: DataFrame, prefix: str) -> DataFrame:
+    """RECOVER totals and OS and device rollups from ``report_stats`` of all lines.
+
+    One two-step aggregation serves all groups: per (group, user), then per group, with map-side partial
+    aggregation before each shuffle.
+    """
+    stats = user_stats(stats, ["group"]).groupBy("group").agg(*_recover_total_columns())
     # One projection turns each group row into its metric rows, so the
     # aggregation has a single consumer and the input is scanned once.
     names = recover_metric_names(prefix)
@@ -292,8 +299,12 @@ def service_report(parsed: DataFrame, label_marker: str, error_code: str, prefix
     ENROLL totals and ENROLL-tagged rows are dropped by the name filter, like
     any name containing ``null``; then only values above ``threshold`` stay.
     """
-    report = report_metrics(parsed, label_marker, error_code, prefix)
-    return filter_metric_threshold(filter_metric_names(report), threshold)
+    return service_report_of_stats(report_stats(parsed, label_marker, error_code, prefix), prefix, threshold)
+
+
+def service_report_of_stats(stats: DataFrame, prefix: str, threshold: int) -> DataFrame:
+    """The same report from ``report_stats`` of all lines."""
+    return filter_metric_threshold(filter_metric_names(report_metrics(stats, prefix)), threshold)
 
 
 # ----------------------------------------------------------------------------------------

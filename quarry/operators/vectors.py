@@ -18,9 +18,9 @@ from quarry.session import checkpoint_root
 
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_BODY = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-NUMBER = f"^{NUMBER_BODY}$"
+NUMBER = rf"^{NUMBER_BODY}\z"
 # One index:value pair.
-PAIR = f"^[0-9]+:{NUMBER_BODY}$"
+PAIR = rf"^[0-9]+:{NUMBER_BODY}\z"
 
 
 def with_libsvm_parse(lines: DataFrame) -> DataFrame:

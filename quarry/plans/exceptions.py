@@ -30,7 +30,7 @@ def run_extraction(spark: SparkSession, server_log_path: str, categories, out_di
 
 def run_count_report(spark: SparkSession, records_path: str, out_path: str) -> DataFrame:
     """The count job: read the records text file, count per name plus Total, write one sorted file."""
-    names = E.names_from_record_lines(spark.read.text(records_path))
+    names = E.names_from_record_lines(spark.read.text(records_path, lineSep="\n"))
     counts = E.counts_with_total(names)
     lines = E.sorted_report(counts.repartition(1)).select(
         F.concat_ws("\t", "exception", F.col("n").cast("string")).alias("value"))
@@ -51,7 +51,7 @@ def exception_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "exception_count_report")
     run_extraction(spark, table_path(data_dir, "server_log"), categories, out)
     run_count_report(spark, f"{out}/records", f"{out}/report")
-    lines = spark.read.text(f"{out}/report")
+    lines = spark.read.text(f"{out}/report", lineSep="\n")
     parts = F.split(F.col("value"), "\t")
     return lines.select(F.get(parts, 0).alias("exception"), F.get(parts, 1).cast("bigint").alias("n"))
 

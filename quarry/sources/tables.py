@@ -71,9 +71,13 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     if isinstance(paths, str):
         paths = [paths]
-    raw = spark.read.text(paths).select(
-        F.input_file_name().alias("file_name"), F.spark_partition_id().alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"), "value")
+    return with_line_numbers(spark.read.text(paths).select(F.input_file_name().alias("file_name"), "value"))
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, value)`` from ``(file_name, value)`` rows just as they come from a text scan."""
+    raw = lines.select("file_name", F.spark_partition_id().alias("_split"),
+                       F.monotonically_increasing_id().alias("_pos"), "value")
     runs = raw.groupBy("file_name", "_split").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select("file_name", "_split", "_first",

@@ -46,6 +46,19 @@ def read_stream(spark: SparkSession, data_dir: str, table: str,
     return reader.parquet(stream_source_path(spark, table_path(data_dir, table)))
 
 
+def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read raw text files as they arrive in ``folder`` or below, as ``(file_name, line_no, value)``.
+
+    Only a line feed ends a line. ``line_no`` is null, since a stream cannot number lines; the rows of a
+    micro-batch can be numbered with ``with_line_numbers``. Each path counts once, however old its time
+    stamp is when it arrives, so the checkpoint remembers all of them. Files must be complete on arrival.
+    """
+    reader = (spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", True).option("maxFileAge", "36500d"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(F.input_file_name().alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "value")
+
+
 def drop_duplicate_keys(stream: DataFrame, keys: list[str], spread: int = 64) -> DataFrame:
     """Streaming de-duplication on ``keys`` that stays balanced when one key has a huge share of rows.
 

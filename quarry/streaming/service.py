@@ -1,8 +1,8 @@
-"""Streaming service-log jobs: live RECOVER totals and hourly RECOVER counts.
+"""Streaming service-log jobs: the live service report, live RECOVER totals and hourly RECOVER counts.
 
-Both keep their state with the checkpoint and publish the full current result
+All keep their state with the checkpoint and publish the full current result
 after each batch as a snapshot. Neither uses a watermark: lines may arrive days
-late and must still count. The totals keep one row per batch, user and label;
+late and must still count. The report and the totals keep one row per user and label;
 the hourly counts keep one row per hour.
 """
 
@@ -19,7 +19,9 @@ from quarry.operators import kpis as K
 from quarry.operators import servicelog as SL
 from quarry.session import new_work_dir
 from quarry.sources.settings import JobSettings, load_settings
+from quarry.sources.tables import with_line_numbers
 from quarry.streaming import common as C
+from quarry.streaming.runs import BatchRuns
 
 METRIC_SCHEMA = T.StructType([T.StructField("metric", T.StringType()), T.StructField("value", T.LongType())])
 HOURLY_SCHEMA = T.StructType([
@@ -35,24 +37,42 @@ def start_recover_totals_stream(lines: DataFrame, settings: JobSettings, out_dir
                                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the live RECOVER totals over a stream of request-log lines.
 
-    Each batch is folded to one row per (user, label) and stored beside the
-    checkpoint under its batch id; the totals over all stored rows are written as
-    a snapshot under ``out_dir``. A replayed batch overwrites its own two folders,
-    so no line counts twice, and every line is read once.
+    Each batch is folded to one row per (user, label) and stored beside the checkpoint, where rows of
+    earlier batches are merged as they grow in number; the totals over all of them are written as a
+    snapshot under ``out_dir``. A replayed batch writes the same folders again, so no line counts twice,
+    and every line is read once.
     """
     recover = K.recover_lines(SL.parse_service_log(lines), settings.label_marker, settings.error_code)
-    users = f"{checkpoint}/users"
+    users = BatchRuns(f"{checkpoint}/user-runs", K.merged_user_label_stats)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        stats = K.user_label_stats(batch)
-        stats.write.mode("overwrite").parquet(f"{users}/{C.SNAPSHOT_PREFIX}{batch_id:012d}")
-        stored = batch.sparkSession.read.schema(stats.schema).parquet(users)
-        totals = K.recover_totals_of_users(K.merged_user_label_stats(stored), settings.metric_prefix)
-        C.snapshot_writer(out_dir)(totals, batch_id)
+        per_label = users.add(K.user_label_stats(batch), batch_id)
+        C.snapshot_writer(out_dir)(K.recover_totals_of_users(per_label, settings.metric_prefix), batch_id)
 
     return C.apply_trigger(recover.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), trigger).start()
 
 
+def start_service_report_stream(lines: DataFrame, settings: JobSettings, out_dir: str, checkpoint: str,
+                                trigger: dict | None = None, numbers_lines: bool = False) -> StreamingQuery:
+    """Keep the whole filtered service report current over a stream of request-log lines.
+
+    After each batch the report over all lines so far is written as a snapshot under ``out_dir/report``,
+    and the batch's lines with fewer than ten fields to ``out_dir/quarantine``, with their file and
+    line number; ``numbers_lines`` works these out for raw text files. What the report counts is kept per metric, user and label as in the live totals.
+    """
+    prefix = settings.metric_prefix
+    stats = BatchRuns(f"{checkpoint}/report-runs", lambda parts: K.merged_user_label_stats(parts, ["group"]))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        placed = with_line_numbers(batch) if numbers_lines else batch
+        C.snapshot_writer(f"{out_dir}/quarantine")(SL.quarantined_lines(SL.parse_service_log(placed)), batch_id)
+        parsed = SL.parse_service_log(batch)
+        merged = stats.add(K.report_stats(parsed, settings.label_marker, settings.error_code, prefix), batch_id)
+        C.snapshot_writer(f"{out_dir}/report")(K.service_report_of_stats(merged, prefix, settings.least_dim_fact), batch_id)
+
+    return C.apply_trigger(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), trigger).start()
+
+
 def recover_kpi_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live totals over the whole request log and return the final snapshot."""
     work = new_work_dir(spark, "recover_kpi_totals_stream")
