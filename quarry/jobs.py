@@ -110,6 +110,58 @@ def _word_lookup(spark, a) -> dict:
     return {"word": a.word, "files": files}
 
 
+def _phrase_search(spark, a) -> dict:
+    """Print where phrases, separated by commas, begin, from a written index."""
+    from quarry.operators.text import find_phrases
+
+    phrases, places = [p for p in a.phrases.split(",") if p.strip()], 0
+    for row in find_phrases(spark.read.parquet(a.index), phrases).orderBy("phrase", "file_name", "line_no", "word_no").toLocalIterator():
+        print(*row, sep="\t")
+        places += 1
+    return {"phrases": len(phrases), "places": places}
+
+
+def _daily_users(spark, a) -> dict:
+    """Add new request-log lines to the stored daily users."""
+    from quarry.operators import kpis as K
+    from quarry.operators.periods import add_daily_users
+    from quarry.operators.servicelog import parse_service_log
+
+    s = load_settings_from(spark, a.settings)
+    parsed = parse_service_log(read_lines(spark, a.request_log, a.input_format))
+    add_daily_users(K.recover_lines(parsed, s.label_marker, s.error_code), a.summaries)
+    return {"summaries": a.summaries}
+
+
+def _users_between(spark, a) -> dict:
+    """Distinct users of one period, from the stored daily users."""
+    from quarry.operators.periods import read_daily_users, users_between
+
+    return users_between(read_daily_users(spark, a.summaries), a.first_day, a.last_day).first().asDict()
+
+
+def _pseudonymise(spark, a) -> dict:
+    """Write a copy of the request log without user ids. The secret comes from a file, so that no process list shows it."""
+    from pathlib import Path
+
+    from quarry.operators.pseudonyms import pseudonymised
+    from quarry.operators.sinks import write_table
+
+    secret = Path(a.secret_file).read_bytes().strip()
+    write_table(pseudonymised(read_lines(spark, a.request_log, a.input_format), secret), a.output)
+    return {"output": a.output}
+
+
+def _sentiment_update(spark, a) -> dict:
+    """Teach the model in a folder newly labelled messages; the same --name again replaces what it taught before."""
+    from quarry.plans.sentiment import run_model_update
+    from quarry.sources.tables import LABELLED_SCHEMA, read_labelled_csv
+
+    labelled = read_labelled_csv(spark, a.labelled) if a.input_format == "csv" else spark.read.schema(LABELLED_SCHEMA).parquet(a.labelled)
+    model = run_model_update(spark, labelled, load_settings_from(spark, a.settings).num_features, a.model, a.name)
+    return {"classes": model.select("label").distinct().count(), "model": f"{a.model}/model"}
+
+
 def _sentiment_training(spark, a) -> dict:
     from quarry.plans.sentiment import run_sentiment_training
     from quarry.sources.tables import LABELLED_SCHEMA, read_labelled_csv
@@ -176,11 +228,13 @@ def _service_log_upsert(spark, a) -> dict:
     return {"inserted": upsert_new_keys(source, a.target, ["file_name", "line_no"])}
 
 
-def _live_source(spark, path: str, table: str, max_files: int | None):
+def _live_source(spark, path: str, table: str, max_files: int | None, input_format: str = "parquet"):
     """A stream of the files of ``path``, at most ``max_files`` a batch."""
     from quarry.sources.tables import SCHEMAS
-    from quarry.streaming.common import stream_source_path
+    from quarry.streaming.common import read_text_stream, stream_source_path
 
+    if input_format == "text":
+        return read_text_stream(spark, path, max_files)
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -214,7 +268,7 @@ def _stream_job(starter, table: str):
     """A streaming job reading ``--source`` (a folder of parquet files) as ``table``."""
     def run(spark, a) -> dict:
         settings = load_settings_from(spark, a.settings) if a.settings else None
-        source = _live_source(spark, a.source, table, a.max_files)
+        source = _live_source(spark, a.source, table, a.max_files, getattr(a, "input_format", "parquet"))
         trigger = {"availableNow": True} if a.available_now else {"processingTime": a.trigger}
         q = starter(source, settings, a.output, a.checkpoint, trigger)
         q.awaitTermination(a.seconds) if a.seconds else q.awaitTermination()
@@ -249,6 +303,24 @@ def _minute_starter(source, s, out, cp, trigger):
     return start_minute_counts_stream(source, s.track_keywords, s.stream_lang, out, cp, trigger)
 
 
+def _live_service_report(spark, a) -> dict:
+    """Keep the service report current while log files arrive."""
+    from quarry.streaming.service import start_service_report_stream
+
+    def starter(source, s, out, cp, trigger):
+        return start_service_report_stream(source, s, out, cp, trigger, numbers_lines=a.input_format == "text")
+    return _stream_job(starter, "request_log")(spark, a)
+
+
+def _changing_keywords(spark, a) -> dict:
+    """Match messages with a table of keywords that may change meanwhile."""
+    from quarry.streaming.messages import start_changing_keywords_stream
+
+    def starter(source, s, out, cp, trigger):
+        return start_changing_keywords_stream(source, a.keywords, s.stream_lang, out, cp, trigger)
+    return _stream_job(starter, "message_stream")(spark, a)
+
+
 def _saved_model_stream(start_name: str):
     """A job over matching messages as they arrive, with a saved sentiment model."""
     def run(spark, a) -> dict:
@@ -285,6 +357,14 @@ JOBS = {
     "word-search": (_word_search, [("--lines", True), ("--output", True), ("--word", False), ("--settings", False)]),
     "word-index": (_word_index, [("--lines", True), ("--output", True)]),
     "word-lookup": (_word_lookup, [("--index", True), ("--word", True)]),
+    "phrase-search": (_phrase_search, [("--index", True), ("--phrases", True)]),
+    "daily-users": (_daily_users, [("--request-log", True), ("--settings", True), ("--summaries", True)]),
+    "users-between": (_users_between, [("--summaries", True), ("--first-day", True), ("--last-day", True)]),
+    "pseudonymise": (_pseudonymise, [("--request-log", True), ("--secret-file", True), ("--output", True)]),
+    "sentiment-update": (_sentiment_update, [("--labelled", True), ("--settings", True), ("--model", True), ("--name", True)]),
+    "live-service-report": (_live_service_report, [("--source", True), ("--settings", True), ("--output", True), ("--checkpoint", True)]),
+    "changing-keywords-stream": (_changing_keywords, [("--source", True), ("--settings", True), ("--keywords", True),
+                                                      ("--output", True), ("--checkpoint", True)]),
     "sentiment-training": (_sentiment_training, [("--labelled", True), ("--settings", True), ("--output", True)]),
     "sentiment-scoring": (_sentiment_scoring, [("--messages", True), ("--model", True), ("--output", True)]),
     "vector-stats": (_vector_stats, [("--points", True), ("--output", True)]),
@@ -310,6 +390,9 @@ FORMATS = {
     "recover-only-report": ["parquet", "text"], "exploratory-report": ["parquet", "text"],
     "exception-records": ["parquet", "text"], "word-search": ["parquet", "text"],
     "word-index": ["parquet", "text"],
+    "live-service-report": ["text", "parquet"], "recover-totals-stream": ["parquet", "text"],
+    "hourly-recover-stream": ["parquet", "text"], "exception-counts-stream": ["parquet", "text"],
+    "daily-users": ["parquet", "text"], "pseudonymise": ["parquet", "text"], "sentiment-update": ["parquet", "csv"],
     "service-log-upsert": ["parquet", "text"], "sentiment-training": ["parquet", "csv"],
     "vector-stats": ["parquet", "text"], "logistic-training": ["parquet", "text"],
     "vector-scoring": ["parquet", "text"],

@@ -18,6 +18,17 @@ def keyword_filter(messages: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return messages.where(TX.mentions_keyword(F.col("text"), keywords))
 
 
+def keywords_held(messages: DataFrame, keywords: DataFrame) -> DataFrame:
+    """``(msg_id, keyword, received_at)``: keywords of each message that held when it was received.
+
+    ``keywords`` has keyword (lower case), valid_from (included) and valid_until (not included); a null leaves that end open.
+    """
+    words = messages.select("msg_id", "received_at", F.explode(F.array_distinct(TX.keyword_tokens(F.col("text")))).alias("keyword"))
+    held = (F.coalesce(F.col("received_at") >= F.col("valid_from"), F.lit(True))
+            & F.coalesce(F.col("received_at") < F.col("valid_until"), F.lit(True)))
+    return words.join(keywords, "keyword").where(held).select("msg_id", "keyword", "received_at").distinct()
+
+
 def language_filter(messages: DataFrame, lang: str) -> DataFrame:
     """Messages whose language tag equals ``lang`` exactly (no detection)."""
     return messages.where(F.col("lang") == lang)

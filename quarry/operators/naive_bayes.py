@@ -16,6 +16,7 @@ likelihood: ``log_prior = ln((n_c + 1) / (n + K))`` and
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -88,13 +89,15 @@ def class_bucket_counts(items: DataFrame, num_features: int, text_col: str = "te
 
 
 def fit(items: DataFrame, num_features: int, text_col: str = "text") -> DataFrame:
-    """The model table: one row per class and bucket ``0..num_features-1``.
+    """The model table: one row per class and bucket ``0..num_features-1``."""
+    return model_of_counts(class_bucket_counts(items, num_features, text_col), num_features)
 
-    The windows see counts per class and bucket, never messages.
-    """
+
+def model_of_counts(counts: DataFrame, num_features: int) -> DataFrame:
+    """The model table from ``class_bucket_counts``. The windows see counts per class and bucket, never messages."""
     is_class = F.col("bucket") == MESSAGE
     per_class, everything = Window.partitionBy("label"), Window.partitionBy()
-    counts = class_bucket_counts(items, num_features, text_col).select(
+    counts = counts.select(
         "label", "bucket", "n",
         F.sum(F.when(is_class, F.col("n"))).over(per_class).alias("n_c"),
         F.coalesce(F.sum(F.when(~is_class, F.col("n"))).over(per_class), F.lit(0)).alias("tf_c"),
@@ -169,6 +172,19 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_SCHEMA).parquet(path)
 
 
+def learn(items: DataFrame, num_features: int, path: str, name: str) -> DataFrame:
+    """Add ``items`` to the counts kept in ``path`` and return the model of everything learned so far.
+
+    Only the counts and the new items are read. Each update has a ``name`` and a folder of its own, so one that is
+    stopped and run again replaces its own counts and learns no item twice.
+    """
+    spark, counts = items.sparkSession, f"{path}/features={num_features}"
+    folder = hashlib.sha256(name.encode("utf-8")).hexdigest()[:32]
+    class_bucket_counts(items, num_features).coalesce(1).write.mode("overwrite").parquet(f"{counts}/update={folder}")
+    learned = spark.read.schema("label double, bucket int, n bigint").parquet(counts)
+    return model_of_counts(learned.groupBy("label", "bucket").agg(F.sum("n").alias("n")), num_features)
+
+
 def sentiment_word(c: Column) -> Column:
     """``positive`` for 1.0, else ``negative``."""
     return F.when(c == 1.0, F.lit("positive")).otherwise(F.lit("negative"))

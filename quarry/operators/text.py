@@ -8,11 +8,17 @@ top-k followed by one small merge, never a global sort.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as TX
 
+LINES_A_BLOCK = 1024
+PLACES_A_BLOCK = 4096
+
 
 def stop_word_set(stop_lines: DataFrame) -> DataFrame:
     """Distinct stop words: each line split on whitespace, non-empty pieces, case kept."""
@@ -50,22 +56,70 @@ def word_by_file(lines: DataFrame, word: str) -> DataFrame:
         F.count("*").cast("bigint").alias("lines_with_word"))
 
 
+def word_places(lines: DataFrame) -> DataFrame:
+    """Every token with its line, its number in the line (from 1) and its place in the file (from 0).
+
+    A file may be very long, so its lines are cut into blocks: places are summed up within a block, and
+    one row per block carries the sum on.
+    """
+    cut = lines.select("file_name", "line_no", TX.ascii_tokens(F.col("value")).alias("tokens"),
+                       F.expr(f"line_no div {LINES_A_BLOCK}").alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_lines").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = cut.groupBy("file_name", "_lines").agg(F.sum(F.size("tokens")).alias("n")).select(
+        "file_name", "_lines", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("file_name", "_lines").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    start = cut.withColumn("_start", F.coalesce(F.sum(F.size("tokens")).over(within), F.lit(0)))
+    return start.join(blocks, ["file_name", "_lines"]).select(
+        "file_name", "line_no", (F.col("_before") + F.col("_start")).alias("_first"), F.posexplode("tokens").alias("_at", "token")).select(
+        "token", "file_name", "line_no", (F.col("_at") + 1).alias("word_no"), (F.col("_first") + F.col("_at")).alias("place"))
+
+
 def word_index(lines: DataFrame) -> DataFrame:
-    """Per token and file that holds it: the lines with the token, ascending, and its occurrences."""
-    found = lines.select("file_name", "line_no", F.explode(TX.ascii_tokens(F.col("value"))).alias("token"))
-    return found.groupBy("token", "file_name").agg(
-        F.array_sort(F.collect_set("line_no")).alias("lines"), F.count("*").alias("occurrences"))
+    """Per token, file and block of the file: the places where the token stands, in order.
+
+    A block holds at most ``PLACES_A_BLOCK`` tokens of a file, so no row grows with a frequent word.
+    """
+    return word_places(lines).groupBy("token", "file_name", F.expr(f"place div {PLACES_A_BLOCK}").alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct("place", "line_no", "word_no"))).alias("places"))
 
 
 def write_word_index(lines: DataFrame, path: str) -> None:
     """Write the index in token order, so that looking up a token reads only the files and row groups near it."""
-    ordered = word_index(lines).repartitionByRange("token", "file_name").sortWithinPartitions("token", "file_name")
-    ordered.write.mode("overwrite").parquet(path)
+    order = ["token", "file_name", "block"]
+    word_index(lines).repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+
+
+def indexed_lines(index: DataFrame) -> DataFrame:
+    """Per token and file: the lines with the token, ascending, and its occurrences."""
+    found = index.select("token", "file_name", F.col("places.line_no").alias("lines"))
+    # Lines are made distinct within each block first; a line may run over the end of a block.
+    counted = found.select("token", "file_name", F.array_distinct("lines").alias("lines"), F.size("lines").alias("n"))
+    return counted.groupBy("token", "file_name").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines"), F.sum("n").alias("occurrences"))
 
 
 def look_up(index: DataFrame, word: str) -> DataFrame:
     """Where ``word`` occurs (case-sensitive), from a written index."""
-    return index.where(F.col("token") == word)
+    return indexed_lines(index.where(F.col("token") == word))
+
+
+def find_phrases(index: DataFrame, phrases: Sequence[str]) -> DataFrame:
+    """``(phrase, file_name, line_no, word_no)``: where each phrase begins, from a written index.
+
+    Phrases are cut into tokens as the lines were. Their tokens must follow one another in the file, also across
+    lines. Only the rows of these tokens are read.
+    """
+    cut = {p: [t for t in re.split(TX.ASCII_NON_WORD, p) if t] for p in phrases}
+    parts = [F.struct(F.lit(p).alias("phrase"), F.lit(t).alias("word"), F.lit(i).alias("nth"), F.lit(len(words)).alias("words"))
+             for p, words in cut.items() for i, t in enumerate(words)]
+    tokens = sorted({t for words in cut.values() for t in words})
+    wanted = F.filter(F.array(*parts), lambda p: p["word"] == F.col("token")) if parts else F.expr(
+        "CAST(array() AS array<struct<phrase string, word string, nth int, words int>>)")
+    found = index.where(F.col("token").isin(tokens)).select("file_name", "places", F.inline(wanted)).select(
+        "phrase", "nth", "words", "file_name", F.inline("places"))
+    starts = found.groupBy("phrase", "words", "file_name", (F.col("place") - F.col("nth")).alias("start")).agg(
+        F.count("*").alias("n"), F.min(F.when(F.col("nth") == 0, F.struct("line_no", "word_no"))).alias("first"))
+    return starts.where("n = words").select("phrase", "file_name", "first.line_no", "first.word_no")
 
 
 def content_word_counts(lines: DataFrame, stop_words: DataFrame, text_col: str = "value") -> DataFrame:

@@ -496,6 +496,17 @@ WORD_COUNTS_SQL = f"SELECT token, CAST(count(*) AS BIGINT) AS n FROM (SELECT unn
 WORD_INDEX_SQL = f"""SELECT token, file_name, list_sort(list(DISTINCT line_no)) AS lines, count(*) AS occurrences
 FROM (SELECT file_name, line_no, unnest({TOKENS}) AS token FROM prose_lines) GROUP BY token, file_name"""
 
+PHRASE_SEARCH_SQL = f"""WITH phrases(phrase, words) AS (VALUES
+  ('ember''s', ['ember', 's']), ('th'' ember', ['th', 'ember']), ('ember-lit', ['ember', 'lit']), ('the ember', ['the', 'ember']),
+  ('ember ember ember', ['ember', 'ember', 'ember']), ('Ember', ['Ember'])),
+places AS (SELECT file_name, line_no, word_no, tokens[word_no] AS token,
+    row_number() OVER (PARTITION BY file_name ORDER BY line_no, word_no) AS place
+  FROM (SELECT file_name, line_no, tokens, unnest(range(1, len(tokens) + 1)) AS word_no
+        FROM (SELECT file_name, line_no, {TOKENS} AS tokens FROM prose_lines))),
+texts AS (SELECT file_name, list(token ORDER BY place) AS all_tokens FROM places GROUP BY file_name)
+SELECT phrase, file_name, line_no, CAST(word_no AS INTEGER) AS word_no FROM places JOIN texts USING (file_name), phrases
+WHERE token = words[1] AND all_tokens[place:place + len(words) - 1] = words"""
+
 WORD_OCCURRENCE_COUNT_SQL = _with(SETTINGS) + f"""
 SELECT s.search_word AS word, CAST((SELECT count(*) FROM (SELECT unnest({TOKENS}) AS token FROM prose_lines)
   WHERE token = s.search_word) AS BIGINT) AS occurrences FROM settings s"""
@@ -555,6 +566,10 @@ HASHED_BIGRAM_FEATURES_SQL = _with(SETTINGS, USABLE, FEATURES) + "SELECT item_id
 
 NAIVE_BAYES_MODEL_SQL = _with(SETTINGS, USABLE, FEATURES, MODEL) + "SELECT label, bucket, log_prior, log_likelihood FROM model"
 
+FEATURE_MATRIX_PRODUCT_SQL = _with(SETTINGS, USABLE, FEATURES) + """
+SELECT CAST(a.bucket AS INTEGER) AS i, CAST(b.bucket AS INTEGER) AS j, CAST(sum(a.count * b.count) AS BIGINT) AS value
+FROM feats a JOIN feats b USING (item_id) GROUP BY a.bucket, b.bucket"""
+
 PREDICTIONS = """scores AS (
   SELECT u.item_id, c.label AS cls, c.log_prior + coalesce(x.s, 0) AS score
   FROM usable u CROSS JOIN (SELECT DISTINCT label, log_prior FROM model) c
@@ -619,6 +634,26 @@ SELECT CAST(j AS INTEGER) AS j, CAST(count(*) AS BIGINT) AS count, max(x) AS max
   FROM points p, (SELECT unnest(range(0, (SELECT w FROM w))) AS j))
 GROUP BY j"""
 
+# ----------------------------------------------------------------------------------------
+# Periods and cohorts
+
+RECOVER_USERS_ANY_PERIOD_SQL = _with(SETTINGS, PARSED, FLAGGED, RECOVER, r"""there AS (
+  SELECT DISTINCT TRY_CAST(event_date AS DATE) AS day, user_id, ok FROM rec
+  WHERE regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(event_date AS DATE) IS NOT NULL)""") + """
+SELECT a.day AS from_date, b.day AS to_date, count(DISTINCT user_id) AS users,
+  count(DISTINCT user_id) FILTER (WHERE ok) AS success_users, count(DISTINCT user_id) FILTER (WHERE NOT ok) AS failure_users
+FROM (SELECT DISTINCT day FROM there) a JOIN (SELECT DISTINCT day FROM there) b ON a.day <= b.day
+JOIN there t ON t.day BETWEEN a.day AND b.day GROUP BY a.day, b.day"""
+
+ENROLMENT_COHORTS_SQL = _with(SETTINGS, PARSED, FLAGGED, r"""timed AS (
+  SELECT *, CAST(event_millis AS BIGINT) AS ms, CAST(epoch_ms(CAST(event_millis AS BIGINT)) AS DATE) AS day FROM flagged
+  WHERE user_id <> '' AND regexp_full_match(event_millis, '[0-9]{1,13}'))""", """enrolled AS (
+  SELECT user_id, min(ms) AS since, CAST(epoch_ms(min(ms)) AS DATE) AS enrolled_on FROM timed WHERE is_enroll AND ok GROUP BY user_id)""") + """
+SELECT e.enrolled_on, CAST(t.day - e.enrolled_on AS INTEGER) AS days_later,
+  (SELECT count(*) FROM enrolled x WHERE x.enrolled_on = e.enrolled_on) AS enrolled_users,
+  count(DISTINCT t.user_id) AS returned_users, count(DISTINCT t.user_id) FILTER (WHERE t.ok) AS recovered_users
+FROM enrolled e JOIN timed t ON t.user_id = e.user_id AND t.is_recover AND t.ms > e.since GROUP BY ALL"""
+
 # ----------------------------------------------------------------------------------------
 # Messages
 
@@ -697,6 +732,11 @@ def reference_sql() -> dict[str, str]:
         "exception_summaries": EXCEPTION_SUMMARIES_SQL,
         "word_counts": WORD_COUNTS_SQL,
         "word_index": WORD_INDEX_SQL,
+        "phrase_search": PHRASE_SEARCH_SQL,
+        "feature_matrix_product": FEATURE_MATRIX_PRODUCT_SQL,
+        "sentiment_model_update": NAIVE_BAYES_MODEL_SQL,
+        "recover_users_any_period": RECOVER_USERS_ANY_PERIOD_SQL,
+        "enrolment_cohorts": ENROLMENT_COHORTS_SQL,
         "word_occurrence_count": WORD_OCCURRENCE_COUNT_SQL,
         "search_word_by_file": SEARCH_WORD_BY_FILE_SQL,
         "stop_word_set": STOP_WORD_SET_SQL,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import naive_bayes as NB
+from quarry.operators.tiles import times_transpose
 from quarry.session import checkpoint_root, new_work_dir
 from quarry.sources.settings import JobSettings, load_settings
 from quarry.sources.tables import read_table
@@ -43,6 +44,36 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return NB.load_model(spark, path)
 
 
+def run_model_update(spark: SparkSession, labelled: DataFrame, num_features: int, model_dir: str, name: str) -> DataFrame:
+    """Teach the model kept in ``model_dir`` the usable messages of ``labelled``; returns the updated model table.
+
+    ``model_dir/counts`` is what later updates build on, ``model_dir/model`` what scoring reads. ``name`` tells one
+    update from another: running it again replaces what it taught before.
+    """
+    NB.save_model(NB.learn(NB.usable_messages(labelled), num_features, f"{model_dir}/counts", name), f"{model_dir}/model")
+    return NB.load_model(spark, f"{model_dir}/model")
+
+
+def sentiment_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model after it has learned the messages of each feed, one feed after the other."""
+    labelled, s = read_table(spark, data_dir, "labelled_messages"), load_settings(spark, data_dir)
+    path, source = new_work_dir(spark, "sentiment_model_update"), F.col("sentiment_source")
+    feeds = [r[0] for r in labelled.select(source).distinct().orderBy(source != "feed_a", source).collect()]
+    for feed in feeds:
+        model = run_model_update(spark, labelled.where(source == feed), s.num_features, path, feed)
+    return model
+
+
+def feature_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often letter-pair buckets occur together: the bucket matrix of all messages times its transpose."""
+    items, s = _usable(spark, data_dir)
+    entries = NB.bigram_features(items, s.num_features).select(F.col("bucket").alias("i"), F.col("item_id").alias("k"), F.col("count").alias("value"))
+    path = new_work_dir(spark, "feature_matrix")
+    entries.write.parquet(path)
+    product = times_transpose(spark.read.schema(entries.schema).parquet(path))
+    return product.select(F.col("i").cast("int").alias("i"), F.col("j").cast("int").alias("j"), F.col("value").cast("bigint").alias("value"))
+
+
 def score_messages(spark: SparkSession, messages: DataFrame, model_path: str) -> DataFrame:
     """Each distinct message scored by the model saved in ``model_path``, without training."""
     model = NB.NaiveBayesModel.from_table(NB.load_model(spark, model_path))

@@ -8,13 +8,18 @@ session's checkpoint root and return the written result.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import cohorts
 from quarry.operators import journeys as J
 from quarry.operators import kpis as K
+from quarry.operators import periods as P
 from quarry.operators import servicelog as SL
 from quarry.operators import sinks
+from quarry.operators.pseudonyms import pseudonymised
 from quarry.operators.upsert import read_target, upsert_new_keys
 from quarry.session import new_work_dir, table_path
 from quarry.sources.settings import JobSettings, load_settings
@@ -347,3 +352,24 @@ def service_log_dedup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_work_dir(spark, "service_log_dedup_upsert")
     print(f"rows inserted: {upsert_new_keys(source, target, ['file_name', 'line_no'])}")
     return read_target(spark, target, source.schema)
+
+
+def recover_users_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct RECOVER users of every period of days, from the stored daily summaries."""
+    parsed, s = _ctx(spark, data_dir)
+    path = new_work_dir(spark, "recover_users_any_period")
+    P.add_daily_users(K.recover_lines(parsed, s.label_marker, s.error_code), path)
+    return P.users_of_all_periods(P.read_daily_users(spark, path))
+
+
+def enrolment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each day of enrolment come back to recover, by days since."""
+    parsed, s = _ctx(spark, data_dir)
+    return cohorts.enrolment_cohorts(K.flagged_valid_lines(parsed, s.label_marker, s.error_code))
+
+
+def pseudonymised_request_log(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """A written copy of the request log without user ids; a fresh secret is made unless one is given."""
+    path = new_work_dir(spark, "pseudonymised_request_log")
+    sinks.write_table(pseudonymised(read_table(spark, data_dir, "request_log"), secret or secrets.token_bytes(32)), path)
+    return spark.read.parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from quarry.session import new_work_dir, table_path
 from quarry.sources.settings import load_settings
 from quarry.sources.tables import read_lines, read_table
 
+#: What is looked for unless a caller says otherwise.
+PHRASES = ("ember's", "th' ember", "ember-lit", "the ember", "ember ember ember", "Ember")
+
 
 def run_word_search(spark: SparkSession, lines_path: str, word: str, out_dir: str,
                     input_format: str = "parquet") -> DataFrame:
@@ -41,10 +46,17 @@ def search_word_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search index of the prose corpus, written as a table and read back."""
+    """Lines of each word and file, from the written search index of the prose corpus."""
     path = new_work_dir(spark, "word_index")
     T.write_word_index(read_table(spark, data_dir, "prose_lines"), path)
-    return spark.read.parquet(path)
+    return T.indexed_lines(spark.read.parquet(path))
+
+
+def phrase_search(spark: SparkSession, data_dir: str, phrases: Sequence[str] = PHRASES) -> DataFrame:
+    """Where the phrases occur in the prose corpus, found in its written search index."""
+    path = new_work_dir(spark, "phrase_search")
+    T.write_word_index(read_table(spark, data_dir, "prose_lines"), path)
+    return T.find_phrases(spark.read.parquet(path), phrases)
 
 
 def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:

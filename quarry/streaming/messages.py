@@ -35,6 +35,8 @@ MINUTE_SCHEMA = T.StructType([
     T.StructField("authors", T.LongType()),
 ])
 
+KEYWORD_SCHEMA = "keyword string, valid_from timestamp_ntz, valid_until timestamp_ntz"
+KEYWORD_MATCH_SCHEMA = "msg_id bigint, keyword string, received_at timestamp_ntz"
 DAILY_SENTIMENT_SCHEMA = "day date, messages bigint, positive bigint, negative bigint"
 
 
@@ -116,6 +118,24 @@ def deduplicated_message_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/out")
 
 
+def start_changing_keywords_stream(messages: DataFrame, keyword_table: str, lang: str, out_dir: str,
+                                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Match messages in ``lang`` with a table of keywords that people may change while the job runs.
+
+    ``keyword_table`` is a parquet folder of (keyword, valid_from, valid_until), either end open if null. Each
+    micro-batch reads it anew and joins it, so a change counts from the next batch on, and the list may have any
+    length. A keyword counts for a message received while it held. Every message id is taken once; each batch
+    writes its matches, (msg_id, keyword, received_at), to a folder of its own, which a replay overwrites.
+    """
+    once = C.drop_duplicate_keys(M.language_filter(messages, lang).select("msg_id", "received_at", "text"), ["msg_id"])
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        keywords = batch.sparkSession.read.schema(KEYWORD_SCHEMA).parquet(keyword_table).withColumn("keyword", F.lower("keyword"))
+        C.snapshot_writer(out_dir)(M.keywords_held(batch, keywords), batch_id)
+
+    return C.apply_trigger(once.writeStream.option("checkpointLocation", checkpoint).foreachBatch(match), trigger).start()
+
+
 def start_minute_counts_stream(messages: DataFrame, keywords: Sequence[str], lang: str, out_dir: str,
                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Distinct matching messages and authors per posting minute, no lateness cut-off.

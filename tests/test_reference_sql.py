@@ -64,6 +64,11 @@ QUERIES = {
     "exception_summaries": exc.exception_summaries,
     "word_counts": txt.word_counts,
     "word_index": txt.word_index,
+    "phrase_search": txt.phrase_search,
+    "feature_matrix_product": sen.feature_matrix_product,
+    "sentiment_model_update": sen.sentiment_model_update,
+    "recover_users_any_period": svc.recover_users_any_period,
+    "enrolment_cohorts": svc.enrolment_cohorts,
     "word_occurrence_count": txt.word_occurrence_count,
     "search_word_by_file": txt.search_word_by_file,
     "stop_word_set": txt.stop_word_set,
