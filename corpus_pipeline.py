@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.digest_index import exact_duplicates
@@ -42,10 +42,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or twice."""
-    taken = mix_sources(docs).where("copies > 0").select(
-        F.col("doc_id").alias("taken"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken"])).select([docs[c] for c in docs.columns])
+    """Each document as often as the mix takes it: not at all, once or twice.
+
+    Rows that share an id share what the mix takes of them: the first rows by text get one copy more where it does not divide.
+    """
+    same = Window.partitionBy("doc_id")
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("taken")).agg(F.sum("copies").alias("_copies"))
+    rows = docs.withColumns({"_rows": F.count("*").over(same), "_nth": F.row_number().over(same.orderBy("text"))})
+    rows = rows.join(taken, rows["doc_id"].eqNullSafe(taken["taken"]))
+    own = F.expr("_copies div _rows + if(_nth <= _copies % _rows, 1, 0)")
+    return rows.withColumn("_own", own).where("_own > 0").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_own").cast("long")))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Language identification with interpolated Kneser-Ney character models, one per language.
 
 A model predicts each letter of a word from the three before it. Its tables are sorted arrays of
-n-gram hashes; as hashes lie below ``SLOTS``, no table can outgrow that, whatever the corpus. The
+letter groups, each packed into one 64-bit number, so no two groups are ever mixed up. All models together
+know at most ``MOST_GRAMS`` groups, the most frequent ones of each language. The
 language with the lowest cross-entropy per letter wins. A text that fits the best language worse
 than nearly all documents of known language do is marked as rejected.
 """
@@ -15,14 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.ordinal_quality import sampled
 from quarry.llm.work import HELD_OUT_FOLDS, held_out, stored
 
 ORDER = 4
-SLOTS = 4_194_301
+MOST_GRAMS = 4_000_000
 DISCOUNT = 0.75
 ALPHABET = 1 << 16
 #: Surrogates and private characters.
@@ -30,6 +31,7 @@ NO_LETTERS = range(0xD800, 0xF900)
 CALIBRATION_ROWS = 3_000
 ACCEPTED = 0.995
 CACHED = 400_000
+#: Also finds fractions and circled digits, which are no letters.
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -50,7 +52,10 @@ def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _letter_runs(text: str | None) -> list[str]:
-    return LETTERS.findall((text or "").lower().replace("\0", " "))
+    runs = LETTERS.findall((text or "").lower().replace("\0", " "))
+    if not runs or "".join(runs).isalpha():
+        return runs
+    return "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
@@ -70,60 +75,81 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def _slot(gram: Column | np.ndarray):
-    return F.pmod(gram, F.lit(SLOTS)).cast("int") if isinstance(gram, Column) else np.mod(gram, SLOTS)
+@dataclass(frozen=True)
+class GramTable:
+    """A value for some languages of each of the ascending ``grams``; the languages of gram i start at ``starts[i]``."""
+
+    grams: np.ndarray
+    starts: np.ndarray
+    languages: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame, value: str, languages: list[str]) -> GramTable:
+        rows = rows.sort_values("gram")
+        grams, starts = np.unique(rows["gram"].to_numpy(np.int64), return_index=True)
+        place = pd.Categorical(rows["lang"], languages).codes.astype(np.int32)
+        return cls(grams, np.append(starts, len(rows)), place, rows[value].to_numpy(float))
+
+    def find(self, wanted: np.ndarray, languages: int, missing: float) -> np.ndarray:
+        """The value of each wanted gram in each language."""
+        out = np.full((len(wanted), languages), float(missing))
+        at = np.minimum(np.searchsorted(self.grams, wanted), len(self.grams) - 1)
+        known = np.flatnonzero(self.grams[at] == wanted)
+        first, counts = self.starts[at[known]], np.diff(self.starts)[at[known]]
+        entry = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        out[np.repeat(known, counts), self.languages[entry]] = self.values[entry]
+        return out
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """For each gram length: hashes of grams with what they keep per language, and hashes of contexts with what they pass on."""
+    """For each gram length: what each gram keeps for its last letter, and what its context passes on to shorter grams."""
 
     languages: list[str]
-    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    tables: list[tuple[GramTable, GramTable]]
     limit: float = np.inf
 
     def word_costs(self, words: list[str]) -> np.ndarray:
         """Nats that each language needs for each word, its end included."""
         grams, word = _grams(words)
-        chance = np.full((len(grams), len(self.languages)), 1 / ALPHABET)
-        for length, (kept, keeps, contexts, passes) in enumerate(self.tables, 1):
+        n = len(self.languages)
+        chance = np.full((len(grams), n), 1 / ALPHABET)
+        for length, (keeps, passes) in enumerate(self.tables, 1):
             gram = grams & ((1 << 16 * length) - 1) if length < ORDER else grams
             context = (grams >> 16) & ((1 << 16 * (length - 1)) - 1)
-            chance = _find(kept, keeps, _slot(gram), 0) + _find(contexts, passes, _slot(context), 1) * chance
+            chance = keeps.find(gram, n, 0) + passes.find(context, n, 1) * chance
         cost = -np.log(chance)
-        return np.column_stack([np.bincount(word, cost[:, k], len(words)) for k in range(len(self.languages))])
-
-
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where((keys[at] == wanted)[:, None], values[at], missing)
+        return np.column_stack([np.bincount(word, cost[:, k], len(words)) for k in range(n)])
 
 
-def _table(rows: pd.DataFrame, key: str, value: str, languages: list[str], missing: float) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(rows[key].to_numpy(np.int64), return_inverse=True)
-    values = np.full((len(keys), len(languages)), float(missing))
-    values[at, [languages.index(x) for x in rows["lang"]]] = rows[value]
-    return keys, values
+def frequent_grams(grams: DataFrame, most: int = MOST_GRAMS) -> DataFrame:
+    """The most frequent ``grams`` of each language; each may have an equal share of ``most``. Equal counts stay or go together."""
+    share = most // max(1, grams.select("lang").distinct().count())
+    falling = Window.partitionBy("lang").orderBy(F.col("n").desc())
+    least = grams.groupBy("lang", "n").agg(F.count("*").alias("kinds")).withColumn("sum", F.sum("kinds").over(falling)).where(
+        F.col("sum") <= share).groupBy("lang").agg(F.min("n").alias("least"))
+    return grams.join(F.broadcast(least), "lang").where("n >= least").drop("least")
 
 
 def build_models(grams: DataFrame) -> LanguageModels:
     """Kneser-Ney tables from the counts of ``count_grams``.
 
-    The longest grams use their counts; a shorter one counts the letters that stand before it.
+    The longest grams use their counts; a shorter one counts the letters that stand before it. After each context,
+    what its grams keep and what it passes on add up to 1.
     """
     tables, languages = [], []
-    counts = grams
+    counts = frequent_grams(grams)
     for length in range(ORDER, 0, -1):
-        whole = counts.select("lang", _slot(F.col("gram")).alias("slot"),
-                              _slot(F.shiftrightunsigned("gram", 16)).alias("context"), "n")
-        uses = whole.groupBy("lang", "slot").agg(F.sum("n").alias("n"), F.min("context").alias("context")).toPandas()
-        totals = whole.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).toPandas()
+        uses = counts.select("lang", "gram", "n").toPandas()
+        uses["context"] = (uses["gram"].to_numpy(np.int64) >> 16) & ((1 << 16 * (length - 1)) - 1)
         languages = languages or sorted(uses["lang"].unique())
+        totals = uses.groupby(["lang", "context"], as_index=False).agg(total=("n", "sum"), kinds=("n", "size"))
         uses = uses.merge(totals, on=["lang", "context"])
         uses["keep"] = (uses["n"] - DISCOUNT) / uses["total"]
         totals["pass"] = DISCOUNT * totals["kinds"] / totals["total"]
         if len(uses):
-            tables.insert(0, (*_table(uses, "slot", "keep", languages, 0), *_table(totals, "context", "pass", languages, 1)))
+            tables.insert(0, (GramTable.of(uses, "keep", languages), GramTable.of(totals.rename(columns={"context": "gram"}), "pass", languages)))
         shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * (length - 1)) - 1))
         counts = counts.groupBy("lang", shorter.alias("gram")).agg(F.count("*").alias("n"))
     return LanguageModels(languages, tables)
@@ -134,7 +160,8 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     ``score`` is the share of the best language when languages are weighed by the likelihood of an
     average word of the text, from 0 to 1. Null texts and texts without letters, and all texts if there are no models,
-    get ``und`` with score 0. Equal costs go to the first language by name.
+    get ``und`` with score 0. Equal costs go to the first language by name. Repeated rows and rows without an id are
+    texts like all others, and other columns are ignored.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place: dict[str, int] = {}

@@ -11,8 +11,9 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,7 +25,8 @@ SAMPLE_PAGES = 300
 PATH_BUCKETS, WORD_BUCKETS, MEASURES = 128, 32, 5
 INPUT = PATH_BUCKETS + WORD_BUCKETS + MEASURES
 HIDDEN = 16
-PAGES_A_STEP = 64
+#: Blocks that run together, padding included; a longer page runs alone.
+BLOCKS_A_STEP = 4096
 CACHED = 200_000
 
 INLINE = frozenset(("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span "
@@ -50,12 +52,26 @@ LAYOUT = (("notice", 0.3), ("header", 0.5), ("menu", 0.8), ("advert", 0.5), ("si
           ("comments", 0.5), ("sidebar", 0.4), ("advert", 0.3), ("notice", 0.2), ("footer", 0.8))
 
 
+@lru_cache(CACHED)
+def name_bit(name: str) -> int:
+    """A number whose only bit stands for the bucket of ``name``."""
+    return 1 << zlib.crc32(name.encode("utf-8", "surrogatepass")) % PATH_BUCKETS
+
+
+def path_bits(names: Iterable[str]) -> int:
+    """The buckets of all names on a tag path, however long it is."""
+    bits, last = 0, ""
+    for last in names:
+        bits |= name_bit(last)
+    return bits | (name_bit(f"last {last}") if last else 0)
+
+
 @dataclass
 class Block:
-    """A run of text with the names on its tag path; ``linked`` is the share of its characters in links."""
+    """A run of text with the buckets of its tag path; ``linked`` is the share of its characters in links."""
 
     text: str
-    path: list[str]
+    path: int
     linked: float = 0.0
 
 
@@ -63,18 +79,26 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, list[str]]] = []
+        #: Open tags, each with the buckets of all names down to it and its own last name.
+        self._open: list[tuple[str, int, str]] = []
+        self._times_open: Counter[str] = Counter()
         self._text: list[str] = []
-        self._in_link, self._linked, self._unseen = False, 0, ""
+        self._in_link, self._linked, self._unseen, self._depth = False, 0, "", 0
+
+    def _close(self, at: int) -> None:
+        self._times_open.subtract(tag for tag, _, _ in self._open[at:])
+        del self._open[at:]
 
     def flush(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.blocks.append(Block(text, [n for _, names in self._open for n in names], self._linked / len(text)))
+            bits = self._open[-1][1] | name_bit(f"last {self._open[-1][2]}") if self._open else 0
+            self.blocks.append(Block(text, bits, self._linked / len(text)))
         self._text, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNSEEN:
             self._unseen = self._unseen or tag
+            self._depth += tag == self._unseen
         elif tag == "br":
             self._text.append(" ")
         elif tag in INLINE:
@@ -82,22 +106,27 @@ class _Blocks(HTMLParser):
         else:
             self.flush()
             if tag in ("p", "li", "td", "tr", "option", "dt", "dd") and self._open and self._open[-1][0] == tag:
-                self._open.pop()
+                self._close(len(self._open) - 1)
             if tag not in VOID:
                 named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-                self._open.append((tag, [tag, *filter(None, NAME_PARTS.split(named))]))
+                names = [tag, *filter(None, NAME_PARTS.split(named))]
+                bits = self._open[-1][1] if self._open else 0
+                for name in names:
+                    bits |= name_bit(name)
+                self._open.append((tag, bits, names[-1]))
+                self._times_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == self._unseen:
-            self._unseen = ""
+            self._depth -= 1
+            if not self._depth:
+                self._unseen = ""
         elif tag == "a":
             self._in_link = False
         elif tag not in INLINE and tag not in UNSEEN:
             self.flush()
-            for i in range(len(self._open) - 1, -1, -1):
-                if self._open[i][0] == tag:
-                    del self._open[i:]
-                    break
+            if self._times_open[tag]:
+                self._close(next(i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if not self._unseen:
@@ -131,9 +160,8 @@ class BlockFeatures:
     def __call__(self, blocks: list[Block]) -> np.ndarray:
         out = np.zeros((len(blocks), INPUT), np.float32)
         for row, block in zip(out, blocks, strict=True):
-            row[[self._bucket(name) % PATH_BUCKETS for name in block.path]] = 1
-            if block.path:
-                row[self._bucket(f"last {block.path[-1]}") % PATH_BUCKETS] = 1
+            bits = np.frombuffer(block.path.to_bytes(PATH_BUCKETS // 8, "little"), np.uint8)
+            row[:PATH_BUCKETS] = np.unpackbits(bits, bitorder="little")
             words = Counter(block.text.split())
             total = sum(words.values())
             for word, n in words.items():
@@ -160,8 +188,8 @@ class BlockLabeller:
             weights[f"{way} h"] = rng.normal(0, HIDDEN ** -0.5, (HIDDEN, 4 * HIDDEN))
         return cls(weights)
 
-    def _run(self, way: str, x: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states of one direction; padding leaves the state as it is."""
+    def _run(self, way: str, x: np.ndarray, real: np.ndarray, traced: bool = True) -> tuple[np.ndarray, list]:
+        """Hidden states of one direction, and what training needs of each step; padding leaves the state as it is."""
         pages, steps = real.shape
         gates_x = x @ self.weights[f"{way} x"]
         h, c = np.zeros((pages, HIDDEN)), np.zeros((pages, HIDDEN))
@@ -170,11 +198,12 @@ class BlockLabeller:
             gates = gates_x[:, t] + h @ self.weights[f"{way} h"]
             keep, write, show = (_sigmoid(gates[:, i * HIDDEN:(i + 1) * HIDDEN]) for i in range(3))
             new, on = np.tanh(gates[:, 3 * HIDDEN:]), real[:, t, None]
-            trace.append((t, h, c, keep, write, show, new, on))
+            before = (t, h, c, keep, write, show, new, on)
             c = np.where(on, keep * c + write * new, c)
             h = np.where(on, show * np.tanh(c), h)
             states[:, t] = h
-            trace[-1] += (c,)
+            if traced:
+                trace.append((*before, c))
         return states, trace
 
     def forward(self, x: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
@@ -208,10 +237,14 @@ class BlockLabeller:
     def probabilities(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """For each page, the probability that each block belongs to the article. Pages of like length run together."""
         out: list[np.ndarray] = [np.zeros(0)] * len(pages)
-        order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: len(pages[i]))
-        for i in range(0, len(order), PAGES_A_STEP):
-            some = order[i:i + PAGES_A_STEP]
-            for k, chance in zip(some, self.forward(*_padded([pages[k] for k in some]))[0], strict=True):
+        order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: -len(pages[i]))
+        while order:
+            n = max(1, BLOCKS_A_STEP // len(pages[order[0]]))
+            some, order = order[:n], order[n:]
+            x, real = _padded([pages[k] for k in some])
+            weights = np.split(self.weights["out"], (HIDDEN, 2 * HIDDEN))
+            sums = self._run("on", x, real, False)[0] @ weights[0] + self._run("back", x, real, False)[0] @ weights[1] + x @ weights[2]
+            for k, chance in zip(some, _sigmoid(sums), strict=True):
                 out[k] = chance[:len(pages[k])]
         return out
 
@@ -230,7 +263,7 @@ def compose_page(texts: list[str], rng: np.random.Generator) -> tuple[list[Block
     frame = ["html", "body", *(["div"] if rng.random() < 0.5 else [])]
 
     def put(names: str, tags: list[str], text: str, linked: float, is_article: bool) -> None:
-        blocks.append(Block(text, [*frame, *names.split(), *tags], linked))
+        blocks.append(Block(text, path_bits([*frame, *names.split(), *tags]), linked))
         truth.append(is_article)
 
     def some_text(most_words: int) -> str:
@@ -238,7 +271,7 @@ def compose_page(texts: list[str], rng: np.random.Generator) -> tuple[list[Block
         return " ".join(words[:rng.integers(1, most_words + 1)])
 
     if rng.random() < 0.7:
-        blocks.append(Block(some_text(12), ["html", "head", "title"]))
+        blocks.append(Block(some_text(12), path_bits(["html", "head", "title"])))
         truth.append(False)
     for part, chance in LAYOUT:
         if rng.random() >= chance:
@@ -300,7 +333,7 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller | None = None) -> D
     """Main text of each of ``pages`` (page_id, url, html): page_id, url, text, blocks, n_chars.
 
     The blocks of the article are joined by line breaks. Null html counts as empty, and a page without
-    article blocks has empty text. Without a ``model``, one is trained on texts of the pages.
+    article blocks has empty text. Repeated rows are pages like all others, and other columns are ignored. Without a ``model``, one is trained on texts of the pages.
     """
     if model is None:
         model = train_labeller(sample_texts(pages) or ["Text"])
@@ -308,8 +341,8 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller | None = None) -> D
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         features = BlockFeatures()
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.iloc[i:i + 256]
+            for i in range(0, len(batch), 64):
+                part = batch.iloc[i:i + 64]
                 cut = [page_blocks(html) for html in part["html"]]
                 chances = model.probabilities([features(blocks) for blocks in cut])
                 kept = [[b.text for b, p in zip(blocks, chance, strict=True) if p >= 0.5] for blocks, chance in zip(cut, chances, strict=True)]
