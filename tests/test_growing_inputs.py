@@ -57,7 +57,7 @@ def test_a_stop_during_a_merge_loses_nothing(spark, tmp_dir):
         assert got.agg(F.sum("n")).first()[0] == total
         assert runs.add(counted(spark, batch + 1), batch).agg(F.sum("n")).first()[0] == total
     assert not broken
-    assert f"{0:012d}-{0:012d}" in os.listdir(tmp_dir), "folders of the stopped run stay"
+    assert f"{FAN:012d}-{FAN:012d}" in os.listdir(tmp_dir), "folders of the stopped run stay"
     assert f"{2 * FAN - 1:012d}-{2 * FAN - 1:012d}" not in os.listdir(tmp_dir), "merged folders of this run go"
 
 
