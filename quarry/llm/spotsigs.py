@@ -30,7 +30,7 @@ ANCHORS = (
     "o para pero por que se sin son su sus un una y ya").split()
 CHAIN = 2
 REACH = 12
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
 
 
 def spot_signatures(text: Column) -> Column:
@@ -76,21 +76,29 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def _rare_signatures(sets: DataFrame, threshold: float) -> DataFrame:
-    """id, n and signature: the rarest signatures of each set, one of which every similar set shares.
+    """id, n, signature and room: the rarest signatures of each set, one of which every similar set shares.
 
     Similar sets share at least ``threshold`` of the n signatures of either, so the first
-    n - ceil(threshold * n) + 1 in any common order cannot all be missing. The order is by uses, counted
-    in ``COUNTERS`` shared counters: common signatures stand out there, and the counters fit every task.
+    n - ceil(threshold * n) + 1 in any common order cannot all be missing. ``room`` is the number of
+    signatures from this one on: two sets whose first common signature it is share no more than that.
+    The order is by uses, counted in ``COUNTERS`` shared counters: common signatures stand out there,
+    and the counters fit every task.
     """
     def counter(signature: Column) -> Column:
         return F.pmod(signature, F.lit(COUNTERS))
 
-    uses = dict(sets.select(F.explode("signatures").alias("s")).groupBy(counter(F.col("s"))).count().collect())
-    counts = F.split(F.lit(",".join(str(uses.get(i, 0)) for i in range(COUNTERS))), ",").cast("array<bigint>")
+    counted = sets.select(F.explode("signatures").alias("s")).groupBy(counter(F.col("s")).alias("at")).count()
+    # One byte for each counter, on a log scale, is enough to order by.
+    levels = bytearray(COUNTERS)
+    for at, level in counted.select("at", F.least(F.lit(255), F.floor(F.log2("count") * 6)).cast("int")).collect():
+        levels[at] = level
+    uses = F.lit(bytes(levels))
     ranked = F.array_sort(F.transform("signatures", lambda s: F.struct(
-        F.get(counts, counter(s).cast("int")).alias("uses"), s.alias("signature"))))
+        F.substring(uses, counter(s).cast("int") + 1, F.lit(1)).alias("uses"), s.alias("signature"))))
     needed = (F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1).cast("int")
-    return sets.where("n > 0").select("id", "n", F.inline(F.slice(ranked, F.lit(1), needed))).drop("uses")
+    rarest = F.transform(F.slice(ranked, F.lit(1), needed), lambda r, i: F.struct(
+        r["signature"].alias("signature"), (F.col("n") - i).alias("room")))
+    return sets.where("n > 0").select("id", "n", F.inline(rarest))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -113,7 +121,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Sets that share a rare signature are first compared with one of them, the hub. Only a set that is
     not similar to its hub meets the others, so a group of many near copies costs one comparison each
-    and still no link between classes is lost.
+    and still no link between classes is lost. Sets that share a common passage but have rarer
+    signatures of their own do not meet there, as what is left of them is too little to be similar.
     """
     signed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), spot_signatures(F.col("text")).alias("signatures"))
     # Equal sets have equal digests, which are cheaper to shuffle.
@@ -124,17 +133,28 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # Similar sets lie in the same range of sizes or in neighbouring ones, so each is entered in two.
     size_range = F.floor(F.log("n") / -math.log(threshold) + 1e-9) if threshold < 1 else F.col("n")
     entered = _rare_signatures(sets, threshold).select(
-        "id", "n", "signature", F.explode(F.array(size_range, size_range + 1)).alias("sizes"))
+        "id", "n", "room", "signature", F.explode(F.array(size_range, size_range + 1)).alias("sizes"))
     place = ["signature", "sizes"]
-    # Most places hold a single set, which meets nobody; only the others are written.
-    hubs = entered.groupBy(place).agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    met = stored(entered.join(hubs, place), "rare-signatures")
-    to_hub = stored(_similar(met.where("id > hub").select(*_pair("id", "hub")).distinct(), sets, threshold), "hub-links")
-    linked = to_hub.select(F.col("high").alias("id"), F.col("low").alias("hub"))
-    loose = met.where("id > hub").join(linked, ["id", "hub"], "left_anti")
-    others = loose.select(*place, F.col("id").alias("other"), F.col("n").alias("other_n")).join(met.where("id > hub"), place)
-    alike = F.least("n", "other_n") >= threshold * F.greatest("n", "other_n") - 1e-9
-    rest = _similar(others.where((F.col("id") != F.col("other")) & alike).select(*_pair("id", "other")).distinct(), sets, threshold)
+
+    def may_link(n: str, room: str, other_n: str, other_room: str) -> Column:
+        """Whether sets that first meet here can share enough: the overlap o of similar sets is at least t / (1 + t) of n + other_n."""
+        return F.least(room, other_room) * (1 + threshold) >= (F.col(n) + F.col(other_n)) * threshold - 1e-6
+
+    # The smaller set of a similar pair has room for a set of its own size. Places without such a set
+    # link nobody, like those with a single one; most places are of these kinds, and only the others are written.
+    hubs = entered.groupBy(place).agg(
+        F.min(F.when(may_link("n", "room", "n", "room"), F.col("id"))).alias("hub"),
+        F.count("*").alias("members")).where("members > 1 AND hub IS NOT NULL")
+    met = stored(entered.join(hubs, place).where("id <> hub"), "rare-signatures")
+    to_hub = stored(_similar(met.select(*_pair("id", "hub")).distinct(), sets, threshold), "hub-links")
+    linked = to_hub.select(F.explode(F.array(F.struct(F.col("high").alias("id"), F.col("low").alias("hub")),
+                                             F.struct(F.col("low").alias("id"), F.col("high").alias("hub")))).alias("l"))
+    linked = linked.select("l.*", F.lit(True).alias("linked"))
+    members = met.join(linked, ["id", "hub"], "left").select(*place, "id", "n", "room", F.col("linked").isNull().alias("loose"))
+    others = members.select(*place, *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "room", "loose")])
+    pairs = members.where("loose").join(others, place).where(
+        may_link("n", "room", "other_n", "other_room") & (~F.col("other_loose") | (F.col("id") < F.col("other_id"))))
+    rest = _similar(pairs.select(*_pair("id", "other_id")).distinct(), sets, threshold)
     roots = component_roots(to_hub.unionByName(rest))
     classes = sets.join(roots, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "id").alias("class_id"))
