@@ -126,9 +126,13 @@ def build_index(digests: DataFrame, per_shard: int = DIGESTS_PER_SHARD) -> DataF
     return stored(index, "digest-index")
 
 
-def lookup(index: DataFrame, digests: DataFrame) -> DataFrame:
-    """The members of ``index`` among the distinct ``digests``: digest, keep_id, copies."""
+def lookup(index: DataFrame, digests: DataFrame, per_task: int = DIGESTS_PER_SHARD) -> DataFrame:
+    """The members of ``index`` among the distinct ``digests``: digest, keep_id, copies.
+
+    Where many digests meet a small index, each shard goes to several tasks, about ``per_task`` digests each.
+    """
     shards = index.agg(F.max("shards")).first()[0] or 1
+    parts = max(1, -(-digests.count() // (shards * per_task)))
 
     def find(probes: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         if probes.empty or shard.empty:
@@ -142,18 +146,19 @@ def lookup(index: DataFrame, digests: DataFrame) -> DataFrame:
                              "keep_id": pd.array(found["keep_id"], "Int64")}).assign(
             keep_id=lambda d: d["keep_id"].where(found["has_id"]))
 
-    probes = digests.select("digest").distinct().withColumn("shard", _shard(shards))
-    return (probes.groupBy("shard").cogroup(index.groupBy("shard"))
+    probes = digests.select("digest").distinct().select(
+        "digest", _shard(shards).alias("shard"), F.pmod(F.xxhash64("digest"), F.lit(parts)).alias("part"))
+    copies = index.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    return (probes.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
             .applyInPandas(find, "digest binary, keep_id long, copies long"))
 
 
 def exact_duplicates(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """For each row of ``docs`` (doc_id, text) the row that stays of all rows with equal text.
 
-    ``history`` is an index from ``build_index``. A text found there stays represented by its
-    locator, and its group counts the copies in both; texts that are not found group among
-    themselves, and the largest id stays. Without a history, the rows of ``docs`` are indexed first
-    and so all found. Returns doc_id, keep_id, group_size, kept and text_sha256. Null text equals empty text. Where ids are null, a null
+    ``history`` is an index from ``build_index``. The group of a text found there counts the copies
+    in both, and the largest id of both stays; texts that are not found group among themselves.
+    Without a history, the rows of ``docs`` are indexed first and so all found. Returns doc_id, keep_id, group_size, kept and text_sha256. Null text equals empty text. Where ids are null, a null
     stays only if no other id shares the text; rows that share both id and text are all kept or all dropped.
     """
     digests = stored(text_digests(docs), "text-digests")
@@ -163,7 +168,7 @@ def exact_duplicates(docs: DataFrame, history: DataFrame | None = None) -> DataF
         found = lookup(history, digests).select(
             "digest", F.struct("keep_id", "copies").alias("old"))
         groups = _distinct(digests).join(found, "digest", "left").select(
-            "digest", F.when(F.col("old").isNull(), F.col("keep_id")).otherwise(F.col("old.keep_id")).alias("keep_id"),
+            "digest", F.greatest("keep_id", "old.keep_id").alias("keep_id"),
             (F.col("copies") + F.coalesce("old.copies", F.lit(0))).alias("copies"))
     return digests.join(groups, "digest").select(
         "doc_id", "keep_id", F.col("copies").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.digest_index import PerfectHash, build_index, exact_duplicates, text_digests
+from quarry.llm.digest_index import PerfectHash, build_index, exact_duplicates, lookup, text_digests
 from quarry.llm.language_id import build_models, count_grams, identify, learn_languages
 from quarry.llm.ordinal_quality import BUCKETS, TextFeatures, fit_quality, grade_texts
 from quarry.llm.page_text import extract_main_text, page_blocks
@@ -107,11 +107,26 @@ def test_exact_duplicates(spark, docs, nothing):
     assert exact_duplicates(nothing).count() == 0
 
 
-def test_texts_found_in_a_history_are_not_kept(spark, docs):
-    history = build_index(text_digests(docs.where("doc_id < 20")))
-    new = spark.createDataFrame([(100, "x"), (101, "new"), (102, "new")], "doc_id long, text string")
+def test_the_largest_id_stays_across_a_history_and_new_texts(spark, docs):
+    history = build_index(text_digests(docs.where("doc_id BETWEEN 3 AND 19")))
+    new = spark.createDataFrame([(100, "x"), (1, "!"), (None, "!"), (101, "new"), (102, "new")], "doc_id long, text string")
     got = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_duplicates(new, history).collect()}
-    assert got == {100: (4, 2, False), 101: (102, 2, False), 102: (102, 2, True)}
+    assert got == {100: (100, 2, True), 1: (3, 3, False), None: (3, 3, False), 101: (102, 2, False), 102: (102, 2, True)}
+
+
+def test_many_new_texts_meet_a_small_history_in_several_tasks(spark):
+    texts = spark.range(400).selectExpr("id AS doc_id", "concat('made up text ', id % 200) AS text")
+    index = build_index(text_digests(texts.where("doc_id < 50")))
+    found = lookup(index, text_digests(texts), per_task=40)
+    got = found.collect()
+    assert sorted(r["keep_id"] for r in got) == list(range(50)) and {r["copies"] for r in got} == {1}
+    # The small result would otherwise be read by a single task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = lookup(index, text_digests(texts), per_task=40).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spread > 1
 
 
 def test_mix_meets_its_targets(docs, nothing):
@@ -239,6 +254,15 @@ def test_similar_documents(spark, docs, nothing):
     assert similar_documents(nothing).count() == 0
 
 
+def test_texts_that_share_only_a_passage_stay_apart(spark):
+    # Made-up texts: 300 with one passage in common, and every tenth of them once more with another last word.
+    passage = " ".join(f"the shared{i} passage{i}" for i in range(12))
+    texts = [f"{passage} " + " ".join(f"the own{i}x{k} word{i}x{k}" for k in range(12)) for i in range(300)]
+    texts += [f"{text} and end{i}" for i, text in enumerate(texts[::10])]
+    got = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i if i < 300 else (i - 300) * 10 for i in range(330)}
+
+
 def test_languages(spark, docs, nothing):
     known = spark.createDataFrame([("en", "the house and the garden with all the people"), ("de", "das haus und der garten mit allen leuten")], "lang string, text string")
     models = build_models(count_grams(known))
