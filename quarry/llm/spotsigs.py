@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import component_roots
-from quarry.llm.work import stored
+from quarry.llm.work import stored, stored_alone
 
 #: Common function words of English, German, French and Spanish.
 ANCHORS = (
@@ -123,7 +123,13 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     not similar to its hub meets the others, so a group of many near copies costs one comparison each
     and still no link between classes is lost. Sets that share a common passage but have rarer
     signatures of their own do not meet there, as what is left of them is too little to be similar.
+
+    The tables of the search are removed once the classes are written.
     """
+    return stored_alone(docs.sparkSession, lambda: _classes(docs, threshold), "document-classes")
+
+
+def _classes(docs: DataFrame, threshold: float) -> DataFrame:
     signed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), spot_signatures(F.col("text")).alias("signatures"))
     # Equal sets have equal digests, which are cheaper to shuffle.
     digest = F.unhex(F.sha2(F.array_join(F.col("signatures").cast("array<string>"), ",").cast("binary"), 256))
