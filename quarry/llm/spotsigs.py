@@ -87,20 +87,22 @@ def _rare_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     def counter(signature: Column) -> Column:
         return F.pmod(signature, F.lit(COUNTERS))
 
-    # One small number for each counter, on a log scale, is enough to order by. A subquery hands all of them
-    # to the tasks: as a literal they would stand in every description of the plan that the driver keeps.
-    counted = sets.select(F.explode("signatures").alias("s")).groupBy(counter(F.col("s")).cast("long").alias("id")).agg(
-        F.floor(F.log2(F.count("*")) * 6).cast("short").alias("level"))
-    levels = sets.sparkSession.range(COUNTERS).join(counted, "id", "left").agg(
-        F.array_sort(F.collect_list(F.struct("id", F.coalesce("level", F.lit(0).cast("short")).alias("level")))).alias("all"))
-    levels = stored(levels.select(F.col("all.level").alias("levels")), "signature-uses").scalar()
+    # One byte for each counter, on a log scale, is enough to order by.
+    counted = sets.select(F.explode("signatures").alias("s")).groupBy(counter(F.col("s")).alias("at")).agg(
+        F.least(F.lit(255), F.floor(F.log2(F.count("*")) * 6)).cast("int").alias("level"))
+    seen = counted.agg(F.collect_list("at").alias("at"), F.collect_list("level").alias("level")).first()
+    levels = bytearray(COUNTERS)
+    for at, level in zip(seen["at"], seen["level"], strict=True):
+        levels[at] = level
+    uses = F.lit(bytes(levels))
     ranked = F.array_sort(F.transform("signatures", lambda s: F.struct(
-        F.get("levels", counter(s)).alias("uses"), s.alias("signature"))))
+        F.substring(uses, counter(s).cast("int") + 1, F.lit(1)).alias("uses"), s.alias("signature"))))
     needed = (F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1).cast("int")
-    rarest = F.transform(F.slice("ranked", F.lit(1), needed), lambda r, i: F.struct(
-        r["signature"].alias("signature"), (F.col("n") - i).alias("room")))
-    # The optimizer puts the subquery in place of its column, so that no row carries a copy of all levels.
-    return sets.where("n > 0").withColumn("levels", levels).select("id", "n", ranked.alias("ranked")).select("id", "n", F.inline(rarest))
+    # Written at once: the driver keeps descriptions of all plans, and the levels should stand in one of them only.
+    rarest = stored(sets.where("n > 0").select(
+        "id", "n", F.slice(ranked, F.lit(1), needed)["signature"].alias("rarest")), "rarest-signatures")
+    return rarest.select("id", "n", F.posexplode("rarest").alias("at", "signature")).select(
+        "id", "n", "signature", (F.col("n") - F.col("at")).alias("room"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
