@@ -7,6 +7,7 @@ pieces of the packed sequences. The stages expect distinct document ids.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from quarry.llm.sequence_packing import pack_documents
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.source_mixing import mix_sources
 from quarry.llm.toxicity import ToxicityModel
-from quarry.llm.work import stored
+from quarry.llm.work import stored_alone
 from quarry.session import table_path
 
 
@@ -70,8 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` of a data folder, each one written before the next reads it."""
+    """All stages over the ``documents`` of a data folder, each one written before the next reads it.
+
+    What a stage writes for its own use is removed once its result is written.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
     return docs
