@@ -1,9 +1,10 @@
-"""Column expressions for tokens, content words and character bigrams."""
+"""Column expressions for tokens, content words and character bigrams, and bigram hashing for whole batches of texts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,3 +84,20 @@ def bigram_buckets(text: Column, num_features: int) -> Column:
     return (F.when(n == 0, F.array().cast("array<int>"))
             .when(n == 1, F.transform(u, lambda a: F.pmod(a, F.lit(num_features))))
             .otherwise(pairs))
+
+
+def utf16_bytes(text: Column) -> Column:
+    """The UTF-16 code units of a text as bytes, low byte first (null text gives none)."""
+    return F.encode(F.coalesce(text, F.lit("")), "UTF-16LE")
+
+
+def hashed_bigrams(texts: Sequence[bytes], num_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``bigram_buckets`` gives, for a batch of ``utf16_bytes`` at once: the place of the text and the bucket, in order."""
+    units = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) // 2
+    places = np.repeat(np.arange(len(texts)), lengths)
+    alone = np.repeat(lengths == 1, lengths)
+    paired = np.append(places[1:] == places[:-1], False)[:len(units)]
+    values = np.where(alone, units, 31 * units + np.append(units[1:], 0)[:len(units)])
+    kept = alone | paired
+    return places[kept], values[kept] % num_features

@@ -17,8 +17,11 @@ likelihood: ``log_prior = ln((n_c + 1) / (n + K))`` and
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,10 +49,22 @@ def usable_messages(labelled: DataFrame) -> DataFrame:
 
 
 def bigram_features(items: DataFrame, num_features: int, text_col: str = "text") -> DataFrame:
-    """``(item_id, label, bucket, count)`` of hashed bigram counts, count > 0."""
-    exploded = items.select("item_id", "label",
-                            F.explode(TX.bigram_buckets(F.col(text_col), num_features)).alias("bucket"))
-    return exploded.groupBy("item_id", "label", "bucket").agg(F.count("*").cast("bigint").alias("count"))
+    """``(item_id, label, bucket, count)`` of hashed bigram counts, count > 0, for items with one row each.
+
+    All bigrams of an item are in its row, so they are counted there and nothing is shuffled.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, buckets = TX.hashed_bigrams(batch.column("units").to_pylist(), num_features)
+            cells, counts = np.unique(places * num_features + buckets, return_counts=True)
+            of = pa.array(cells // num_features)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("item_id").take(of), batch.column("label").take(of), pa.array(cells % num_features, pa.int32()),
+                 pa.array(counts, pa.int64())], ["item_id", "label", "bucket", "count"])
+
+    texts = items.select("item_id", "label", TX.utf16_bytes(F.col(text_col)).alias("units"))
+    schema = T.StructType([*texts.schema.fields[:2], T.StructField("bucket", T.IntegerType()), T.StructField("count", T.LongType())])
+    return texts.mapInArrow(count, schema)
 
 
 def seeded_split(items: DataFrame, key: str, fraction: float, seed: int, bins: int = 1 << 20) -> DataFrame:

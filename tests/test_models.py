@@ -41,6 +41,18 @@ def test_prediction_rules(spark):
     assert df.select(tie.predict(F.col("text")).alias("p")).first()["p"] == 0.0
 
 
+TEXTS = ["", "a", "😀", "ab", "a😀b", "x" * 300, "漢字 é", None, "\x00", "abab"]
+
+
+def test_bigrams_of_an_item_are_counted_in_its_row(spark):
+    items = spark.createDataFrame([(i, float(i % 2), t) for i, t in enumerate(TEXTS)], "item_id long, label double, text string").coalesce(1)
+    found = NB.bigram_features(items, 50)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = items.select("item_id", "label", F.explode(TX.bigram_buckets(F.col("text"), 50)).alias("bucket")).groupBy(
+        "item_id", "label", "bucket").count()
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_model_save_and_reload(spark, small_dir, tmp_dir):
     items = NB.usable_messages(read_table(spark, small_dir, "labelled_messages"))
     table = NB.fit(items, 1000)
