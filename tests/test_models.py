@@ -53,6 +53,13 @@ def test_bigrams_of_an_item_are_counted_in_its_row(spark):
     assert sorted(found.collect()) == sorted(expected.collect())
 
 
+def test_feature_matrix_is_written_without_a_shuffle_of_its_cells(spark, small_dir):
+    # Dropping repeated items takes one shuffle; the far more numerous cells of the matrix take none.
+    items = NB.usable_messages(read_table(spark, small_dir, "labelled_messages"))
+    plans = [d._jdf.queryExecution().executedPlan().toString() for d in (items, NB.bigram_features(items, 1000))]
+    assert plans[0].count("Exchange") == plans[1].count("Exchange")
+
+
 def test_model_save_and_reload(spark, small_dir, tmp_dir):
     items = NB.usable_messages(read_table(spark, small_dir, "labelled_messages"))
     table = NB.fit(items, 1000)
