@@ -1,39 +1,96 @@
 """Which entry of a long, ordered watch list a line contains first.
 
-A list may have hundreds of thousands of entries, far too many to try on every line. Each entry is filed
-under one short piece of itself, the one that fewest other entries share. A line looks up its own pieces
-and is compared in full with the few entries filed there. Before that, a table of marks with a fixed size tells
-which pieces may be filed at all, so that only those leave the scan.
+A list may have hundreds of thousands of entries, far too many to try on every line. So each part of a line
+that is as long as some entry is hashed, and a table of marks with a fixed size tells which of them may be
+entries. Only those few parts leave the scan, without their line, and are looked up in the list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import checkpoint_root
 
-PIECE_LENGTHS = (8, 4, 2, 1)
-MARK_WORDS = 1 << 16
+#: Marks are bits of a table with 2 ** MARK_BITS of them; each entry sets one for each multiplier.
+MARK_BITS = 26
+MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+BASE = 0xD6E8FEB86659FD93
+BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
+LINES_AT_ONCE = 1000
+
+
+class PartHashes:
+    """Hashes of any parts of ``text``, each from two running sums."""
+
+    def __init__(self, text: bytes):
+        def powers(base: int) -> np.ndarray:
+            return np.cumprod(np.append(np.uint64(1), np.full(len(text), base, np.uint64)), dtype=np.uint64)
+
+        values = BYTE_VALUES[np.frombuffer(text, np.uint8)] * powers(BASE)[:-1]
+        self._sums = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
+        self._shifts = powers(pow(BASE, -1, 1 << 64))
+
+    def marks(self, starts: np.ndarray, lengths: np.ndarray | int) -> Iterator[np.ndarray]:
+        """For each multiplier, the numbers of the bits that stand for the parts."""
+        hashes = (self._sums[starts + lengths] - self._sums[starts]) * self._shifts[starts]
+        hashes ^= hashes >> np.uint64(32)
+        for multiplier in MULTIPLIERS:
+            yield (hashes * np.uint64(multiplier)) >> np.uint64(64 - MARK_BITS)
+
+
+def _marks_of(entries: DataFrame) -> np.ndarray:
+    """The table of marks, as bytes of eight bits."""
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("part").to_pylist()
+            lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+            bits = np.concatenate([*PartHashes(b"".join(texts)).marks(np.cumsum(lengths) - lengths, lengths)]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(bits >> 6), pa.array(np.int64(1) << (bits & 63))], ["word", "bits"])
+
+    words = entries.select("part").mapInArrow(marks, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(1 << (MARK_BITS - 6), "<i8")
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint8)
+
 
+def possible_entries(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(file_name, line_no, part)``: the parts of each line that may be one of ``entries`` (part), and hardly any others."""
+    lengths = sorted(r[0] for r in entries.select(F.octet_length("part")).distinct().collect())
+    table = _marks_of(entries)
 
-def _pieces(text: Column, length: Column | int) -> Column:
-    """All parts of ``text`` with this length."""
-    length = F.lit(length) if isinstance(length, int) else length
-    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
-    return F.when(F.length(text) >= length, F.transform(starts, lambda i: F.substring(text, i, length))).otherwise(
-        F.array().cast("array<string>"))
+    def found(texts: list[bytes]) -> set[tuple[int, bytes]]:
+        text, sizes = b"".join(texts), np.fromiter(map(len, texts), np.int64, len(texts))
+        hashes, places = PartHashes(text), np.repeat(np.arange(len(texts)), sizes)
+        starts, room = np.arange(len(text)), np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
+        parts = set()
+        for length in lengths:
+            fits = room >= length
+            starts, room = starts[fits], room[fits]
+            if not len(starts):
+                break
+            marked = np.ones(len(starts), bool)
+            for bits in hashes.marks(starts, length):
+                marked &= (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            parts.update((places[at], text[at:at + length]) for at in starts[marked].tolist())
+        return parts
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, LINES_AT_ONCE):
+                batch = whole.slice(first, LINES_AT_ONCE)
+                parts = [*found(batch.column("text").to_pylist())]
+                of = pa.array([line for line, _ in parts], pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column("file_name").take(of), batch.column("line_no").take(of),
+                                                  pa.array([part for _, part in parts], pa.binary())], ["file_name", "line_no", "part"])
 
-def filed_entries(watch_list: DataFrame) -> DataFrame:
-    """``(piece, place, entry)``: each distinct entry under the piece that fewest entries share."""
-    length = F.length("entry")
-    size = F.coalesce(*[F.when(length >= n, n) for n in PIECE_LENGTHS])
-    entries = watch_list.where(length > 0).groupBy("entry").agg(F.min("place").alias("place"))
-    pieces = entries.select("entry", "place", F.explode(F.array_distinct(_pieces(F.col("entry"), size))).alias("piece"))
-    uses = pieces.groupBy("piece").agg(F.count("*").alias("n"))
-    filed = pieces.join(uses, "piece").groupBy("entry").agg(F.min("place").alias("place"), F.min(F.struct("n", "piece")).alias("least"))
-    return filed.select("least.piece", "place", "entry")
+    texts = lines.select("file_name", "line_no", F.coalesce("value", F.lit("")).cast("binary").alias("text"))
+    return texts.mapInArrow(scan, T.StructType([*texts.schema.fields[:2], T.StructField("part", T.BinaryType())]))
 
 
 def first_entries(lines: DataFrame, watch_list: DataFrame) -> DataFrame:
@@ -44,21 +101,9 @@ def first_entries(lines: DataFrame, watch_list: DataFrame) -> DataFrame:
     file_name and line_no count once.
     """
     checkpoint_root(lines.sparkSession)
-    filed = filed_entries(watch_list).checkpoint()
-    mark = F.pmod(F.xxhash64("piece"), F.lit(64 * MARK_WORDS))
-    words = dict(filed.groupBy(F.floor(mark / 64)).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(xxhash64(piece), {64 * MARK_WORDS}) % 64))"))).collect())
-    lengths = [r[0] for r in filed.select(F.length("piece")).distinct().collect()]
-    marks = F.split(F.lit(",".join(str(words.get(i, 0)) for i in range(MARK_WORDS))), ",").cast("array<bigint>")
-
-    def may_be_filed(piece: Column) -> Column:
-        bit = F.pmod(F.xxhash64(piece), F.lit(64 * MARK_WORDS))
-        return F.getbit(F.get(marks, F.floor(bit / 64).cast("int")), (bit % 64).cast("int")) == 1
-
-    found = [F.filter(_pieces(F.col("value"), n), may_be_filed) for n in lengths]
-    pieces = F.array_distinct(F.concat(*found)) if found else F.array().cast("array<string>")
-    asked = lines.select("file_name", "line_no", "value", F.explode_outer(pieces).alias("piece"))
-    # Lines without such a piece spread over all tasks by their number; no entry is found there.
-    asked = asked.withColumn("piece", F.coalesce("piece", F.concat(F.lit("\n"), F.col("line_no").cast("string"))))
-    held = F.when(F.contains("value", "entry"), F.struct("place", "entry"))
-    return asked.join(filed, "piece", "left").groupBy("file_name", "line_no").agg(F.min(held).alias("first")).select(
+    entries = watch_list.where(F.length("entry") > 0).groupBy("entry").agg(F.min("place").alias("place")).select(
+        F.col("entry").cast("binary").alias("part"), F.struct("place", "entry").alias("held")).checkpoint()
+    held = possible_entries(lines, entries).join(entries, "part").select("file_name", "line_no", "held")
+    every_line = lines.select("file_name", "line_no", F.lit(None).cast(entries.schema["held"].dataType).alias("held"))
+    return held.unionByName(every_line).groupBy("file_name", "line_no").agg(F.min("held").alias("first")).select(
         "file_name", "line_no", F.col("first.entry").alias("entry"))

@@ -10,7 +10,7 @@ from quarry.operators import exceptions as E
 from quarry.operators import text as TXT
 from quarry.operators import vectors as V
 from quarry.operators.tiles import BAND, times_transpose
-from quarry.operators.watchlist import first_entries
+from quarry.operators.watchlist import first_entries, possible_entries
 
 LINES = "file_name string, line_no long, value string"
 
@@ -34,6 +34,15 @@ def test_a_hundred_thousand_entries(spark):
     assert got == {i: f"item-{i * 77} " if i * 77 < 100_000 else None for i in range(2000)}
 
 
+def test_only_entries_leave_the_scan_of_a_long_list(spark):
+    # Every line holds pieces of many entries, but a single whole one, which comes out alone and without its line.
+    lines = spark.range(500).selectExpr("'f' AS file_name", "id AS line_no", "concat('2026-03-01 12:00:00,123 item ', 300000 + id * 7, ' é漢') AS value")
+    entries = spark.range(300_000, 400_000).selectExpr("CAST(id AS string) AS entry", "id AS place")
+    found = possible_entries(lines, entries.selectExpr("CAST(entry AS binary) AS part"))
+    assert found.columns == ["file_name", "line_no", "part"] and 500 <= found.count() <= 510
+    assert {r["line_no"]: r["entry"] for r in first_entries(lines, entries).collect()} == {i: str(300_000 + i * 7) for i in range(500)}
+
+
 def test_phrases_run_over_lines_but_not_over_files(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(TXT, "LINES_A_BLOCK", 3)
     monkeypatch.setattr(TXT, "PLACES_A_BLOCK", 4)
