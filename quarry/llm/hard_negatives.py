@@ -5,8 +5,9 @@ wide integer holds that component of all of them in separate fields, shifted so
 Multiplying the wide integers by the components of an anchor and adding them up gives the scores with
 all candidates in the fields of one number, from which they are read back.
 
-Anchors meet all candidates, in blocks: groups of anchors are sent to every block of candidates, and
-only the few best of each block go on.
+Anchors meet all candidates, in blocks: each group of anchors is paired with every block of candidates, and
+only the few best of each block go on. Both are read from storage where they are paired, so the pairs, whose
+number grows with the square of the vectors, are neither shuffled nor sent anywhere whole.
 """
 
 from __future__ import annotations
@@ -121,10 +122,10 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5,
                     found = [choose(a, ids, labels, s) for a, s in zip(asked.itertuples(index=False), scores, strict=True)]
                     yield pd.concat(found)
 
-        grouped = asking.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(groups))).agg(
-            F.collect_list(F.struct(*asking.columns)).alias("asking"))
-        everywhere = grouped.select("asking", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
-        return everywhere.join(candidates, "block").select("asking", "ids", "labels", "packed").mapInPandas(score, schema)
+        groups_of = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(groups))
+        grouped = stored(asking.groupBy(groups_of).agg(F.collect_list(F.struct(*asking.columns)).alias("asking")).select("asking"), "anchors")
+        pairs = candidates.select("ids", "labels", "packed").crossJoin(grouped.hint("shuffle_replicate_nl"))
+        return pairs.mapInPandas(score, schema)
 
     def same_label(a, ids: np.ndarray, labels: np.ndarray, scores: np.ndarray) -> pd.DataFrame:
         at = best(scores, (labels == a.label) & (ids != a.vec_id), positives)
@@ -145,8 +146,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5,
                      ["anchor_id"], "positive_score", "positive_id", positives)
     closest = closest.groupBy(F.col("anchor_id").alias("vec_id")).agg(
         F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    with_positives = stored(asking.join(closest, "vec_id"), "anchors")
-    found = compared(with_positives, other_label,
+    found = compared(asking.join(closest, "vec_id"), other_label,
                      "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long")
     return _first(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

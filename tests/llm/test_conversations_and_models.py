@@ -110,6 +110,12 @@ def test_hard_negatives_equal_brute_force(spark):
     assert mine_hard_negatives(frame.limit(0), F.lit(True)).isEmpty()
 
 
+def test_hard_negatives_are_paired_without_a_broadcast(spark):
+    # Pairs of anchors and blocks grow with the square of the vectors, too fast for one process to hold them.
+    frame = spark.range(40).selectExpr("id AS vec_id", "id % 2 AS label", "array(id / 40, 0.5D) AS embedding")
+    assert "Broadcast" not in mine_hard_negatives(frame, F.col("vec_id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_discounts():
     # Katz's formula by hand: r* = (r + 1) n(r + 1) / n(r), less what counts above the limit keep.
     n = [0, 1000, 400, 220, 140, 98, 70]
