@@ -117,7 +117,9 @@ def find_phrases(index: DataFrame, phrases: Sequence[str]) -> DataFrame:
         "CAST(array() AS array<struct<phrase string, word string, nth int, words int>>)")
     found = index.where(F.col("token").isin(tokens)).select("file_name", "places", F.inline(wanted)).select(
         "phrase", "nth", "words", "file_name", F.inline("places"))
-    starts = found.groupBy("phrase", "words", "file_name", (F.col("place") - F.col("nth")).alias("start")).agg(
+    # Frequent words stand together in the index, so a task may read most of their places: it hands them on ungrouped.
+    key = ["phrase", "words", "file_name", "start"]
+    starts = found.withColumn("start", F.col("place") - F.col("nth")).repartition(*key).groupBy(*key).agg(
         F.count("*").alias("n"), F.min(F.when(F.col("nth") == 0, F.struct("line_no", "word_no"))).alias("first"))
     return starts.where("n = words").select("phrase", "file_name", "first.line_no", "first.word_no")
 

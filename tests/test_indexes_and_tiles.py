@@ -43,6 +43,13 @@ def test_only_entries_leave_the_scan_of_a_long_list(spark):
     assert {r["line_no"]: r["entry"] for r in first_entries(lines, entries).collect()} == {i: str(300_000 + i * 7) for i in range(500)}
 
 
+def test_places_of_a_frequent_word_are_handed_on_ungrouped(spark, tmp_dir):
+    # One task may read all places of a frequent word, more than it can sort in memory.
+    TXT.write_word_index(spark.createDataFrame([("f", 1, "the ember")], LINES), tmp_dir)
+    plan = TXT.find_phrases(spark.read.parquet(tmp_dir), ["the ember"])._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange hashpartitioning", 1)[1]
+
+
 def test_phrases_run_over_lines_but_not_over_files(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(TXT, "LINES_A_BLOCK", 3)
     monkeypatch.setattr(TXT, "PLACES_A_BLOCK", 4)
