@@ -4,9 +4,9 @@ Training is one aggregation (messages per class, and bigrams per class and
 bucket) with partial sums per batch of messages, so it scales with the data and
 never groups raw rows. The fitted model is a ``(label, bucket, log_prior,
 log_likelihood)`` table whose size is ``classes x num_features``, a bound set
-by configuration, not by the data. Scoring hands that bounded model to the
-tasks, so it is a narrow projection with no join and no shuffle, and works
-unchanged on streaming DataFrames. Bigrams are hashed and looked up for whole
+by configuration, not by the data. Scoring inlines that bounded model as
+constant arrays, so it is a narrow projection with no join and no shuffle, and
+works unchanged on streaming DataFrames. Training hashes the bigrams of whole
 batches of messages at once.
 
 Smoothing is additive (Laplace, 1.0) on both the class prior and the bucket
@@ -22,7 +22,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -170,21 +169,24 @@ class NaiveBayesModel:
                 for b in range(self.num_features)]
         return spark.createDataFrame(rows, MODEL_SCHEMA)
 
+    def scores(self, buckets: Column) -> list[Column]:
+        """Score of each class for an array of bucket ids."""
+        out = []
+        for prior, ll in zip(self.log_priors, self.log_likelihoods):
+            table = F.lit([float(x) for x in ll])
+            out.append(F.aggregate(buckets, F.lit(float(prior)),
+                                   lambda acc, b: acc + F.element_at(table, b + 1)))
+        return out
+
     def predict(self, text: Column) -> Column:
         """The class with the highest score; ties go to the smaller label."""
         if not self.labels:
             return F.lit(None).cast("double")
-        labels, priors, likelihoods = map(np.array, (self.labels, self.log_priors, self.log_likelihoods))
-
-        @F.pandas_udf("double")
-        def best_class(units: pd.Series) -> pd.Series:
-            places, buckets = TX.hashed_bigrams(units.tolist(), likelihoods.shape[1])
-            scores = np.repeat(priors[:, None], len(units), axis=1)
-            for score, likelihood in zip(scores, likelihoods, strict=True):
-                np.add.at(score, places, likelihood[buckets])  # one after the other, so a score depends on its text alone
-            return pd.Series(labels[scores.argmax(axis=0)])
-
-        return best_class(TX.utf16_bytes(text))
+        buckets = TX.bigram_buckets(F.coalesce(text, F.lit("")), self.num_features)
+        scores = self.scores(buckets)
+        ranked = F.array(*[F.struct(score.alias("score"), F.lit(-float(label)).alias("order"))
+                           for label, score in zip(self.labels, scores)])
+        return F.abs(F.array_max(ranked)["order"]) if min(self.labels) >= 0 else -F.array_max(ranked)["order"]
 
 
 def save_model(model: DataFrame, path: str) -> None:
