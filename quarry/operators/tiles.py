@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 BAND = 1024
 ENTRIES_A_GROUP = 200_000
+GROUPS_A_TASK = 10
 HELD_PRODUCTS = 8
 
 
@@ -48,14 +49,17 @@ def times_transpose(entries: DataFrame) -> DataFrame:
     """``(i, j, value)``: the non-zero entries of the matrix times its transpose.
 
     ``entries`` (i, k, value) has row numbers from 0, any whole numbers as columns, and each pair at most
-    once. Whole numbers stay exact as long as no result exceeds 2**53.
+    once. Whole numbers stay exact as long as no result exceeds 2**53. A larger matrix is spread over more
+    tasks, so that each holds about ``GROUPS_A_TASK`` groups, whatever the size.
     """
     groups = max(1, -(-entries.count() // ENTRIES_A_GROUP))
+    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, -(-groups // GROUPS_A_TASK))
     cut = entries.select(F.expr(f"i div {BAND}").alias("band"), F.pmod(F.xxhash64("k"), F.lit(groups)).alias("group"),
                          F.struct((F.col("i") % BAND).cast("int").alias("row"), F.col("k").cast("long").alias("k"),
                                   F.col("value").cast("double").alias("value")).alias("e"))
-    tiles = cut.groupBy("band", "group").agg(F.collect_list("e").alias("e")).select(
-        "band", "group", F.col("e.row").alias("rows"), F.col("e.k").alias("columns"), F.col("e.value").alias("values"))
+    # Entries move before they are collected, so that no task gathers tiles of all groups from its part of the input.
+    tiles = cut.repartition(tasks, "band", "group").groupBy("band", "group").agg(F.collect_list("e").alias("e")).select(
+        "band", "group", F.col("e.row").alias("rows"), F.col("e.k").alias("columns"), F.col("e.value").alias("values")).repartition(tasks, "group")
     others = tiles.select("group", *[F.col(c).alias(f"other_{c}") for c in ("band", "rows", "columns", "values")])
     products = tiles.join(others, "group").where("band <= other_band").drop("group").mapInPandas(_multiply, "i long, j long, value double")
     return products.groupBy("i", "j").agg(F.sum("value").alias("value")).where("value <> 0")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 
 from quarry.operators import exceptions as E
 from quarry.operators import text as TXT
+from quarry.operators import tiles
 from quarry.operators import vectors as V
 from quarry.operators.tiles import BAND, times_transpose
 from quarry.operators.watchlist import first_entries, possible_entries
@@ -79,6 +81,17 @@ def test_product_of_tiles_equals_numpy(spark):
     assert np.array_equal(product, matrix @ matrix.T) and len(got) == np.count_nonzero(product)
 
 
+def test_a_larger_matrix_is_multiplied_in_more_tasks(spark, monkeypatch):
+    # With a fixed number of tasks, what each of them sorts and collects would grow with the matrix.
+    monkeypatch.setattr(tiles, "ENTRIES_A_GROUP", 10)
+    monkeypatch.setattr(tiles, "GROUPS_A_TASK", 2)
+    for columns in (1000, 3000):
+        product = times_transpose(spark.range(columns).selectExpr("id % 3 AS i", "id AS k", "2 AS value"))
+        before_tiles = re.findall(r"hashpartitioning\((.*?), (\d+)\)", product._jdf.queryExecution().executedPlan().toString())
+        assert {int(n) for keys, n in before_tiles if "group#" in keys} == {columns // 20}
+    assert sorted(tuple(r) for r in product.collect()) == [(i, i, 4000.0) for i in range(3)]
+
+
 def test_line_breaks_inside_a_positional_record(spark, tmp_dir):
     # Log lines made up for the test; field 13 holds characters that end a line elsewhere.
     from quarry.plans.exceptions import run_count_report
