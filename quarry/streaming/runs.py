@@ -40,11 +40,32 @@ class BatchRuns:
     def path(self, run: tuple[int, int]) -> str:
         return f"{self.root}/{run[0]:012d}-{run[1]:012d}"
 
+    def _stored(self, spark: SparkSession, schema, runs: list[tuple[int, int]]) -> DataFrame:
+        return spark.read.schema(schema).parquet(*map(self.path, runs))
+
     def _read(self, spark: SparkSession, schema, runs: list[tuple[int, int]]) -> DataFrame:
-        return self.merge(spark.read.schema(schema).parquet(*map(self.path, runs)))
+        return self.merge(self._stored(spark, schema, runs))
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch and return the merged rows of all batches up to it."""
+        self._store(rows, batch_id)
+        return self._read(rows.sparkSession, rows.schema, runs_up_to(batch_id))
+
+    def add_and_match(self, rows: DataFrame, batch_id: int, key: str) -> tuple[DataFrame, DataFrame]:
+        """Store the rows of a batch; return them and the rows of earlier batches whose ``key`` occurs among them.
+
+        The earlier rows come as they are stored, so several may belong together. As long as the keys of a
+        batch are few enough to broadcast, earlier rows are picked out where they are read and not shuffled.
+        """
+        self._store(rows, batch_id)
+        spark, schema = rows.sparkSession, rows.schema
+        now = self._stored(spark, schema, [(batch_id, batch_id)])
+        if not batch_id:
+            return now, spark.createDataFrame([], schema)
+        earlier = self._stored(spark, schema, runs_up_to(batch_id - 1))
+        return now, earlier.join(now.select(key).distinct(), key, "left_semi")
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
         spark, schema = rows.sparkSession, rows.schema
         self._remove_merged(spark, batch_id)
         rows.write.mode("overwrite").parquet(self.path((batch_id, batch_id)))
@@ -56,7 +77,6 @@ class BatchRuns:
             self._read(spark, schema, parts).write.mode("overwrite").parquet(self.path((first, batch_id)))
             self._written.add((first, batch_id))
             size *= FAN
-        return self._read(spark, schema, runs_up_to(batch_id))
 
     def _remove_merged(self, spark: SparkSession, batch_id: int) -> None:
         """Delete folders that larger ones replace, once the batch that merged them can no longer be replayed.

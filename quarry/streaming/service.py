@@ -8,6 +8,8 @@ the hourly counts keep one row per hour.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,21 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
+def _running_metrics(folder: str, prefix: str) -> Callable[[DataFrame, int], DataFrame]:
+    """A function that takes the ``counted_metrics`` of a batch and returns the metrics of all batches up to it.
+
+    ``folder`` holds in which metrics each user has counted so far, and by how much each batch raised the
+    metrics. So a batch looks up only its own users and adds what is new to the sums; others are not counted again.
+    """
+    users = BatchRuns(f"{folder}/users", K.merged_counted_metrics)
+    metrics = BatchRuns(f"{folder}/metrics", K.summed_metrics)
+
+    def add(counted: DataFrame, batch_id: int) -> DataFrame:
+        now, before = users.add_and_match(counted, batch_id, "user_id")
+        return metrics.add(K.metric_changes(now, before, prefix), batch_id)
+    return add
+
+
 def start_recover_totals_stream(lines: DataFrame, settings: JobSettings, out_dir: str,
                                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the live RECOVER totals over a stream of request-log lines.
@@ -43,11 +60,10 @@ def start_recover_totals_stream(lines: DataFrame, settings: JobSettings, out_dir
     and every line is read once.
     """
     recover = K.recover_lines(SL.parse_service_log(lines), settings.label_marker, settings.error_code)
-    users = BatchRuns(f"{checkpoint}/user-runs", K.merged_user_label_stats)
+    metrics = _running_metrics(f"{checkpoint}/recover-state", settings.metric_prefix)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        per_label = users.add(K.user_label_stats(batch), batch_id)
-        C.snapshot_writer(out_dir)(K.recover_totals_of_users(per_label, settings.metric_prefix), batch_id)
+        C.snapshot_writer(out_dir)(metrics(K.counted_metrics(batch, settings.metric_prefix), batch_id), batch_id)
 
     return C.apply_trigger(recover.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), trigger).start()
 
@@ -61,14 +77,15 @@ def start_service_report_stream(lines: DataFrame, settings: JobSettings, out_dir
     line number; ``numbers_lines`` works these out for raw text files. What the report counts is kept per metric, user and label as in the live totals.
     """
     prefix = settings.metric_prefix
-    stats = BatchRuns(f"{checkpoint}/report-runs", lambda parts: K.merged_user_label_stats(parts, ["group"]))
+    metrics = _running_metrics(f"{checkpoint}/report-state", prefix)
+    dims = F.concat(K.os_metric_names(prefix), K.device_metric_names(prefix))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        placed = with_line_numbers(batch) if numbers_lines else batch
+        placed = with_line_numbers(batch, only=S.is_short_line(F.col("value"))) if numbers_lines else batch
         C.snapshot_writer(f"{out_dir}/quarantine")(SL.quarantined_lines(SL.parse_service_log(placed)), batch_id)
-        parsed = SL.parse_service_log(batch)
-        merged = stats.add(K.report_stats(parsed, settings.label_marker, settings.error_code, prefix), batch_id)
-        C.snapshot_writer(f"{out_dir}/report")(K.service_report_of_stats(merged, prefix, settings.least_dim_fact), batch_id)
+        valid = K.report_lines(SL.parse_service_log(batch), settings.label_marker, settings.error_code)
+        report = K.filtered_report(metrics(K.counted_metrics(valid, prefix, dims), batch_id), settings.least_dim_fact)
+        C.snapshot_writer(f"{out_dir}/report")(report, batch_id)
 
     return C.apply_trigger(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), trigger).start()
 

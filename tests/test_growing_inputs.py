@@ -61,6 +61,26 @@ def test_a_stop_during_a_merge_loses_nothing(spark, tmp_dir):
     assert f"{2 * FAN - 1:012d}-{2 * FAN - 1:012d}" not in os.listdir(tmp_dir), "merged folders of this run go"
 
 
+def test_a_batch_counts_only_its_own_users_again(spark, tmp_dir):
+    # Requests made up for the test: user, label, success, weight.
+    batches = [[("1", "a", True, 2), ("2", "a", False, 3), ("3", "b", True, 1)],
+               [("1", "a", False, 5), ("1", "b", False, 1), ("1", "b", False, 1)],
+               [("2", "a", False, 4), ("4", "a", True, 0)], [("1", "a", True, 7), ("2", "a", True, 1)]]
+
+    def lines(rows):
+        return spark.createDataFrame(rows, "user_id string, label string, is_success boolean, weight long").withColumns(
+            {"is_recover": F.lit(True), "is_pc_failure": ~F.col("is_success") & (F.col("weight") > 3)})
+
+    users, metrics = BatchRuns(f"{tmp_dir}/users", K.merged_counted_metrics), BatchRuns(f"{tmp_dir}/metrics", K.summed_metrics)
+    for i, rows in enumerate(batches):
+        now, before = users.add_and_match(K.counted_metrics(lines(rows), "P"), i, "user_id")
+        seen = {r[0] for b in batches[:i] for r in b}
+        assert {r["user_id"] for r in before.collect()} == {r[0] for r in rows} & seen
+        got = metrics.add(K.metric_changes(now, before, "P"), i)
+        expected = K.recover_totals(lines([r for b in batches[:i + 1] for r in b]), "P")
+        assert rows_of(map(tuple, got.collect())) == rows_of(map(tuple, expected.collect()))
+
+
 def write_raw(rows, folder, names):
     """Raw log files as collectors drop them, complete on arrival."""
     for name in names:
