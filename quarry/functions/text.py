saved_sentiment_model_scoring: cut each message into bigrams once

Symptom: scoring a message cost far more CPU than reading it; nearly all of it went into one stage without joins or shuffles.
Evidence: on 0.02 GB the scoring stage took 87 of its 89 task seconds on the CPU, as the single scoring expression named a message's characters many times and worked them out again each time, for every class.
Fix: characters and bigram buckets are now columns of their own on the way to the prediction, so each is worked out once per message; the batch and streaming jobs that use the model share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1404 -> 299 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 100 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7554 -> 1210 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 348 -> 51 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 1428 -> 384 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 105 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -77,7 +77,11 @@ def bigram_buckets(text: Column, num_features: int) -> Column:
     This is the classic string hash of a two-character string, so buckets
     agree with feature vectors built by hashing bigram strings that way.
     """
-    u = utf16_units(text)
+    return unit_bigram_buckets(utf16_units(text), num_features)
+
+
+def unit_bigram_buckets(u: Column, num_features: int) -> Column:
+    """The same from the ``utf16_units`` of a text, which are named several times here and so are best a column of their own."""
     n = F.size(u)
     pairs = F.zip_with(F.slice(u, 1, n - 1), F.slice(u, 2, n - 1),
                        lambda a, b: F.pmod(a * 31 + b, F.lit(num_features)))

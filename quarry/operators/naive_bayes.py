@@ -180,9 +180,22 @@ class NaiveBayesModel:
 
     def predict(self, text: Column) -> Column:
         """The class with the highest score; ties go to the smaller label."""
+        return self.best_class(TX.bigram_buckets(text, self.num_features))
+
+    def with_prediction(self, messages: DataFrame) -> DataFrame:
+        """``messages`` with the class that ``predict`` gives their ``text`` as ``prediction``.
+
+        Units and buckets are columns on the way, so each is worked out once per message. Within a single
+        expression they would be worked out again wherever it names them.
+        """
+        units = messages.withColumn("_units", TX.utf16_units(F.col("text")))
+        buckets = units.withColumn("_buckets", TX.unit_bigram_buckets(F.col("_units"), self.num_features))
+        return buckets.withColumn("prediction", self.best_class(F.col("_buckets"))).drop("_units", "_buckets")
+
+    def best_class(self, buckets: Column) -> Column:
+        """The class with the highest score for an array of bucket ids; ties go to the smaller label."""
         if not self.labels:
             return F.lit(None).cast("double")
-        buckets = TX.bigram_buckets(F.coalesce(text, F.lit("")), self.num_features)
         scores = self.scores(buckets)
         ranked = F.array(*[F.struct(score.alias("score"), F.lit(-float(label)).alias("order"))
                            for label, score in zip(self.labels, scores)])
@@ -219,16 +232,14 @@ def sentiment_word(c: Column) -> Column:
 
 def predictions(items: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """Per item: label, prediction, actual and predicted words, raw text."""
-    scored = items.withColumn("prediction", model.predict(F.col("text")))
-    return scored.select("item_id", "label", "prediction",
-                         sentiment_word(F.col("label")).alias("actual"),
-                         sentiment_word(F.col("prediction")).alias("predicted"),
-                         F.col("raw_text").alias("text"))
+    return model.with_prediction(items).select(
+        "item_id", "label", "prediction", sentiment_word(F.col("label")).alias("actual"),
+        sentiment_word(F.col("prediction")).alias("predicted"), F.col("raw_text").alias("text"))
 
 
 def message_scores(messages: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """``(msg_id, prediction, sentiment)`` of messages without a label, from a table or a stream."""
-    scored = messages.select("msg_id", model.predict(F.col("text")).alias("prediction"))
+    scored = model.with_prediction(messages.select("msg_id", "text")).drop("text")
     return scored.withColumn("sentiment", sentiment_word(F.col("prediction")))
 
 

@@ -178,8 +178,8 @@ def start_daily_sentiment_stream(messages: DataFrame, model: NB.NaiveBayesModel,
                                  out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Distinct matching messages per day of posting, positive and negative, no lateness cut-off."""
     matching = C.drop_duplicate_keys(M.english_keyword_messages(messages, keywords, lang), ["msg_id"])
-    positive = NB.sentiment_word(model.predict(F.col("text"))) == "positive"
-    scored = matching.select(F.col("created_at").cast("date").alias("day"), positive.alias("positive"))
+    positive = NB.sentiment_word(F.col("prediction")) == "positive"
+    scored = model.with_prediction(matching).select(F.col("created_at").cast("date").alias("day"), positive.alias("positive"))
     counts = scored.groupBy("day").agg(F.count("*").alias("messages"), F.count_if("positive").alias("positive"),
                                        F.count_if(~F.col("positive")).alias("negative"))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)

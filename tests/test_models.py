@@ -69,6 +69,15 @@ def test_scores_equal_sums_in_plain_python(spark):
         assert r["found"] == model.labels[scores.index(max(scores))]
 
 
+def test_messages_are_cut_into_bigrams_once(spark):
+    model = NB.NaiveBayesModel((0.0, 2.0), (-0.7, -0.6), tuple(tuple(-1 - math.sin(c + b) for b in range(50)) for c in (1, 2)), 50)
+    messages = spark.createDataFrame([*enumerate(TEXTS), (None, "ab")], "msg_id long, text string")
+    scored = NB.message_scores(messages, model)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert sorted(map(str, scored.select("msg_id", "prediction").collect())) == sorted(
+        map(str, messages.select("msg_id", model.predict(F.col("text")).alias("prediction")).collect()))
+
+
 def test_model_save_and_reload(spark, small_dir, tmp_dir):
     items = NB.usable_messages(read_table(spark, small_dir, "labelled_messages"))
     table = NB.fit(items, 1000)
