@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from quarry.operators import text as T
 from quarry.sources import tables as S
 
@@ -36,6 +38,26 @@ def test_line_numbers_across_splits_of_one_file(spark, tmp_dir):
     assert bad == 0 and df.count() == 20000
 
 
+def test_some_lines_are_numbered_in_one_pass(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/texts")
+    for name, lines in {"a": 3000, "b": 1, "c": 7, "empty": 0}.items():
+        with open(f"{tmp_dir}/texts/{name}", "w") as f:
+            f.writelines(f"{'keep' if i % 7 in (0, 1) else 'drop'}\n" for i in range(lines))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for key in before:
+        spark.conf.set(key, "1k")
+    try:
+        lines = spark.read.text(f"{tmp_dir}/texts").select(F.input_file_name().alias("file_name"), "value")
+        kept = S.with_line_numbers(lines, only=F.when(F.col("value") == "keep", True))
+        assert lines.rdd.getNumPartitions() > 4
+        assert kept._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+        got = sorted((os.path.basename(r["file_name"]), r["line_no"], r["value"]) for r in kept.collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == [(name, i + 1, "keep") for name, n in (("a", 3000), ("b", 1), ("c", 7)) for i in range(n) if i % 7 in (0, 1)]
+
+
 def test_labelled_csv_honours_quotes_and_spaces(spark, tmp_dir):
     # Made-up labelled messages for the test.
     with open(f"{tmp_dir}/labelled.csv", "w") as f:
